@@ -129,7 +129,7 @@ def safe_date(year: Column, month: Column, day: Column) -> Column:
     text = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"),
                        F.lpad(month.cast("string"), 2, "0"), F.lpad(day.cast("string"), 2, "0"))
     return F.when(year.isNotNull() & month.isNotNull() & day.isNotNull(),
-                  F.try_to_date(text, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(text, "yyyy-MM-dd"))
 
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -139,7 +139,7 @@ LONG_DATE = r"([0-9]{1,2}) de (\p{L}+)(?: de | )([0-9]{4})"
 def iso_date(field: Column) -> Column:
     """A trimmed ``yyyy-mm-dd`` field that is a real date, else NULL."""
     trimmed = trim_blanks(field)
-    return F.when(trimmed.rlike(ISO_DATE), F.try_to_date(trimmed, F.lit("yyyy-MM-dd")))
+    return F.when(trimmed.rlike(ISO_DATE), F.try_to_date(trimmed, "yyyy-MM-dd"))
 
 
 def long_date(text: Column) -> Column:

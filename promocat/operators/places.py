@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promocat.functions.text import fold, fold_key, trim_blanks
+from promocat.operators.titles import join_back
 from promocat.sources.tables import DIMENSION_ROW_LIMIT, is_bounded
 
 # Place ids that never come from a text match: the default place and "every branch".
@@ -54,9 +55,7 @@ def contained_pairs(texts: DataFrame, names: DataFrame, how: str = "inner") -> D
     pairs = _gram_pairs(texts, names)
     if how == "inner":
         return pairs
-    keys = texts.columns
-    return texts.join(pairs, [texts[k].eqNullSafe(pairs[k]) for k in keys], "left") \
-                .select(*[texts[k] for k in keys], "location_id", "commune", "_name")
+    return join_back(texts, pairs.select(*texts.columns, "location_id", "commune", "_name"), texts.columns)
 
 
 def _longest(pairs: DataFrame, keys: list[str]) -> DataFrame:
@@ -84,9 +83,7 @@ def match_place_longest(texts: DataFrame, places: DataFrame, col: str, trim: boo
     """
     distinct = texts.select(col).distinct().withColumn("_text", fold_key(F.col(col), trim=trim))
     best = _longest(contained_pairs(distinct, gazetteer(places), "left"), [col])
-    best = best.select(col, "location_id")
-    return texts.join(best, texts[col].eqNullSafe(best[col]), "left").select(
-        *[texts[c] for c in texts.columns], best["location_id"])
+    return join_back(texts, best.select(col, "location_id"), [col])
 
 
 def match_place_either_way(texts: DataFrame, places: DataFrame, col: str) -> DataFrame:
@@ -108,12 +105,11 @@ def match_place_either_way(texts: DataFrame, places: DataFrame, col: str) -> Dat
                               .withColumn("location_id", F.lit(None)).withColumn("commune", F.lit(None)))
         backward = flipped.select(col, F.col("_name").alias("_text"), F.col("_lid").alias("location_id"),
                                   F.col("_c").alias("commune"), F.col("_n").alias("_name"))
-        empty = distinct.filter(F.col("_text") == "").join(F.broadcast(
-            _longest(names.withColumn("_k", F.lit(1)), ["_k"]).drop("_k")), F.lit(True))
+        # An empty text is contained in every name, so it takes the overall longest name.
+        overall = _longest(names.withColumn("_text", F.lit("")), ["_text"])
+        empty = distinct.filter(F.col("_text") == "").join(overall, "_text")
         pairs = forward.unionByName(backward).unionByName(empty.select(forward.columns))
-    best = _longest(pairs, [col]).select(col, "location_id")
-    return texts.join(best, texts[col].eqNullSafe(best[col]), "left").select(
-        *[texts[c] for c in texts.columns], best["location_id"])
+    return join_back(texts, _longest(pairs, [col]).select(col, "location_id"), [col])
 
 
 def match_places_outer(texts: DataFrame, places: DataFrame, col: str, min_len: int = 5,

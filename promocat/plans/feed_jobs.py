@@ -230,3 +230,39 @@ def insert_missing_places_job(spark: SparkSession, root: str) -> DataFrame:
     """The gazetteer plus places named by feeds whose id is new."""
     from promocat.operators.places import insert_missing_places
     return insert_missing_places(table(spark, root, "places"), table(spark, root, "feed_records").select("commune"))
+
+
+def match_place_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct commune texts looked up by exact folded name."""
+    from promocat.operators import places
+    texts = table(spark, root, "feed_records").select("commune").filter("commune IS NOT NULL").distinct()
+    return places.match_place_exact(texts, table(spark, root, "places"), "commune")
+
+
+def match_place_longest(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct location texts with the longest contained place name."""
+    from promocat.operators import places
+    texts = table(spark, root, "feed_records").select("location").filter("location IS NOT NULL").distinct()
+    return places.match_place_longest(texts, table(spark, root, "places"), "location")
+
+
+def match_place_either_way(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct addresses matched to a place whose name contains them or is contained in them."""
+    from promocat.operators import places
+    texts = table(spark, root, "feed_records").select("address").filter("address IS NOT NULL").distinct()
+    return places.match_place_either_way(texts, table(spark, root, "places"), "address")
+
+
+def match_places_outer(spark: SparkSession, root: str) -> DataFrame:
+    """Every place (name of five or more characters) named in each location text; default otherwise."""
+    from promocat.operators import places
+    texts = table(spark, root, "feed_records").select("location").filter("location IS NOT NULL")
+    return places.match_places_outer(texts, table(spark, root, "places"), "location")
+
+
+def match_places_inner(spark: SparkSession, root: str, source: str = "litoral") -> DataFrame:
+    """The source's location texts joined to every contained place name of six or more characters."""
+    from promocat.operators import places
+    texts = table(spark, root, "feed_records").filter(F.col("source") == source) \
+        .select("location").filter("location IS NOT NULL")
+    return places.match_places_inner(texts, table(spark, root, "places"), "location")

@@ -1,0 +1,18 @@
+"""The gram equi-join used beyond the broadcast bound gives the same matches as the broadcast path."""
+
+from __future__ import annotations
+
+import pytest
+
+from promocat.operators import places
+from promocat.plans import feed_jobs as fj
+
+
+@pytest.mark.parametrize("job", [fj.match_place_longest, fj.match_place_either_way, fj.match_places_outer,
+                                 fj.match_places_inner])
+def test_gram_join_matches_broadcast(spark, data_dir, job, monkeypatch):
+    root = f"{data_dir}/odd"
+    expected = sorted(map(tuple, job(spark, root).collect()), key=repr)
+    monkeypatch.setattr(places, "is_bounded", lambda df, limit=0: False)
+    got = sorted(map(tuple, job(spark, root).collect()), key=repr)
+    assert got == expected
