@@ -72,3 +72,85 @@ def mentioned_pattern() -> str:
 
 __all__ = ["WEEKDAYS", "EVERY_DAY", "UNKNOWN_DAYS", "DAY_TOKENS", "canonical_weekday",
            "day_token_key", "day_index", "day_range", "days_mentioned", "sentence_case"]
+
+
+# Two dashed codes printed by some sources, with the label they stand for.
+DASHED_CODES = {"l-v": "Lunes a Viernes", "l-d": "Todos los días", "l-s": "Lunes a Sábado"}
+# Phrases that mean every day of the week (accent-free, lower case).
+EVERY_DAY_KEYS = ["todos los dias", "lunes a domingo", "de lunes a domingo", "diario", "toda la semana",
+                  "todos los dias de la semana"]
+WEEKEND_KEYS = ["fin de semana", "fines de semana"]
+# Words that mark an address or a place rather than days.
+ADDRESS_WORDS = r"\b(piso|local|calle|avenida|av|mall|nivel|consultar)\b"
+
+
+def _key(label: Column) -> Column:
+    return F.lower(fold(trim_blanks(label)))
+
+
+def _day_array(days: list[str]) -> Column:
+    return F.array(*[F.lit(d) for d in days])
+
+
+def _range_days(a: Column, b: Column) -> Column:
+    """Day names from day ``a`` to day ``b`` (names), wrapping past Sunday."""
+    ia, ib = day_index(a), day_index(b)
+    steps = F.pmod(ib - ia, F.lit(7))
+    names = _day_array(WEEKDAYS)
+    return F.transform(F.sequence(F.lit(0), steps),
+                       lambda i: F.element_at(names, F.pmod(ia - 1 + i, F.lit(7)) + 1))
+
+
+def _join_days(arr: Column) -> Column:
+    """``Lunes``, ``Lunes y Martes``, ``Lunes, Martes y Jueves``."""
+    n = F.size(arr)
+    head = F.array_join(F.slice(arr, 1, F.greatest(n - 1, F.lit(1))), ", ")
+    return F.when(n == 1, F.element_at(arr, 1)).otherwise(F.concat(head, F.lit(" y "), F.element_at(arr, -1)))
+
+
+def parse_day_label(label: Column) -> Column:
+    """Struct(``label``, ``days``) for a printed day text.
+
+    ``label`` is the normalized label: a day name, ``Todos los días``, a range
+    ``A a B``, a list ``A, B y C``, ``Consultar`` for texts with digits that are
+    not a clock time or with address words, else the text in sentence case
+    (NULL stays NULL).  ``days`` are the weekdays it covers (NULL when unknown).
+    """
+    key = _key(label)
+    bare = F.regexp_replace(key, r"^(de |todos los |todas las |los |las |cada )", "")
+    single = canonical_weekday(bare)
+    rng = r"^([a-z]+)\s*(?:a|al|-|hasta)\s*([a-z]+)$"
+    ra = canonical_weekday(F.regexp_extract(bare, rng, 1))
+    rb = canonical_weekday(F.regexp_extract(bare, rng, 2))
+    is_range = bare.rlike(rng) & ra.isNotNull() & rb.isNotNull()
+    parts = F.transform(F.split(bare, r"\s*(?:,|\by\b|\be\b|/|&)\s*"), canonical_weekday)
+    is_list = (F.size(parts) >= 2) & F.forall(parts, lambda x: x.isNotNull())
+    listed = F.array_distinct(parts)
+    every = key.isin(*EVERY_DAY_KEYS) | (is_range & (ra == "Lunes") & (rb == "Domingo"))
+    weekend = key.isin(*WEEKEND_KEYS)
+    dashed = F.try_element_at(F.create_map(*[F.lit(x) for kv in DASHED_CODES.items() for x in kv]), key)
+    garbage = (key.rlike(r"[0-9]") & ~key.rlike(r"[0-9]{1,2}:[0-9]{2}")) | key.rlike(ADDRESS_WORDS)
+    text = F.when(label.isNull(), F.lit(None).cast("string")) \
+        .when(single.isNotNull(), single) \
+        .when(every | (dashed == EVERY_DAY), F.lit(EVERY_DAY)) \
+        .when(dashed.isNotNull(), dashed) \
+        .when(weekend, F.lit("Sábado y Domingo")) \
+        .when(is_range, F.concat(ra, F.lit(" a "), rb)) \
+        .when(is_list, _join_days(listed)) \
+        .when(garbage, F.lit(UNKNOWN_DAYS)) \
+        .otherwise(sentence_case(trim_blanks(label)))
+    dashed_days = F.when(dashed == "Lunes a Viernes", _day_array(WEEKDAYS[:5])) \
+        .when(dashed == "Lunes a Sábado", _day_array(WEEKDAYS[:6]))
+    days = F.when(label.isNull(), F.lit(None).cast("array<string>")) \
+        .when(single.isNotNull(), F.array(single)) \
+        .when(every | (dashed == EVERY_DAY), _day_array(WEEKDAYS)) \
+        .when(dashed.isNotNull(), dashed_days) \
+        .when(weekend, _day_array(WEEKDAYS[5:])) \
+        .when(is_range, _range_days(ra, rb)) \
+        .when(is_list, listed)
+    return F.struct(text.alias("label"), days.alias("days"))
+
+
+def normalize_day_label(label: Column) -> Column:
+    """Final day label of a printed day text (see ``parse_day_label``)."""
+    return parse_day_label(label)["label"]
