@@ -108,15 +108,22 @@ def _join_days(arr: Column) -> Column:
     return F.when(n == 1, F.element_at(arr, 1)).otherwise(F.concat(head, F.lit(" y "), F.element_at(arr, -1)))
 
 
-def parse_day_label(label: Column) -> Column:
+def day_key(label: Column) -> Column:
+    """Folded, lower-cased, trimmed day text (the form ``parse_day_label`` compares)."""
+    return _key(label)
+
+
+def parse_day_label(label: Column, key: Column | None = None) -> Column:
     """Struct(``label``, ``days``) for a printed day text.
 
     ``label`` is the normalized label: a day name, ``Todos los días``, a range
     ``A a B``, a list ``A, B y C``, ``Consultar`` for texts with digits that are
     not a clock time or with address words, else the text in sentence case
     (NULL stays NULL).  ``days`` are the weekdays it covers (NULL when unknown).
+    ``key`` may pass a column already holding ``day_key(label)``, so that the
+    folding is computed once.
     """
-    key = _key(label)
+    key = _key(label) if key is None else key
     bare = F.regexp_replace(key, r"^(de |todos los |todas las |los |las |cada )", "")
     single = canonical_weekday(bare)
     rng = r"^([a-z]+)\s*(?:a|al|-|hasta)\s*([a-z]+)$"

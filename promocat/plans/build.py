@@ -13,12 +13,12 @@ the override steps that group by venue.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from promocat.functions.days import EVERY_DAY, UNKNOWN_DAYS, WEEKDAYS, parse_day_label
+from promocat.functions.days import EVERY_DAY, UNKNOWN_DAYS, WEEKDAYS, day_key, parse_day_label
 from promocat.functions.text import fold, trim_blanks
 from promocat.operators import fields, history, overrides, quality, titles
 from promocat.operators.places import DEFAULT_PLACE, EVERY_BRANCH, match_place_exact, match_place_longest
@@ -39,7 +39,7 @@ CARD_CODES = {"BLK": "black", "TD": "debito", "CJ": "joven", "PLT": "platinum",
 class SourceSpec:
     """Where one source prints each offer field."""
 
-    source: str
+    source: str | None
     day_texts: tuple[str, ...] = ("recurrence",)
     day_list: str | None = None
     explode_days: bool = True
@@ -63,7 +63,7 @@ class SourceSpec:
     merge_variants: bool = False
     allow_zero: bool = False
     id_fields: tuple[str, ...] = ("title", "discount_text", "location_id", "valid_days")
-    extra: dict = field(default_factory=dict)
+    record_kind: str | None = None
 
 
 # The eleven sources of the catalog, each with its own print layout.
@@ -178,7 +178,9 @@ _CARD_PART = "\u0001card_type_id"
 def source_records(feed: DataFrame, spec: SourceSpec) -> DataFrame:
     """One source's records in the common layout: one row per (record, day, place token),
     with discount, cap, expiry, card texts and identity parts.  Projections only."""
-    df = feed.filter(F.col("source") == spec.source)
+    df = feed if spec.source is None else feed.filter(F.col("source") == spec.source)
+    if spec.record_kind is not None:
+        df = df.filter(F.col("record_kind") == spec.record_kind)
     if spec.title_line is not None:
         lines = F.split(F.col("description"), "\n")
         df = df.withColumn("title", F.coalesce(F.try_element_at(lines, F.lit(spec.title_line)), F.col("title")))
@@ -189,10 +191,14 @@ def source_records(feed: DataFrame, spec: SourceSpec) -> DataFrame:
         df = df.withColumn("card_list", F.array_join(F.col("card_types"), ", "))
 
     # Days: a day list, then printed day texts (phrases, ranges, lists), then mentions, then a fallback.
-    texts = [F.col(c) for c in spec.day_texts if c in df.columns]
+    names = [c for c in spec.day_texts if c in df.columns]
+    for i, c in enumerate(names):
+        df = df.withColumn(f"_dk{i}", day_key(F.col(c)))
+    texts = [F.col(c) for c in names]
     day_text = F.coalesce(*[F.when(trim_blanks(t) != "", t) for t in texts]) if texts else F.lit(None)
     day_sets = ([token_days(F.col(spec.day_list))] if spec.day_list else [])
-    day_sets += [parse_day_label(t)["days"] for t in texts] + [mentioned_days(t) for t in texts]
+    day_sets += [parse_day_label(t, F.col(f"_dk{i}"))["days"] for i, t in enumerate(texts)]
+    day_sets += [mentioned_days(t) for t in texts]
     days = F.coalesce(*day_sets) if day_sets else F.lit(None).cast("array<string>")
     df = df.withColumn("day_text", day_text)
     if spec.explode_days:
@@ -249,6 +255,26 @@ def source_records(feed: DataFrame, spec: SourceSpec) -> DataFrame:
         F.lit(spec.allow_zero).alias("_allow_zero"), F.array(*parts).alias("_id_parts"))
 
 
+def resolve_places(rows: DataFrame, places: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Add ``location_id``: every branch for chain titles, else the exact folded place of the
+    token, else the longest place name inside it, else the default place.
+
+    Tokens and titles are matched on their distinct values and joined back.
+    """
+    distinct = rows.select("place_token").filter(F.col("place_token").isNotNull()).distinct()
+    exact = match_place_exact(distinct, places, "place_token").withColumnRenamed("location_id", "_exact")
+    longest = match_place_longest(distinct, places, "place_token").withColumnRenamed("location_id", "_longest")
+    rows = rows.join(exact.join(longest, "place_token", "full_outer"), "place_token", "left")
+    chains = titles.flag_chains(rows.select("title").distinct(), vocab).filter("is_chain") \
+        .select("title", F.lit(True).alias("_chain"))
+    rows = rows.join(chains, "title", "left")
+    rows = rows.withColumn("location_id", F.when(F.col("_chain"), F.lit(EVERY_BRANCH))
+                           .otherwise(F.coalesce("_exact", "_longest", F.lit(DEFAULT_PLACE))))
+    return rows.withColumn("address", F.coalesce("address", F.when(F.col("location_id") == DEFAULT_PLACE,
+                                                                   F.col("place_token")))) \
+        .drop("_exact", "_longest", "_chain")
+
+
 def normalize_sources(feed: DataFrame, places: DataFrame, cards: DataFrame, vocab: DataFrame,
                       specs: list[SourceSpec] = SOURCES) -> DataFrame:
     """Fact rows of every source's records, before overrides and day labels.
@@ -261,18 +287,9 @@ def normalize_sources(feed: DataFrame, places: DataFrame, cards: DataFrame, voca
     for spec in specs:
         part = source_records(feed, spec)
         rows = part if rows is None else rows.unionByName(part)
-    rows = titles.filter_blocklist(rows, vocab)
-    distinct = rows.select("place_token").filter(F.col("place_token").isNotNull()).distinct()
-    exact = match_place_exact(distinct, places, "place_token").withColumnRenamed("location_id", "_exact")
-    longest = match_place_longest(distinct, places, "place_token").withColumnRenamed("location_id", "_longest")
-    rows = rows.join(exact.join(longest, "place_token", "full_outer"), "place_token", "left")
-    chains = titles.flag_chains(rows.select("title").distinct(), vocab).filter("is_chain") \
-        .select("title", F.lit(True).alias("_chain"))
-    rows = rows.join(chains, "title", "left")
-    rows = rows.withColumn("location_id", F.when(F.col("_chain"), F.lit(EVERY_BRANCH))
-                           .otherwise(F.coalesce("_exact", "_longest", F.lit(DEFAULT_PLACE))))
-    rows = rows.withColumn("address", F.coalesce("address", F.when(F.col("location_id") == DEFAULT_PLACE,
-                                                                   F.col("place_token"))))
+    # The common layout is read by several resolution passes: compute it once.
+    rows = titles.filter_blocklist(rows, vocab).checkpoint()
+    rows = resolve_places(rows, places, vocab)
     rows = card_choice(rows, cards)
     rows = fields.filter_valid_offers(rows, allow_zero=F.col("_allow_zero"))
     parts = F.transform("_id_parts", lambda x: F.when(x == _LOCATION_PART, F.col("location_id"))
@@ -319,6 +336,8 @@ def daily_catalog_build(spark: SparkSession, root: str, day: str = "2026-03-31")
     that replaces a database key).
     """
     from promocat.sources.feeds import load_run
+    from promocat.sources.tables import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
     feed = table(spark, root, "feed_records")
     banks = table(spark, root, "banks")
     run_records, _ = load_run(feed, banks, day)

@@ -6,7 +6,6 @@ Reads are lazy, so Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -89,4 +88,4 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         if base:
             spark.sparkContext.setCheckpointDir(base)
         else:
-            os.path.dirname(work_dir(spark, "checkpoints"))
+            work_dir(spark, "checkpoints")
