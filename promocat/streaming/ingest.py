@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 
 def ingest_feed_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                       schema: StructType, max_files_per_batch: int = 1) -> None:
+                       schema: StructType, max_files_per_batch: int = 1000) -> None:
     """Process every file now in ``source_dir`` and stop (``availableNow``).
 
     Rerunning with the same ``checkpoint_dir`` picks up only files that
