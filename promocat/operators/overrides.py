@@ -158,28 +158,31 @@ def expand_to_branches(offers: DataFrame, rules: list[Rule], run_ts: Column | No
 
 def _expand_block(offers: DataFrame, block: list[Rule], run_ts: Column | None) -> DataFrame:
     branches = F.array_compact(F.array(*[
-        F.when(offer_condition(r), F.struct(F.lit(r.branch_address).alias("address"),
-                                            F.lit(r.branch_location).alias("location_id")))
+        F.when(offer_condition(r), F.struct(F.lit(r.branch_address).cast("string").alias("address"),
+                                            F.lit(r.branch_location).cast("string").alias("location_id")))
         for r in block]))
     carried = {"restaurant_id", "bank_id", "valid_days", "discount_pct", "discount_cap", "venue_name",
                "category", "is_chain", "cuisine_type", "instagram", "snapshot_date", "run_id"}
 
-    def value(c: str) -> Column:
+    def value(c: str, b: Column) -> Column:
         if c == "offer_id":
-            return branch_id(F.col("offer_id"), F.col("_b.address"), F.col("valid_days"))
+            return branch_id(F.col("offer_id"), b["address"], F.col("valid_days"))
         if c in ("address", "location_id"):
-            return F.col(f"_b.{c}")
+            return b[c]
         if c == "scraped_at":
             return run_ts if run_ts is not None else F.col(c)
         if c in carried:
             return F.col(c)
         return F.lit(None).cast(offers.schema[c].dataType)
 
-    with_b = offers.withColumn("_bs", branches)
-    expanded = (with_b.filter(F.size("_bs") > 0).select("*", F.explode("_bs").alias("_b"))
-                .select(*[value(c).alias(c) for c in offers.columns]))
-    kept = with_b.filter(F.size("_bs") == 0).select(*offers.columns)
-    return kept.unionByName(expanded)
+    # One pass: an offer with matched branches explodes into its branch rows, any
+    # other offer into itself, so the offers are read once.
+    same = F.struct(*[F.col(c).alias(c) for c in offers.columns])
+    rows = F.when(F.size("_bs") > 0,
+                  F.transform("_bs", lambda b: F.struct(*[value(c, b).cast(offers.schema[c].dataType).alias(c)
+                                                         for c in offers.columns]))) \
+        .otherwise(F.array(same))
+    return offers.withColumn("_bs", branches).select(F.explode(rows).alias("_o")).select("_o.*")
 
 
 def patch_venues(offers: DataFrame, venues: DataFrame, rules: list[Rule]) -> tuple[DataFrame, DataFrame]:

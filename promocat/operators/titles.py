@@ -3,8 +3,10 @@
 A title such as ``Restaurante El Ñandú - 30% dcto`` becomes the venue name
 ``El Ñandú`` and the venue key ``md5('ELNANDU')``; that key is the whole
 cross-source entity resolution.  Vocabulary rules are rows of
-``vocab_terms`` (``vocab``, ``term``, ``label``, ``position``) and are matched
-by a broadcast nested-loop join over distinct titles, never per raw record.
+``vocab_terms`` (``vocab``, ``term``, ``label``, ``position``).  A vocabulary is
+configuration of bounded size: after a bounded count its terms travel to every
+task as one broadcast row of arrays, and each title is tested against them with
+higher-order functions, so no row of the data is shuffled or self-joined.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promocat.functions.text import fold, replace_first
-from promocat.sources.tables import small
+from promocat.sources.tables import is_bounded
 
 # The three title removals, applied in this order and once each.
 PROMO_PREFIX = r"(?i:^Disfruta de tu beneficio en )"
@@ -70,11 +72,36 @@ def venue_keys(df: DataFrame, col: str = "title") -> DataFrame:
               .withColumn("restaurant_id", venue_id(F.col("normalized_name"))))
 
 
-def terms_of(vocab: DataFrame, kind: str) -> DataFrame:
-    """The rows of one vocabulary, as a broadcast-ready frame."""
-    return small(vocab.filter(F.col("vocab") == kind)
-                 .select(F.col("term").alias("_term"), F.col("label").alias("_label"),
-                         F.col("position").alias("_position")))
+# Most terms one vocabulary may hold; its terms are broadcast to every task.
+VOCAB_LIMIT = 10_000
+
+
+def with_terms(df: DataFrame, vocab: DataFrame, *kinds: str) -> DataFrame:
+    """``df`` with one array column ``_terms_<kind>`` per vocabulary, holding its
+    (position, term, label) structs sorted by position.
+
+    The vocabularies are read after a bounded count and joined as one broadcast
+    row, so the rows of ``df`` stay where they are.
+    """
+    chosen = vocab.filter(F.col("vocab").isin(*kinds) & F.col("term").isNotNull())
+    if not is_bounded(chosen, VOCAB_LIMIT * len(kinds)):
+        raise ValueError(f"vocabularies {kinds} hold more than {VOCAB_LIMIT} terms each")
+    entry = F.struct(F.col("position").alias("position"), F.col("term").alias("term"),
+                     F.col("label").alias("label"))
+    lists = chosen.agg(*[F.sort_array(F.collect_list(F.when(F.col("vocab") == k, entry))).alias(f"_terms_{k}")
+                         for k in kinds])
+    return df.crossJoin(F.broadcast(lists))
+
+
+def any_term(kind: str, text: Column, form=lambda c: c) -> Column:
+    """True when ``form(text)`` contains ``form(term)`` for some term of the vocabulary
+    (needs ``with_terms``); never NULL."""
+    return F.exists(F.col(f"_terms_{kind}"),
+                    lambda t: F.coalesce(form(text).contains(form(t["term"])), F.lit(False)))
+
+
+def _drop_terms(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_terms_")])
 
 
 def filter_blocklist(df: DataFrame, vocab: DataFrame, col: str = "title") -> DataFrame:
@@ -82,16 +109,14 @@ def filter_blocklist(df: DataFrame, vocab: DataFrame, col: str = "title") -> Dat
 
     Matching is a plain substring test, so ``Trial`` also blocks ``Industrial``.
     """
-    blocked = terms_of(vocab, "blocklist")
-    kept = df.filter(F.col(col).isNotNull())
-    return kept.join(blocked, F.lower(F.col(col)).contains(F.lower(F.col("_term"))), "left_anti")
+    kept = with_terms(df.filter(F.col(col).isNotNull()), vocab, "blocklist")
+    return _drop_terms(kept.filter(~any_term("blocklist", F.col(col), F.lower)))
 
 
 def blocked_titles(df: DataFrame, vocab: DataFrame, col: str = "title") -> DataFrame:
     """Rows whose non-NULL ``col`` contains a blocked term."""
-    blocked = terms_of(vocab, "blocklist")
-    return df.filter(F.col(col).isNotNull()).join(
-        blocked, F.lower(F.col(col)).contains(F.lower(F.col("_term"))), "left_semi")
+    hits = with_terms(df.filter(F.col(col).isNotNull()), vocab, "blocklist")
+    return _drop_terms(hits.filter(any_term("blocklist", F.col(col), F.lower)))
 
 
 def join_back(df: DataFrame, per_key: DataFrame, keys: list[str]) -> DataFrame:
@@ -106,10 +131,10 @@ def join_back(df: DataFrame, per_key: DataFrame, keys: list[str]) -> DataFrame:
     return df.join(renamed, cond, "left").drop(*[f"_k{i}" for i in range(len(keys))])
 
 
-def _flag(df: DataFrame, keys: list[str], hits: DataFrame, name: str) -> DataFrame:
-    """Add a boolean ``name`` that is true for keys found in ``hits``."""
-    marks = hits.select(*keys).distinct().withColumn(name, F.lit(True))
-    return join_back(df, marks, keys).withColumn(name, F.coalesce(F.col(name), F.lit(False)))
+def chain_flag(col: str = "title") -> Column:
+    """The chain test (needs ``with_terms`` for ``chain`` and ``chain_exception``)."""
+    return (any_term("chain", F.col(col), chain_text)
+            & ~any_term("chain_exception", F.col(col), F.lower))
 
 
 def flag_chains(titles: DataFrame, vocab: DataFrame, col: str = "title") -> DataFrame:
@@ -117,11 +142,8 @@ def flag_chains(titles: DataFrame, vocab: DataFrame, col: str = "title") -> Data
 
     ``titles`` should hold distinct values of ``col``.  Never NULL.
     """
-    chains = terms_of(vocab, "chain")
-    exceptions = terms_of(vocab, "chain_exception")
-    hits = titles.join(chains, chain_text(F.col(col)).contains(chain_text(F.col("_term"))), "left_semi")
-    hits = hits.join(exceptions, F.lower(F.col(col)).contains(F.lower(F.col("_term"))), "left_anti")
-    return _flag(titles, [col], hits, "is_chain")
+    out = with_terms(titles, vocab, "chain", "chain_exception")
+    return _drop_terms(out.withColumn("is_chain", chain_flag(col)))
 
 
 # Category rules in priority order: (vocabulary, category it gives).
@@ -129,28 +151,33 @@ CATEGORY_RULES = [("forced_restaurant", "Restaurante"), ("online", "Online"), ("
 DEFAULT_CATEGORY = "Restaurante"
 
 
+def category_of(title: str = "title", category: str = "category") -> Column:
+    """The venue category by ordered rules (needs ``with_terms`` for the rule vocabularies)."""
+    chosen = F.col(category)
+    for kind, label in reversed(CATEGORY_RULES):
+        chosen = F.when(any_term(kind, F.col(title), chain_text), F.lit(label)).otherwise(chosen)
+    return F.coalesce(chosen, F.lit(DEFAULT_CATEGORY))
+
+
 def classify_category(pairs: DataFrame, vocab: DataFrame, title: str = "title",
                       category: str = "category") -> DataFrame:
     """Add ``venue_category`` by ordered rules; the first rule that matches wins.
 
     A forced-restaurant term gives ``Restaurante``, an online term ``Online``, a
     snack term ``Antojo``; otherwise the feed's own category (an empty string
-    counts), else ``Restaurante``.  ``pairs`` holds distinct (title, category).
+    counts), else ``Restaurante``.
     """
-    rank = F.lit(None).cast("int")
-    for i, (kind, _) in reversed(list(enumerate(CATEGORY_RULES))):
-        rank = F.when(F.col("vocab") == kind, F.lit(i)).otherwise(rank)
-    terms = small(vocab.filter(F.col("vocab").isin(*[k for k, _ in CATEGORY_RULES]))
-                  .select(F.col("term").alias("_term"), rank.alias("_rank")))
-    keys = [title, category]
-    hits = (pairs.select(*keys)
-            .join(terms, chain_text(F.col(title)).contains(chain_text(F.col("_term"))))
-            .groupBy(*keys).agg(F.min("_rank").alias("_rank")))
-    rank = F.col("_rank")
-    chosen = F.coalesce(
-        *[F.when(rank == i, F.lit(label)) for i, (_, label) in enumerate(CATEGORY_RULES)],
-        F.col(category), F.lit(DEFAULT_CATEGORY))
-    return join_back(pairs, hits, keys).select(*pairs.columns, chosen.alias("venue_category"))
+    out = with_terms(pairs, vocab, *[k for k, _ in CATEGORY_RULES])
+    return _drop_terms(out.withColumn("venue_category", category_of(title, category)))
+
+
+def cuisine_of(title: str = "title", venue_category: str = "venue_category") -> Column:
+    """Label of the first cuisine term (by position) found in a snack venue's title
+    (needs ``with_terms`` for ``cuisine``); NULL for other venues."""
+    hits = F.filter(F.col("_terms_cuisine"),
+                    lambda t: F.coalesce(ascii_lower(F.col(title)).contains(ascii_lower(t["term"])), F.lit(False)))
+    best = F.array_min(F.transform(hits, lambda t: F.struct(t["position"].alias("p"), t["label"].alias("l"))))
+    return F.when(F.col(venue_category) == "Antojo", best["l"])
 
 
 def classify_cuisine(pairs: DataFrame, vocab: DataFrame, title: str = "title",
@@ -160,12 +187,8 @@ def classify_cuisine(pairs: DataFrame, vocab: DataFrame, title: str = "title",
     Terms are compared ignoring ASCII case only, so accents count
     (``Dominó`` and ``Domino`` are different terms).  Other venues get NULL.
     """
-    cuisine = terms_of(vocab, "cuisine")
-    snacks = pairs.filter(F.col(venue_category) == "Antojo").select(title).distinct()
-    best = (snacks.join(cuisine, ascii_lower(F.col(title)).contains(ascii_lower(F.col("_term"))))
-            .groupBy(title).agg(F.min(F.struct("_position", "_label")).alias("_best")))
-    value = F.when(F.col(venue_category) == "Antojo", F.col("_best._label"))
-    return join_back(pairs, best, [title]).select(*pairs.columns, value.alias("cuisine_type"))
+    out = with_terms(pairs, vocab, "cuisine")
+    return _drop_terms(out.withColumn("cuisine_type", cuisine_of(title, venue_category)))
 
 
 def union_titles(feed: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promocat.operators import titles
@@ -12,36 +12,35 @@ RECORD_ORDER = ["source", "dt", "run_id", "record_pos", "record_id"]
 VENUE_COLUMNS = ["restaurant_id", "normalized_name", "name", "category", "cuisine_type", "is_chain"]
 
 
-def venue_records(feed: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Records that define venues: title not NULL, not blocked, non-empty normalized name."""
-    cols = sorted(set(RECORD_ORDER + ["title", "category"]))
-    kept = titles.filter_blocklist(feed.select(*cols), vocab)
-    return titles.venue_keys(kept).filter(F.col("normalized_name") != "")
-
-
 def build_venues(feed: DataFrame, vocab: DataFrame) -> DataFrame:
     """One row per venue key: first record's name, category and cuisine; chain if any title is.
 
     The first record is the smallest by (source, dt, run_id, record_pos,
-    record_id).  The chain flag is computed on distinct (venue, title) pairs,
-    and categories only for the one winning record of each venue.
+    record_id).  Records are first reduced to one row per distinct (title,
+    category) holding that pair's first record, a partial aggregate that keeps
+    a hot title cheap.  The blocklist, venue key, chain flag, category and
+    cuisine are then computed once per pair against the broadcast
+    vocabularies, and one more aggregate picks each venue's first pair:
+    two shuffles in all, none of them of raw records.
     """
-    recs = venue_records(feed, vocab)
-    w = Window.partitionBy("restaurant_id").orderBy(*RECORD_ORDER)
-    first = (recs.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-             .select("restaurant_id", "normalized_name", "title", "category"))
-    pairs = recs.select("restaurant_id", "title").distinct()
-    chain_titles = titles.flag_chains(pairs.select("title").distinct(), vocab).filter("is_chain")
-    chain_ids = pairs.join(chain_titles, "title", "left_semi").select("restaurant_id").distinct() \
-                     .withColumn("is_chain", F.lit(True))
-    kinds = titles.classify_cuisine(
-        titles.classify_category(first.select("title", "category").distinct(), vocab), vocab)
-    kinds = kinds.select("title", "category", F.col("venue_category").alias("_category"), "cuisine_type")
-    out = titles.join_back(first, kinds, ["title", "category"]).select(
-        "restaurant_id", "normalized_name", titles.clean_name(F.col("title")).alias("name"),
-        F.col("_category").alias("category"), "cuisine_type")
-    return out.join(chain_ids, "restaurant_id", "left") \
-              .withColumn("is_chain", F.coalesce("is_chain", F.lit(False))).select(*VENUE_COLUMNS)
+    first_of_pair = (feed.filter(F.col("title").isNotNull())
+                     .groupBy("title", "category").agg(F.min(F.struct(*RECORD_ORDER)).alias("_first")))
+    pairs = titles.with_terms(first_of_pair, vocab, "blocklist", "chain", "chain_exception",
+                              *[k for k, _ in titles.CATEGORY_RULES], "cuisine")
+    pairs = pairs.filter(~titles.any_term("blocklist", F.col("title"), F.lower))
+    keyed = (titles.venue_keys(pairs)
+             .withColumn("_chain", titles.chain_flag())
+             .withColumn("venue_category", titles.category_of())
+             .withColumn("cuisine_type", titles.cuisine_of()))
+    per_venue = keyed.groupBy("restaurant_id").agg(
+        F.min(F.struct("_first", "title", "normalized_name", "venue_category", "cuisine_type")).alias("_w"),
+        F.max("_chain").alias("is_chain"))
+    # Every empty name shares one key, md5(''); that group is dropped here, after the
+    # aggregates, so the optimizer cannot push the name test down onto every record.
+    return per_venue.filter(F.col("_w.normalized_name") != "").select(
+        "restaurant_id", F.col("_w.normalized_name").alias("normalized_name"),
+        titles.clean_name(F.col("_w.title")).alias("name"), F.col("_w.venue_category").alias("category"),
+        F.col("_w.cuisine_type").alias("cuisine_type"), "is_chain")
 
 
 def upsert_venues(earlier: DataFrame, later: DataFrame, key: str = "restaurant_id",

@@ -24,7 +24,9 @@ def ingest_feed_stream(spark: SparkSession, source_dir: str, sink_dir: str, chec
     """
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch)
               .parquet(source_dir))
-    unique = stream.dropDuplicates(["record_id"])
+    # One writer task per (source, dt) keeps the sink at one file per day and source per batch,
+    # instead of one per state partition and day.
+    unique = stream.dropDuplicates(["record_id"]).repartition("source", "dt")
     query = (unique.writeStream.format("parquet").option("path", sink_dir)
              .option("checkpointLocation", checkpoint_dir).partitionBy("source", "dt")
              .outputMode("append").trigger(availableNow=True).start())

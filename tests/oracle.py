@@ -19,7 +19,7 @@ def duck(root: str, sql: str) -> pd.DataFrame:
     con.execute("SET TimeZone = 'UTC'")
     for p in Path(root).glob("*.parquet"):
         con.execute(f"CREATE VIEW {p.stem} AS SELECT * FROM read_parquet('{p}')")
-    return con.execute(sql).to_arrow_table().to_pandas(date_as_object=True)
+    return con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def sql_for(name: str) -> str:
