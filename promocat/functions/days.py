@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,7 +30,13 @@ DAY_STEMS = ["lunes", "martes", "miercoles", "jueves", "viernes", "sabado", "dom
 
 
 def _literal_map(d: dict[str, str]) -> Column:
-    return F.create_map(*[F.lit(x) for kv in d.items() for x in kv])
+    return _map_of(tuple(d.items()))
+
+
+@lru_cache(maxsize=None)
+def _map_of(items: tuple[tuple[str, str], ...]) -> Column:
+    # A literal map is an immutable expression, so one Column serves every use.
+    return F.create_map(*[F.lit(x) for kv in items for x in kv])
 
 
 def day_token_key(token: Column) -> Column:
@@ -89,6 +97,11 @@ def _key(label: Column) -> Column:
 
 
 def _day_array(days: list[str]) -> Column:
+    return _array_of(tuple(days))
+
+
+@lru_cache(maxsize=None)
+def _array_of(days: tuple[str, ...]) -> Column:
     return F.array(*[F.lit(d) for d in days])
 
 
@@ -135,7 +148,7 @@ def parse_day_label(label: Column, key: Column | None = None) -> Column:
     listed = F.array_distinct(parts)
     every = key.isin(*EVERY_DAY_KEYS) | (is_range & (ra == "Lunes") & (rb == "Domingo"))
     weekend = key.isin(*WEEKEND_KEYS)
-    dashed = F.try_element_at(F.create_map(*[F.lit(x) for kv in DASHED_CODES.items() for x in kv]), key)
+    dashed = F.try_element_at(_literal_map(DASHED_CODES), key)
     garbage = (key.rlike(r"[0-9]") & ~key.rlike(r"[0-9]{1,2}:[0-9]{2}")) | key.rlike(ADDRESS_WORDS)
     text = F.when(label.isNull(), F.lit(None).cast("string")) \
         .when(single.isNotNull(), single) \

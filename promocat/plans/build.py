@@ -342,7 +342,7 @@ def daily_catalog_build(spark: SparkSession, root: str, day: str = "2026-03-31")
     banks = table(spark, root, "banks")
     run_records, _ = load_run(feed, banks, day)
     history_feed = feed.filter(F.col("dt") <= F.lit(day).cast("date"))
-    venues, facts, violations = build_catalog(run_records, history_feed, table(spark, root, "places"), banks,
+    venues, facts, _ = build_catalog(run_records, history_feed, table(spark, root, "places"), banks,
                                               table(spark, root, "card_types"), table(spark, root, "vocab_terms"),
                                               table(spark, root, "override_rules"))
     out = work_dir(spark, "catalog")
@@ -352,6 +352,9 @@ def daily_catalog_build(spark: SparkSession, root: str, day: str = "2026-03-31")
         raise ValueError("offer ids repeat; the catalog is not written")
     venues.write.mode("overwrite").parquet(f"{out}/dim_restaurants")
     facts.write.mode("overwrite").partitionBy("bank_id").parquet(f"{out}/fact_offers")
+    # Checked against the stored facts, so the override steps are not computed again.
+    violations = quality.integrity_violations(facts, banks, table(spark, root, "places"),
+                                              table(spark, root, "card_types"))
     violations.write.mode("overwrite").parquet(f"{out}/integrity_violations")
     snap = facts.withColumn("run_id", F.col("run_id"))
     history.take_snapshot(snap, f"{out}/offers_snapshot", day)
