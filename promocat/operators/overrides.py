@@ -248,7 +248,8 @@ def apply_override_rules(offers: DataFrame, venues: DataFrame, rules: list[Rule]
 def with_venue_columns(offers: DataFrame, venues: DataFrame) -> DataFrame:
     """Offers with the venue's name (``venue_name``) and attributes, left-joined by venue key."""
     v = venues.select("restaurant_id", F.col("name").alias("venue_name"), "category", "is_chain", "cuisine_type",
-                      *([] if "instagram" in venues.columns else [F.lit(None).cast("string").alias("instagram")]))
+                      F.col("instagram") if "instagram" in venues.columns
+                      else F.lit(None).cast("string").alias("instagram"))
     return offers.join(v, "restaurant_id", "left")
 
 

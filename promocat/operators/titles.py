@@ -28,6 +28,19 @@ ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 
+# Spanish weekday names (singular or plural, with or without accents) and month names.
+DAY_WORDS = "lunes|martes|mi[ée]rcoles|jueves|viernes|s[áa]bados?|domingos?"
+MONTH_WORDS = "enero|febrero|marzo|abril|mayo|junio|julio|agosto|septiembre|octubre|noviembre|diciembre"
+DAY_PREFIX = rf"(?iu)^(?:{DAY_WORDS})\s*[:\-]\s*"
+DAY_OR_MONTH_TAIL = rf"(?iu)\s+[-|]\s+(?:{DAY_WORDS}|{MONTH_WORDS})\b.*\z"
+
+
+def strip_day_affixes(title: Column) -> Column:
+    """The title without a leading ``Lunes:`` style prefix and without a trailing
+    `` - martes ...`` or `` | marzo ...`` tail."""
+    return F.regexp_replace(F.regexp_replace(title, DAY_PREFIX, ""), DAY_OR_MONTH_TAIL, "")
+
+
 def stripped_title(title: Column) -> Column:
     """The title after the three removals, without any fallback."""
     out = replace_first(title, PROMO_PREFIX)

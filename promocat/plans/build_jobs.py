@@ -11,9 +11,6 @@ from promocat.operators.places import DEFAULT_PLACE, EVERY_BRANCH, match_place_e
 from promocat.plans import build
 from promocat.sources.tables import records, table
 
-# Spanish weekday names (singular or plural, with or without accents) and month names.
-DAY_WORDS = "lunes|martes|mi[ée]rcoles|jueves|viernes|s[áa]bados?|domingos?"
-MONTH_WORDS = "enero|febrero|marzo|abril|mayo|junio|julio|agosto|septiembre|octubre|noviembre|diciembre"
 
 
 def daily_catalog_build(spark: SparkSession, root: str) -> DataFrame:
@@ -50,9 +47,7 @@ def classify_card(spark: SparkSession, root: str) -> DataFrame:
 def repair_titles(spark: SparkSession, root: str) -> DataFrame:
     """Distinct titles without a leading weekday prefix or a trailing day or month tail."""
     t = table(spark, root, "feed_records").select("title").filter("title IS NOT NULL").distinct()
-    repaired = F.regexp_replace(F.col("title"), rf"(?iu)^(?:{DAY_WORDS})\s*[:\-]\s*", "")
-    repaired = F.regexp_replace(repaired, rf"(?iu)\s+[-|]\s+(?:{DAY_WORDS}|{MONTH_WORDS})\b.*\z", "")
-    return t.select("title", repaired.alias("repaired_title"))
+    return t.select("title", titles.strip_day_affixes(F.col("title")).alias("repaired_title"))
 
 
 def resolve_location(spark: SparkSession, root: str) -> DataFrame:

@@ -44,3 +44,26 @@ def test_matches_sql(spark, data_dir, name, scale):
     expected = duck(root, sql_for(name))
     job = UNORDERED.get(name) or ORDERED[name]
     assert_same(job(spark, root), expected, ordered=name in ORDERED)
+
+
+# Made-up titles with day prefixes, day or month tails, accents, case and NULL.
+REPAIR_CASES = ["Lunes: Pizza Mía", "MIÉRCOLES - Sushi Ya", "Pizza Mía - martes y jueves", "Café | Marzo 2026",
+                "Sábados: Churros - domingo", "Lunestar - Centro", "Pizza-martes", "El Ñandú", "", None,
+                "viernes:  Bar  |  diciembre"]
+
+
+def test_strip_day_affixes_matches_python_regex(spark):
+    import re
+
+    from pyspark.sql import functions as F
+
+    from promocat.operators import titles
+
+    df = spark.createDataFrame([(t,) for t in REPAIR_CASES], "title string")
+    got = {r["title"]: r["repaired"] for r in
+           df.select("title", titles.strip_day_affixes(F.col("title")).alias("repaired")).collect()}
+    prefix = re.compile(titles.DAY_PREFIX.replace("(?iu)", "(?i)").replace(r"\z", r"\Z"))
+    tail = re.compile(titles.DAY_OR_MONTH_TAIL.replace("(?iu)", "(?i)").replace(r"\z", r"\Z"))
+    for t in REPAIR_CASES:
+        expected = None if t is None else tail.sub("", prefix.sub("", t))
+        assert got[t] == expected, t
