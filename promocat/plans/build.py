@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from promocat.functions.days import EVERY_DAY, UNKNOWN_DAYS, WEEKDAYS, day_key, parse_day_label
+from promocat.functions.days import EVERY_DAY, UNKNOWN_DAYS, WEEKDAYS, parse_day_label
 from promocat.functions.text import fold, trim_blanks
 from promocat.operators import fields, history, overrides, quality, titles
 from promocat.operators.places import DEFAULT_PLACE, EVERY_BRANCH, match_place_exact, match_place_longest
@@ -173,6 +173,29 @@ def card_choice(df: DataFrame, cards: DataFrame) -> DataFrame:
 # Placeholders in the identity parts for values known only after place and card resolution.
 _LOCATION_PART = "\u0001location_id"
 _CARD_PART = "\u0001card_type_id"
+_DAYS_PART = "\u0001valid_days"
+
+
+def with_days(rows: DataFrame) -> DataFrame:
+    """One row per valid day of each record (see ``source_records``).
+
+    The days are the record's day list, else the first day text that parses
+    (a phrase, range or list), else the first that mentions days, else the
+    source's fallback; sources that keep their printed days get that text.
+    The parser is one expression applied with ``transform``, so it is built
+    and compiled once for all sources.
+    """
+    def first(arr: Column) -> Column:
+        return F.try_element_at(F.filter(arr, lambda x: x.isNotNull()), F.lit(1))
+
+    parsed = F.transform("_day_texts", lambda t: parse_day_label(t)["days"])
+    mentioned = F.transform("_day_texts", mentioned_days)
+    days = F.coalesce(token_days(F.col("_day_list")), first(parsed), first(mentioned))
+    each = (F.when(~F.col("_explode_days"), F.array(F.col("_days_raw")))
+            .when(F.size(days) > 0, F.transform(days, lambda d: F.coalesce(d, F.col("_no_days"))))
+            .otherwise(F.array(F.col("_no_days"))))
+    return rows.withColumn("valid_days", F.explode(each)) \
+        .drop("_day_list", "_day_texts", "_explode_days", "_no_days", "_days_raw")
 
 
 def source_records(feed: DataFrame, spec: SourceSpec) -> DataFrame:
@@ -190,22 +213,15 @@ def source_records(feed: DataFrame, spec: SourceSpec) -> DataFrame:
     if "card_types" in df.columns:
         df = df.withColumn("card_list", F.array_join(F.col("card_types"), ", "))
 
-    # Days: a day list, then printed day texts (phrases, ranges, lists), then mentions, then a fallback.
+    # Days are parsed once for all sources after the union (see ``with_days``); each source
+    # only names its day list and its day texts in priority order.
     names = [c for c in spec.day_texts if c in df.columns]
-    for i, c in enumerate(names):
-        df = df.withColumn(f"_dk{i}", day_key(F.col(c)))
     texts = [F.col(c) for c in names]
     day_text = F.coalesce(*[F.when(trim_blanks(t) != "", t) for t in texts]) if texts else F.lit(None)
-    day_sets = ([token_days(F.col(spec.day_list))] if spec.day_list else [])
-    day_sets += [parse_day_label(t, F.col(f"_dk{i}"))["days"] for i, t in enumerate(texts)]
-    day_sets += [mentioned_days(t) for t in texts]
-    days = F.coalesce(*day_sets) if day_sets else F.lit(None).cast("array<string>")
     df = df.withColumn("day_text", day_text)
-    if spec.explode_days:
-        df = df.withColumn("valid_days", F.explode_outer(days))
-        df = df.withColumn("valid_days", F.coalesce("valid_days", F.lit(spec.no_days).cast("string")))
-    else:
-        df = df.withColumn("valid_days", F.col(spec.day_texts[0]))
+    day_list = F.col(spec.day_list) if spec.day_list else F.lit(None).cast("array<string>")
+    day_texts = F.array(*[t.cast("string") for t in texts]) if texts else F.lit(None).cast("array<string>")
+    days_raw = F.lit(None) if spec.explode_days else F.col(spec.day_texts[0])
 
     # Places: one row per printed place; a NULL place text drops the record only for split lists.
     tokens = _place_tokens(spec)
@@ -238,14 +254,16 @@ def source_records(feed: DataFrame, spec: SourceSpec) -> DataFrame:
     else:
         expiry = fields.expiry_expr(F.col(spec.expiry_field) if spec.expiry_field else None, exp_text)
     card_texts = tuple(c for c in spec.card_texts if c in df.columns)
-    parts = [F.lit(_LOCATION_PART) if c == "location_id" else F.lit(_CARD_PART) if c == "card_type_id"
-             else F.col(c).cast("string") for c in spec.id_fields]
+    placeholders = {"location_id": _LOCATION_PART, "card_type_id": _CARD_PART, "valid_days": _DAYS_PART}
+    parts = [F.lit(placeholders[c]) if c in placeholders else F.col(c).cast("string") for c in spec.id_fields]
 
     def opt(c: str) -> Column:
         return F.col(c) if c in df.columns else F.lit(None).cast("string")
 
     return df.select(
-        "source", "dt", "run_id", "record_pos", "record_id", "title", "valid_days", "place_token", "address",
+        "source", "dt", "run_id", "record_pos", "record_id", "title", "day_text", "place_token", "address",
+        day_list.alias("_day_list"), day_texts.alias("_day_texts"), F.lit(spec.explode_days).alias("_explode_days"),
+        F.lit(spec.no_days).cast("string").alias("_no_days"), days_raw.cast("string").alias("_days_raw"),
         discount.alias("discount_pct"), cap.cast("int").alias("discount_cap"),
         unlimited.cast("boolean").alias("discount_cap_is_unlimited"), expiry.alias("expiration_date"),
         _text(card_texts).alias("_card_text"),
@@ -288,12 +306,13 @@ def normalize_sources(feed: DataFrame, places: DataFrame, cards: DataFrame, voca
         part = source_records(feed, spec)
         rows = part if rows is None else rows.unionByName(part)
     # The common layout is read by several resolution passes: compute it once.
-    rows = titles.filter_blocklist(rows, vocab).checkpoint()
+    rows = with_days(titles.filter_blocklist(rows, vocab)).checkpoint()
     rows = resolve_places(rows, places, vocab)
     rows = card_choice(rows, cards)
     rows = fields.filter_valid_offers(rows, allow_zero=F.col("_allow_zero"))
     parts = F.transform("_id_parts", lambda x: F.when(x == _LOCATION_PART, F.col("location_id"))
-                        .when(x == _CARD_PART, F.col("card_type_id")).otherwise(x))
+                        .when(x == _CARD_PART, F.col("card_type_id"))
+                        .when(x == _DAYS_PART, F.col("valid_days")).otherwise(x))
     rows = rows.withColumn("offer_id", F.md5(F.concat_ws("", F.col("source"), parts)))
     rows = titles.venue_keys(rows).filter(F.col("normalized_name") != "")
     w = Window.partitionBy("offer_id").orderBy(*RECORD_ORDER, "valid_days", "location_id")
