@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 
 def ingest_feed_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                       schema: StructType, max_files_per_batch: int = 1000) -> None:
+                       schema: StructType, max_files_per_batch: int = 1000, writers_per_day: int = 4) -> None:
     """Process every file now in ``source_dir`` and stop (``availableNow``).
 
     Rerunning with the same ``checkpoint_dir`` picks up only files that
@@ -24,9 +24,11 @@ def ingest_feed_stream(spark: SparkSession, source_dir: str, sink_dir: str, chec
     """
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch)
               .parquet(source_dir))
-    # One writer task per (source, dt) keeps the sink at one file per day and source per batch,
-    # instead of one per state partition and day.
-    unique = stream.dropDuplicates(["record_id"]).repartition("source", "dt")
+    # Each (source, dt) is written by ``writers_per_day`` tasks chosen by record id: a batch
+    # writes a few files per day and source instead of one per state partition, and a source
+    # holding most of a day's records is still split over several tasks.
+    spread = F.pmod(F.xxhash64("record_id"), F.lit(writers_per_day))
+    unique = stream.dropDuplicates(["record_id"]).repartition("source", "dt", spread)
     query = (unique.writeStream.format("parquet").option("path", sink_dir)
              .option("checkpointLocation", checkpoint_dir).partitionBy("source", "dt")
              .outputMode("append").trigger(availableNow=True).start())
