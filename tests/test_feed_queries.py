@@ -28,3 +28,18 @@ def test_matches_sql(spark, data_dir, name, scale):
     root = f"{data_dir}/{scale}"
     expected = duck(root, sql_for(name))
     assert_same(CASES[name](spark, root), expected)
+
+
+def test_vocabulary_beyond_its_bound_stops_the_job(spark, monkeypatch):
+    from promocat.operators import titles
+
+    # Made-up vocabulary rows; a NULL term is ignored by the matching.
+    vocab = spark.createDataFrame([("blocklist", "trial", None, 1), ("blocklist", "prueba", None, 2),
+                                   ("blocklist", None, None, 3)],
+                                  "vocab string, term string, label string, position int")
+    rows = spark.createDataFrame([("Industrial Bar",), ("Bar Prueba",), ("Café",), (None,)], "title string")
+    kept = [r["title"] for r in titles.filter_blocklist(rows, vocab).collect()]
+    assert kept == ["Café"]
+    monkeypatch.setattr(titles, "VOCAB_LIMIT", 1)
+    with pytest.raises(ValueError):
+        titles.filter_blocklist(rows, vocab)
