@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promocat.llm import bit_packing, decontaminate, language, near_copies, packing, url_rules
+from promocat.llm import bit_packing, decontaminate, language, masked_lm, near_copies, outliers, packing, private_data, url_rules
 from promocat.sources.tables import table, work_dir
 
 SITE_RULES = [url_rules.Rule("net/", "block"), url_rules.Rule("example.net/en/", "allow"),
@@ -55,3 +55,24 @@ def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
     path = f"{work_dir(spark, 'token-ids')}/ids"
     bit_packing.write_ids(table(spark, root, "documents"), path, tokenizer_file())
     return bit_packing.id_digests(bit_packing.read_ids(spark, path))
+
+
+def private_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of exact matches, and all spans."""
+    docs = table(spark, root, "documents")
+    found = private_data.find_private(docs.select("doc_id", "text"), private_data.fit(docs))
+    kinds = F.transform(F.split("exact", ","), lambda s: F.substring_index(s, ":", 1))
+    count = lambda kind: F.size(F.filter("kinds", lambda k: k == kind)).cast("long").alias(f"n_{kind}")
+    return (found.select("doc_id", kinds.alias("kinds"), "exact", "spans")
+            .select("doc_id", *map(count, private_data.KINDS), F.sha2("exact", 256).alias("base_sha256"), "spans"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts of every document, and whether it is kept."""
+    return outliers.judge_quality(table(spark, root, "documents"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a model of the whole corpus."""
+    docs = table(spark, root, "documents")
+    return masked_lm.score_texts(docs, masked_lm.fit(docs))
