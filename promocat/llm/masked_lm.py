@@ -136,7 +136,7 @@ def fit(docs: DataFrame, known_words: int = 50_000, sample_docs: int = 1_500) ->
 
     def classes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [[own.get(w) or ending_class(w) for w in t.encode().lower().split()[:2_000]] for t in batch["text"]]
+            found = [[own.get(w) or ending_class(w) for w in t.encode().lower().split()] for t in batch["text"]]
             yield pd.DataFrame({"classes": found})
 
     sample = picked.mapInPandas(classes, "classes array<int>").toPandas()["classes"]

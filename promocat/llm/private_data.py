@@ -146,8 +146,8 @@ def fit(docs: DataFrame, sample_docs: int = 20_000, precision: float = 0.99) ->
             rows = []
             for text in batch["text"]:
                 exact = exact_spans(text or "")
-                rows += [(1, features(text, *s)) for s in exact[:50] if s[0] in ("email", "phone")]
-                rows += [(0, features(text, *s)) for s in lookalikes(text or "", exact)[:50] if s[0] == "phone"]
+                rows += [(1, features(text, *s)) for s in exact if s[0] in ("email", "phone")]
+                rows += [(0, features(text, *s)) for s in lookalikes(text or "", exact) if s[0] == "phone"]
             yield pd.DataFrame(rows, columns=["y", "x"])
 
     rows = chosen.mapInPandas(collect, "y int, x array<double>").toPandas()
