@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promocat.llm.words import WordSlots
+from promocat.llm.words import WordSlots, text_groups
 
 LETTERS = re.compile(r"[^\W\d_]+")
 MARK = "▁"  # begins a word in the vocabulary
@@ -134,19 +134,17 @@ class WordScorer:
             total[j, r] = np.logaddexp(total[j, r], total[j - k, r] + self.model.pieces[pieces[a:b]])
         return total[np.fromiter(map(len, words), np.int64, len(words)) + 1, np.arange(len(words))]
 
-    def score(self, text: str) -> np.ndarray | None:
-        """Log probability of ``text`` with each language; None when it has no letter."""
-        words = LETTERS.findall(text.lower())
-        if not words:
-            return None
-        total = self.model.priors.copy()
-        for at in range(0, len(words), 100_000):
-            total += self.scores_of(words[at:at + 100_000])
-        return total
-
-    def scores_of(self, words: list[str]) -> np.ndarray:
+    def score(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """How many words each text has, and its log probability with each language."""
+        words, counts = [], []
+        for text in texts:
+            own = LETTERS.findall(text.lower()) if text else []
+            counts.append(len(own))
+            words += own
         slots = self.slots.of(words)
-        return self.scores[slots].sum(axis=0)
+        sums = np.concatenate([np.zeros((1, len(self.model.languages))), np.cumsum(self.scores[slots], axis=0)])
+        ends = np.cumsum(counts)
+        return np.array(counts), self.model.priors + sums[ends] - sums[ends - counts]
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -158,18 +156,18 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
         scorer = WordScorer(model) if model.languages else None
-        for batch in texts:
+        for batch in batches:
             found = []
-            for text in batch:
-                total = scorer.score(text) if scorer and text else None
-                if total is None:
-                    found.append(("und", 0.0))
-                else:
+            for texts in text_groups(batch):
+                if scorer is None:
+                    found += [("und", 0.0)] * len(texts)
+                    continue
+                for n, total in zip(*scorer.score(texts)):
                     best = int(total.argmax())
-                    found.append((model.languages[best], float(1 / np.exp(total - total[best]).sum())))
+                    found.append((model.languages[best], float(1 / np.exp(total - total[best]).sum())) if n else ("und", 0.0))
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
     udf = F.pandas_udf(predict, "lang_pred string, score double")

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promocat.llm.words import WordSlots
+from promocat.llm.words import WordSlots, text_groups
 
 OWN, ENDINGS = 80, 47  # classes of single words and of endings; class 0 lies beyond both ends of a text
 CLASSES = 1 + OWN + ENDINGS
@@ -165,17 +165,18 @@ def score_texts(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
         clear()
         slots = WordSlots(compute, clear, limit=300_000)
-        for texts in batches:
+        for batch in batches:
             rows = []
-            for text in texts:
-                words = bytes(text or b"").lower().split()
-                at = slots.of(words)
-                classes, total = held["classes"][at], float(held["shares"][at].sum())
-                around = contexts(classes)
-                for i in range(0, len(words), 4_096):
-                    logs = model.network.forward(around[i:i + 4_096])[1]
-                    total += float(logs[np.arange(len(logs)), classes[i:i + 4_096]].sum(dtype=np.float64))
-                rows.append((len(words), total, total / len(words) if words else None))
+            for texts in text_groups(batch):
+                split = [bytes(text or b"").lower().split() for text in texts]
+                numbers = slots.of([w for words in split for w in words])
+                for at in np.split(numbers, np.cumsum([len(words) for words in split])[:-1]):
+                    classes, total = held["classes"][at], float(held["shares"][at].sum())
+                    around = contexts(classes)
+                    for i in range(0, len(at), 4_096):
+                        logs = model.network.forward(around[i:i + 4_096])[1]
+                        total += float(logs[np.arange(len(logs)), classes[i:i + 4_096]].sum(dtype=np.float64))
+                    rows.append((len(at), total, total / len(at) if len(at) else None))
             yield pd.DataFrame(rows, columns=["n_words", "log_prob", "mean_log_prob"])
 
     udf = F.pandas_udf(score, "n_words long, log_prob double, mean_log_prob double")

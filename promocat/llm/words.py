@@ -7,12 +7,25 @@ computed once for each distinct word a task meets and then looked up.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 
 
+def text_groups(texts: Iterable, characters: int = 2_000_000) -> Iterator[list]:
+    """Consecutive texts in lists of about so many characters, so that their new words are computed together."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text or "") + 100
+        if size >= characters:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 class WordSlots:
     """Numbers the distinct words of a task, and starts anew when ``limit`` of them are held.
 
