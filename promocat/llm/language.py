@@ -78,6 +78,42 @@ def fit(labelled: DataFrame, vocabulary: str | None = None, docs_per_language: i
     return LanguageModel(languages, np.log(shares / shares.sum()), np.log(table / table.sum(axis=0)), vocabulary)
 
 
+class PieceTrie:
+    """Finds every piece that starts at each character of a text, all places at once.
+
+    Nodes are numbered, and a step from a node by a character is one number in a sorted array.
+    """
+
+    CHARACTERS = 0x110000
+
+    def __init__(self, ids: dict[str, int]) -> None:
+        nodes = {"": 0}
+        for piece in ids:
+            for n in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:n], len(nodes))
+        steps = np.array([nodes[p[:-1]] * self.CHARACTERS + ord(p[-1]) for p in nodes if p], np.int64)
+        order = np.argsort(steps)
+        self.steps, self.targets = steps[order], order + 1
+        self.piece = np.array([ids.get(p, -1) for p in nodes], np.int64)
+
+    def find(self, text: str, room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Begin, length and id of the pieces in ``text``; one at ``i`` has at most ``room[i]`` characters."""
+        characters = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+        at, node, size, found = np.arange(len(characters)), np.zeros(len(characters), np.int64), 0, []
+        while len(at):
+            steps = node * self.CHARACTERS + characters[at + size]
+            size += 1
+            places = np.minimum(np.searchsorted(self.steps, steps), len(self.steps) - 1)
+            known = self.steps[places] == steps
+            at, node = at[known], self.targets[places[known]]
+            piece = self.piece[node]
+            whole = piece >= 0
+            found.append((at[whole], np.full(int(whole.sum()), size), piece[whole]))
+            more = room[at] > size
+            at, node = at[more], node[more]
+        return tuple(np.concatenate(part) for part in zip(*found))
+
+
 class WordScorer:
     """Log probability of words in every language, each distinct word computed once for a task."""
 
@@ -86,10 +122,10 @@ class WordScorer:
 
         self.model = model
         vocabulary = sentencepiece.SentencePieceProcessor(model_file=model.vocabulary)
-        self.ids = {vocabulary.id_to_piece(i): i for i in range(vocabulary.get_piece_size())
-                    if not (vocabulary.is_control(i) or vocabulary.is_byte(i) or vocabulary.is_unknown(i))}
+        ids = {vocabulary.id_to_piece(i): i for i in range(vocabulary.get_piece_size())
+               if not (vocabulary.is_control(i) or vocabulary.is_byte(i) or vocabulary.is_unknown(i))}
         self.unknown = vocabulary.unk_id()
-        self.prefixes = {p[:n] for p in self.ids for n in range(1, len(p) + 1)}
+        self.trie = PieceTrie(ids)
         self.slots = WordSlots(self._compute, self._clear, limit=300_000)
         self._clear()
 
@@ -109,22 +145,18 @@ class WordScorer:
 
     def forward(self, words: list[str]) -> np.ndarray:
         """Log of the summed probability of all segmentations: one row for each word, one column for each language."""
-        edges, ids, prefixes = [], self.ids, self.prefixes
-        for w, word in enumerate(words):
-            word = MARK + word
-            for i in range(len(word)):
-                known = False
-                for j in range(i + 1, len(word) + 1):
-                    part = word[i:j]
-                    if part not in prefixes:
-                        break
-                    if part in ids:
-                        edges.append((j, j - i, w, ids[part]))
-                        known |= j == i + 1
-                if not known:
-                    edges.append((i + 1, 1, w, self.unknown))
-        ends, sizes, rows, pieces = np.array(edges, np.int64).T
-        order = np.lexsort((sizes, ends))
+        marked = [MARK + w for w in words]
+        lengths = np.fromiter(map(len, marked), np.int64, len(words))
+        row = np.repeat(np.arange(len(words)), lengths)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        begins, sizes, pieces = self.trie.find("".join(marked), lengths[row] - place)
+        alone = np.ones(len(row), bool)  # characters that are no piece by themselves
+        alone[begins[sizes == 1]] = False
+        begins = np.concatenate([begins, np.flatnonzero(alone)])
+        sizes = np.concatenate([sizes, np.ones(len(begins) - len(sizes), np.int64)])
+        pieces = np.concatenate([pieces, np.full(len(begins) - len(pieces), self.unknown)])
+        ends, rows = place[begins] + sizes, row[begins]
+        order = np.argsort(ends * (sizes.max() + 1) + sizes, kind="stable")
         ends, sizes, rows, pieces = ends[order], sizes[order], rows[order], pieces[order]
         cuts = np.flatnonzero(np.diff(ends * (sizes.max() + 1) + sizes)) + 1
         total = np.full((max(map(len, words)) + 2, len(words), len(self.model.languages)), -np.inf)
