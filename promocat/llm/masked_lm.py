@@ -63,8 +63,8 @@ def contexts(classes: np.ndarray) -> np.ndarray:
     return np.stack([padded[2 + k:2 + k + len(classes)] for k in OFFSETS], axis=1)
 
 
-def train(texts: list[np.ndarray], hidden: int = 32, epochs: int = 4, batch: int = 256, rate: float = 0.01) -> Network:
-    """Fit the network to texts given as classes, by Adam."""
+def train(texts: list[np.ndarray], hidden: int = 32, steps: int = 2_000, batch: int = 512, rate: float = 0.01) -> Network:
+    """Fit the network to texts given as classes, by ``steps`` steps of Adam that pass over all words in turn."""
     random = np.random.default_rng(7)
     net = Network(*(random.normal(0, 0.1, s).astype(np.float32) for s in ((4, CLASSES, hidden), (hidden,), (hidden, CLASSES), (CLASSES,))))
     texts = [t for t in texts if len(t)]
@@ -72,23 +72,22 @@ def train(texts: list[np.ndarray], hidden: int = 32, epochs: int = 4, batch: int
         return net
     x, y = np.concatenate([contexts(t) for t in texts]), np.concatenate(texts)
     weights = [net.tables, net.hidden_bias, net.out, net.out_bias]
-    first, second, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
-    for _ in range(epochs):
-        order = random.permutation(len(y))
-        for at in range(0, len(y), batch):
-            rows, step = order[at:at + batch], step + 1
-            values, logs = net.forward(x[rows])
-            error = np.exp(logs)
-            error[np.arange(len(rows)), y[rows]] -= 1
-            error /= len(rows)
-            inner = (error @ net.out.T) * (1 - values ** 2)
-            tables = np.zeros_like(net.tables)
-            for k in range(len(OFFSETS)):
-                np.add.at(tables[k], x[rows, k], inner)
-            for w, g, m, v in zip(weights, (tables, inner.sum(0), values.T @ error, error.sum(0)), first, second):
-                m += 0.1 * (g - m)
-                v += 0.01 * (g * g - v)
-                w -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
+    first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
+    one_of = np.eye(CLASSES, dtype=np.float32)
+    order, at = random.permutation(len(y)), 0
+    for step in range(1, steps + 1):
+        if at >= len(order):
+            order, at = random.permutation(len(y)), 0
+        rows, at = order[at:at + batch], at + batch
+        values, logs = net.forward(x[rows])
+        error = (np.exp(logs) - one_of[y[rows]]) / np.float32(len(rows))
+        inner = (error @ net.out.T) * (1 - values ** 2)
+        tables = np.stack([one_of[x[rows, k]].T @ inner for k in range(len(OFFSETS))])
+        slower = rate * (1 - 0.9 * step / steps)
+        for w, g, m, v in zip(weights, (tables, inner.sum(0), values.T @ error, error.sum(0)), first, second):
+            m += 0.1 * (g - m)
+            v += 0.01 * (g * g - v)
+            w -= slower * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
     return net
 
 
