@@ -25,9 +25,6 @@ DAY_TOKENS = {
     "domingo": "Domingo", "dom": "Domingo", "do": "Domingo",
 }
 
-# Lower-case, accent-free stems of the day names, used to find days mentioned in text.
-DAY_STEMS = ["lunes", "martes", "miercoles", "jueves", "viernes", "sabado", "domingo"]
-
 
 def _literal_map(d: dict[str, str]) -> Column:
     return _map_of(tuple(d.items()))
@@ -55,31 +52,8 @@ def day_index(name: Column) -> Column:
     return F.try_element_at(_literal_map({d: str(i) for i, d in enumerate(WEEKDAYS, 1)}), name).cast("int")
 
 
-def day_range(first: int, last: int) -> list[str]:
-    """Day names from ``first`` to ``last`` (1-based), wrapping past Sunday."""
-    out, i = [], first
-    while True:
-        out.append(WEEKDAYS[i - 1])
-        if i == last:
-            return out
-        i = i % 7 + 1
-
-
-def days_mentioned(text: Column) -> Column:
-    """Array of the day names mentioned in ``text`` (accent- and case-blind), Monday first."""
-    folded = F.lower(fold(text))
-    return F.filter(F.array(*[F.when(folded.contains(stem), F.lit(name))
-                              for stem, name in zip(DAY_STEMS, WEEKDAYS)]),
-                    lambda x: x.isNotNull())
-
-
-def mentioned_pattern() -> str:
-    """Regex alternation of day stems (accent-free, lower case)."""
-    return "(" + "|".join(DAY_STEMS) + ")"
-
-
 __all__ = ["WEEKDAYS", "EVERY_DAY", "UNKNOWN_DAYS", "DAY_TOKENS", "canonical_weekday",
-           "day_token_key", "day_index", "day_range", "days_mentioned", "sentence_case"]
+           "day_token_key", "day_index", "day_span", "parse_day_label", "sentence_case"]
 
 
 # Two dashed codes printed by some sources, with the label they stand for.
@@ -105,7 +79,7 @@ def _array_of(days: tuple[str, ...]) -> Column:
     return F.array(*[F.lit(d) for d in days])
 
 
-def _range_days(a: Column, b: Column) -> Column:
+def day_span(a: Column, b: Column) -> Column:
     """Day names from day ``a`` to day ``b`` (names), wrapping past Sunday."""
     ia, ib = day_index(a), day_index(b)
     steps = F.pmod(ib - ia, F.lit(7))
@@ -166,7 +140,7 @@ def parse_day_label(label: Column, key: Column | None = None) -> Column:
         .when(every | (dashed == EVERY_DAY), _day_array(WEEKDAYS)) \
         .when(dashed.isNotNull(), dashed_days) \
         .when(weekend, _day_array(WEEKDAYS[5:])) \
-        .when(is_range, _range_days(ra, rb)) \
+        .when(is_range, day_span(ra, rb)) \
         .when(is_list, listed)
     return F.struct(text.alias("label"), days.alias("days"))
 

@@ -25,7 +25,7 @@ def _accent_table() -> tuple[str, str]:
     its NFD form is one base character followed only by combining marks.
     """
     src, dst = [], []
-    for cp in range(0x80, 0x3000):
+    for cp in range(0x80, 0x30000):  # no character beyond decomposes
         ch = chr(cp)
         decomposed = unicodedata.normalize("NFD", ch)
         if decomposed == ch:

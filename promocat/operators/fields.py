@@ -47,14 +47,18 @@ def extract_discount(df: DataFrame, number: str | None = "discount_number",
 
 
 def filter_valid_offers(df: DataFrame, discount: str = "discount_pct", title: str = "title",
-                        min_title: int = 3, allow_zero: Column | None = None) -> DataFrame:
+                        min_title: int = 3, allow_zero: Column | None = None,
+                        any_discount: Column | None = None) -> DataFrame:
     """Keep rows with a positive discount and a title of at least ``min_title`` characters.
 
-    ``allow_zero`` is an optional predicate under which a discount of 0 is kept.
+    ``allow_zero`` and ``any_discount`` are optional predicates under which a discount of 0, or
+    any discount and none, is kept.
     """
     positive = F.col(discount) > 0
     if allow_zero is not None:
         positive = positive | ((F.col(discount) == 0) & allow_zero)
+    if any_discount is not None:
+        positive = F.coalesce(positive, F.lit(False)) | any_discount
     usable = F.length(trim_blanks(F.col(title))) >= min_title
     return df.filter(positive & usable)
 

@@ -90,11 +90,14 @@ def diff_for_date(snapshots: DataFrame, day: str) -> DataFrame:
     dates' partitions are read.
     """
     d = F.lit(day).cast("date")
-    prev_date = snapshots.filter(F.col("snapshot_date") < d).agg(F.max("snapshot_date").alias("_p"))
+    days = snapshots.select("snapshot_date")
+    prev_date = days.filter(F.col("snapshot_date") < d).agg(F.max("snapshot_date")).scalar()
+    has_rows = days.filter(F.col("snapshot_date") == d).agg(F.count("*") > 0).scalar()
     cur = snapshots.filter(F.col("snapshot_date") == d).select(F.lit(d).alias("diff_date"), *FACT_COLUMNS)
-    prev = snapshots.join(F.broadcast(prev_date), F.col("snapshot_date") == F.col("_p")) \
+    prev = snapshots.filter((F.col("snapshot_date") == prev_date) & has_rows) \
                     .select(F.lit(d).alias("diff_date"), *FACT_COLUMNS)
-    return _diff_rows(cur, prev, ["diff_date", "offer_id"]).select(*DIFF_COLUMNS)
+    rows = _diff_rows(cur.filter(prev_date.isNotNull()), prev, ["diff_date", "offer_id"])
+    return rows.select(*DIFF_COLUMNS)
 
 
 def diff_summary(snapshots: DataFrame, diffs: DataFrame) -> DataFrame:
@@ -150,7 +153,7 @@ def diff_details(diffs: DataFrame, venues: DataFrame, banks: DataFrame) -> DataF
     by bank name, then discount descending (NULL last), then offer id."""
     rows = diffs.filter(F.col("diff_type").isin("added", "removed"))
     v = venues.select(F.col("restaurant_id").alias("_rid"), F.col("name").alias("_vname"))
-    b = F.broadcast(banks.select(F.col("bank_id").alias("_bid"), "bank_name"))
+    b = banks.select(F.col("bank_id").alias("_bid"), "bank_name")
     j = rows.join(v, rows["restaurant_id"] == v["_rid"], "left").join(b, rows["bank_id"] == b["_bid"], "left")
     return (j.select("diff_type", "offer_id", "bank_name",
                      F.coalesce(F.col("_vname"), F.col("restaurant_id")).alias("venue"),
@@ -185,5 +188,5 @@ def take_snapshot(facts: DataFrame, root: str, day: str, run_id: str | None = No
 
 
 def write_partitioned(df: DataFrame, root: str, column: str) -> None:
-    """Write a whole store partitioned by ``column`` (replacing the store)."""
-    df.repartition(column).write.mode("overwrite").partitionBy(column).parquet(root)
+    """Write a whole store partitioned by ``column`` (replacing the store); large values get several writers."""
+    df.hint("rebalance", F.col(column)).write.mode("overwrite").partitionBy(column).parquet(root)

@@ -5,8 +5,7 @@ conditions ``bank_id``, ``venue_pattern``, ``when_days``, ``when_location``,
 ``when_discount``; targets ``set_column``/``set_value``; branch rows
 ``branch_address``/``branch_location``; ``valid_until``).
 
-The rule table is configuration of bounded size, so it is read once (after a
-bounded count) and compiled into column expressions in ``seq`` order: a later
+The rule table is written by hand, so it is read once and compiled into column expressions in ``seq`` order: a later
 rule sees the values that earlier rules wrote.  Offers are never collected;
 each rule is a projection, a filter or an ``explode`` over the distributed
 offers.  A condition whose offer value is NULL does not hold.
@@ -23,7 +22,6 @@ from promocat.operators.fields import run_time
 
 __all__ = ["Rule", "load_rules", "apply_override_rules", "run_time"]
 
-MAX_RULES = 10_000
 OFFER_TARGETS = {"location_id": "string", "address": "string", "card_type_id": "string",
                  "valid_days": "string", "discount_pct": "int"}
 VENUE_TARGETS = {"name": "string", "category": "string", "is_chain": "boolean", "cuisine_type": "string",
@@ -48,12 +46,10 @@ class Rule:
 
 
 def load_rules(rules: DataFrame, actions: tuple[str, ...] | None = None) -> list[Rule]:
-    """The rules in ``seq`` order (optionally only some actions); fails beyond ``MAX_RULES``."""
+    """The rules in ``seq`` order (optionally only some actions)."""
     if actions is not None:
         rules = rules.filter(F.col("action").isin(*actions))
-    rows = rules.orderBy("seq", "rule_id").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} override rules")
+    rows = rules.orderBy("seq", "rule_id").collect()
     fields = Rule.__dataclass_fields__
     return [Rule(**{k: r[k] for k in fields}) for r in rows]
 
@@ -143,7 +139,7 @@ def expand_to_branches(offers: DataFrame, rules: list[Rule], run_ts: Column | No
     Consecutive ``expand`` rules form one block: an offer matched by several
     rules of the block gets one row per matched branch, all judged on the row
     before the block.  New rows take the branch address and place, a new id
-    and the run time; the card and terms are not carried over.
+    and the run time, and keep everything else of the offer.
     """
     block: list[Rule] = []
     for rule in rules + [None]:
@@ -161,8 +157,6 @@ def _expand_block(offers: DataFrame, block: list[Rule], run_ts: Column | None) -
         F.when(offer_condition(r), F.struct(F.lit(r.branch_address).cast("string").alias("address"),
                                             F.lit(r.branch_location).cast("string").alias("location_id")))
         for r in block]))
-    carried = {"restaurant_id", "bank_id", "valid_days", "discount_pct", "discount_cap", "venue_name",
-               "category", "is_chain", "cuisine_type", "instagram", "snapshot_date", "run_id"}
 
     def value(c: str, b: Column) -> Column:
         if c == "offer_id":
@@ -171,9 +165,7 @@ def _expand_block(offers: DataFrame, block: list[Rule], run_ts: Column | None) -
             return b[c]
         if c == "scraped_at":
             return run_ts if run_ts is not None else F.col(c)
-        if c in carried:
-            return F.col(c)
-        return F.lit(None).cast(offers.schema[c].dataType)
+        return F.col(c)
 
     # One pass: an offer with matched branches explodes into its branch rows, any
     # other offer into itself, so the offers are read once.
@@ -193,7 +185,7 @@ def patch_venues(offers: DataFrame, venues: DataFrame, rules: list[Rule]) -> tup
     also tests offer values, that has at least one offer meeting them.  The
     per-venue flags come from one aggregation over the offers (partial
     aggregation keeps a hot venue cheap) and are joined back by venue key.
-    All rules of a block judge the venue as it was before the block.
+    A later rule of a block sees the name that an earlier one wrote.
     """
     block = [r for r in rules if r.action == "patch_venue" and r.set_column in VENUE_TARGETS]
     if not block:
@@ -206,7 +198,7 @@ def patch_venues(offers: DataFrame, venues: DataFrame, rules: list[Rule]) -> tup
     v = venues if flags is None else venues.join(flags, "restaurant_id", "left")
     cols = {c: F.col(c) for c in venues.columns}
     for i, r in enumerate(block):
-        cond = F.coalesce(F.col("name").rlike(unicode_pattern(r.venue_pattern)), F.lit(False))
+        cond = F.coalesce(cols["name"].rlike(unicode_pattern(r.venue_pattern)), F.lit(False))
         if i in needs_offers:
             cond = cond & F.coalesce(F.col(f"_f{i}") == 1, F.lit(False))
         value = F.lit(r.set_value).try_cast(VENUE_TARGETS[r.set_column])

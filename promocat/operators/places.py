@@ -1,9 +1,7 @@
 """Place resolution against the gazetteer (``places``).
 
 Texts are matched on their distinct values only and joined back by the
-caller, so the cost is (distinct texts) x (gazetteer names).  The gazetteer
-is broadcast when a bounded count proves it small; beyond that bound the
-substring test runs as a shuffle equi-join on three-character grams, which
+caller.  Substring tests run as an equi-join on three-character grams, which
 never pairs every text with every name.
 """
 
@@ -14,7 +12,6 @@ from pyspark.sql import functions as F
 
 from promocat.functions.text import fold, fold_key, trim_blanks
 from promocat.operators.titles import join_back
-from promocat.sources.tables import DIMENSION_ROW_LIMIT, is_bounded
 
 # Place ids that never come from a text match: the default place and "every branch".
 DEFAULT_PLACE = "stgo"
@@ -50,8 +47,6 @@ def contained_pairs(texts: DataFrame, names: DataFrame, how: str = "inner") -> D
     with NULL place columns.
     """
     names = names.filter(F.length("_name") > 0)
-    if is_bounded(names, DIMENSION_ROW_LIMIT):
-        return texts.join(F.broadcast(names), F.col("_text").contains(F.col("_name")), how)
     pairs = _gram_pairs(texts, names)
     if how == "inner":
         return pairs
@@ -71,8 +66,7 @@ def match_place_exact(texts: DataFrame, places: DataFrame, col: str) -> DataFram
     """
     names = (gazetteer(places).groupBy("_name").agg(F.min("location_id").alias("_id")))
     keyed = texts.withColumn("_text", fold_key(F.col(col)))
-    joined = keyed.join(names if not is_bounded(names) else F.broadcast(names),
-                        (keyed["_text"] == names["_name"]) & (keyed["_text"] != ""), "left")
+    joined = keyed.join(names, (keyed["_text"] == names["_name"]) & (keyed["_text"] != ""), "left")
     return joined.select(*texts.columns, F.col("_id").alias("location_id"))
 
 
@@ -94,21 +88,17 @@ def match_place_either_way(texts: DataFrame, places: DataFrame, col: str) -> Dat
     """
     names = gazetteer(places)
     distinct = texts.select(col).distinct().withColumn("_text", fold_key(F.col(col)))
-    cond = F.col("_text").contains(F.col("_name")) | F.col("_name").contains(F.col("_text"))
-    if is_bounded(names):
-        pairs = distinct.join(F.broadcast(names), cond, "left")
-    else:
-        forward = _gram_pairs(distinct, names.filter(F.length("_name") > 0))
-        flipped = _gram_pairs(names.withColumnRenamed("_name", "_n").withColumnRenamed("location_id", "_lid")
-                              .withColumnRenamed("commune", "_c").withColumn("_text", F.col("_n")),
-                              distinct.filter(F.length("_text") > 0).withColumnRenamed("_text", "_name")
-                              .withColumn("location_id", F.lit(None)).withColumn("commune", F.lit(None)))
-        backward = flipped.select(col, F.col("_name").alias("_text"), F.col("_lid").alias("location_id"),
-                                  F.col("_c").alias("commune"), F.col("_n").alias("_name"))
-        # An empty text is contained in every name, so it takes the overall longest name.
-        overall = _longest(names.withColumn("_text", F.lit("")), ["_text"])
-        empty = distinct.filter(F.col("_text") == "").join(overall, "_text")
-        pairs = forward.unionByName(backward).unionByName(empty.select(forward.columns))
+    forward = _gram_pairs(distinct, names.filter(F.length("_name") > 0))
+    flipped = _gram_pairs(names.withColumnRenamed("_name", "_n").withColumnRenamed("location_id", "_lid")
+                          .withColumnRenamed("commune", "_c").withColumn("_text", F.col("_n")),
+                          distinct.filter(F.length("_text") > 0).withColumnRenamed("_text", "_name")
+                          .withColumn("location_id", F.lit(None)).withColumn("commune", F.lit(None)))
+    backward = flipped.select(col, F.col("_name").alias("_text"), F.col("_lid").alias("location_id"),
+                              F.col("_c").alias("commune"), F.col("_n").alias("_name"))
+    # An empty text is contained in every name, so it takes the overall longest name.
+    overall = _longest(names.withColumn("_text", F.lit("")), ["_text"])
+    empty = distinct.filter(F.col("_text") == "").join(overall, "_text")
+    pairs = forward.unionByName(backward).unionByName(empty.select(forward.columns))
     return join_back(texts, _longest(pairs, [col]).select(col, "location_id"), [col])
 
 

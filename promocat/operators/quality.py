@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promocat.sources.tables import small
 
 # Names of the seven QA checks, in report order.
 CHECKS = ["M1_volume", "M2_location", "M3_valid_days", "M4_card_type", "M5_discount_range",
@@ -21,7 +20,7 @@ def empty_feed_policy(feed_of_day: DataFrame, banks: DataFrame, allow_empty: lis
     """Per expected source: distinct records landed, and ``ok``, ``warn`` (allow-listed) or ``fail``."""
     counts = feed_of_day.groupBy(F.col("source").alias("bank_id")).agg(
         F.count_distinct("record_id").alias("records"))
-    out = small(banks.select("bank_id")).join(counts, "bank_id", "left") \
+    out = banks.select("bank_id").join(counts, "bank_id", "left") \
         .withColumn("records", F.coalesce("records", F.lit(0)).cast("bigint"))
     result = (F.when(F.col("records") > 0, "ok")
               .when(F.col("bank_id").isin(*allow_empty), "warn").otherwise("fail"))
@@ -49,9 +48,9 @@ def integrity_violations(offers: DataFrame, banks: DataFrame, places: DataFrame,
                          cards: DataFrame) -> DataFrame:
     """One row per (offer_id, violation): missing venue, orphan bank, place or card,
     and a card that belongs to another bank.  Replaces database constraints."""
-    b = small(banks.select(F.col("bank_id").alias("_bank")).distinct())
-    p = small(places.select(F.col("location_id").alias("_place")).distinct())
-    c = small(cards.select(F.col("card_type_id").alias("_card"), F.col("bank_id").alias("_card_bank")))
+    b = banks.select(F.col("bank_id").alias("_bank")).distinct()
+    p = places.select(F.col("location_id").alias("_place")).distinct()
+    c = cards.select(F.col("card_type_id").alias("_card"), F.col("bank_id").alias("_card_bank"))
     joined = (offers.join(b, F.col("bank_id") == F.col("_bank"), "left")
               .join(p, F.col("location_id") == F.col("_place"), "left")
               .join(c, F.col("card_type_id") == F.col("_card"), "left"))
@@ -70,11 +69,21 @@ def _status(measure: Column, warn_below: float, fail_below: float) -> Column:
     return (F.when(measure < fail_below, "FAIL").when(measure < warn_below, "WARN").otherwise("PASS"))
 
 
+def feed_run_stats(feed: DataFrame) -> DataFrame:
+    """Per bank and day, of its last run: ``feed_run_id``, records marked unlimited that print a cap
+    (``m6_bad``), and the share with an expiry text (``m7``)."""
+    per_run = feed.groupBy(F.col("source").alias("bank_id"), "dt", "run_id").agg(
+        F.count_if(F.col("cap_unlimited") & F.col("discount_cap").rlike("[1-9]")).alias("m6_bad"),
+        (F.count("expiration_date") / F.count("*")).alias("m7"))
+    last = F.max_by(F.struct(F.col("run_id").alias("feed_run_id"), "m6_bad", "m7"), "run_id").alias("_r")
+    return per_run.groupBy("bank_id", "dt").agg(last).select("bank_id", "dt", "_r.*")
+
+
 def quality_checks(curated: DataFrame, group: list[str], allow_empty: list[str] | None = None,
                    place: str = "location_id", days: str = "valid_days", card: str = "card_type_id",
                    discount: str = "discount_pct", cap: str = "discount_cap",
                    unlimited: str = "discount_cap_is_unlimited", expiry: str = "expiration_date",
-                   source: str = "bank_id") -> DataFrame:
+                   source: str = "bank_id", runs: DataFrame | None = None) -> DataFrame:
     """Checks M1-M7 per group (usually source and run), one aggregation pass.
 
     M1 volume fails at zero rows (warns for allow-listed sources); M2-M4 are
@@ -82,7 +91,8 @@ def quality_checks(curated: DataFrame, group: list[str], allow_empty: list[str]
     FAIL below 0.5); M5 fails on a discount outside 0-100 and warns on a zero or
     NULL one; M6 fails when a row marked unlimited has a cap; M7 warns when
     fewer than half have an expiry.  ``passed`` is true when nothing fails.
-    Column names are parameters, so any curated layout can be checked.
+    Column names are parameters, so any curated layout can be checked.  With ``runs`` (see
+    ``feed_run_stats``) a run without curated rows is checked too, and M6 and M7 are those of its records.
     """
     allow_empty = allow_empty or []
     cols = set(curated.columns)
@@ -105,6 +115,10 @@ def quality_checks(curated: DataFrame, group: list[str], allow_empty: list[str]
             if unlimited in cols and cap in cols else F.lit(0).alias("m6_bad"),
             share(has(expiry)).alias("m7")]
     stats = curated.groupBy(*group).agg(*aggs)
+    if runs is not None:
+        stats = (stats.drop("m6_bad", "m7").join(runs, [source, "dt"], "full")
+                 .withColumn("run_id", F.coalesce("run_id", "feed_run_id"))
+                 .na.fill(0, ["rows", "m2", "m3", "m4", "m5_bad", "m5_weak", "m6_bad", "m7"]))
     m1 = F.when(F.col("rows") > 0, "PASS").when(F.col(source).isin(*allow_empty), "WARN").otherwise("FAIL") \
         if source in group else F.when(F.col("rows") > 0, "PASS").otherwise("FAIL")
     m5 = F.when(F.col("m5_bad") > 0, "FAIL").when(F.col("m5_weak") > 0, "WARN").otherwise("PASS")
@@ -131,7 +145,7 @@ def latest_run(artifacts: DataFrame, banks: DataFrame, dates: list[str]) -> Data
           .groupBy("bank_id", "dt", "_rank").agg(F.max("run_id").alias("run_id")))
     w = Window.partitionBy("bank_id").orderBy("_rank")
     best = qa.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select("bank_id", "dt", "run_id")
-    return small(banks.select("bank_id")).join(best, "bank_id", "left")
+    return banks.select("bank_id").join(best, "bank_id", "left")
 
 
 def _latest_per(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -144,7 +158,7 @@ def quality_matrix(artifacts: DataFrame, banks: DataFrame, checks: list[str] = C
     qa = artifacts.filter(F.col("zone") == "qa")
     newest = _latest_per(qa, ["bank_id"], [F.col("dt").desc(), F.col("run_id").desc(), F.col("written_at").desc()])
     names = F.array(*[F.lit(c) for c in checks])
-    grid = small(banks.select("bank_id")).select("bank_id", F.explode(names).alias("check"))
+    grid = banks.select("bank_id").select("bank_id", F.explode(names).alias("check"))
     joined = grid.join(newest.select("bank_id", "checks", "passed", F.lit(True).alias("_has")), "bank_id", "left")
     status = F.coalesce(F.try_element_at(F.col("checks"), F.col("check"))["status"], F.lit("N/A"))
     all_passed = F.when(F.col("_has"), F.coalesce(F.col("passed"), F.lit(False)))
@@ -167,7 +181,7 @@ def stage_completeness(artifacts: DataFrame, banks: DataFrame) -> DataFrame:
                                 F.count_if(F.col("zone") == "public").alias("_pub"),
                                 F.max_by(F.when(F.col("zone") == "qa", F.struct("passed")),
                                          F.when(F.col("zone") == "qa", F.col("written_at"))).alias("_passed")))
-    out = small(banks.select("bank_id")).join(run, "bank_id", "left").join(zones, RUN, "left")
+    out = banks.select("bank_id").join(run, "bank_id", "left").join(zones, RUN, "left")
     return out.select("bank_id", "dt", "run_id", _flag("_cur").alias("has_curated"), _flag("_qa").alias("has_qa"),
                       _flag("_pub").alias("published"), "record_count", F.col("_passed.passed").alias("passed"))
 
@@ -187,5 +201,5 @@ def publish_choice(artifacts: DataFrame, banks: DataFrame) -> DataFrame:
     or empty run never replaces published data.
     """
     best = _latest_per(passing_runs(artifacts), ["bank_id"], [F.col("dt").desc(), F.col("run_id").desc()])
-    return small(banks.select("bank_id")).join(best, "bank_id", "left").select(
+    return banks.select("bank_id").join(best, "bank_id", "left").select(
         "bank_id", F.col("dt").alias("published_dt"), F.col("run_id").alias("published_run_id"), "record_count")

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promocat.functions.text import trim_blanks
-from promocat.sources.tables import small
 
 CATALOG_COLUMNS = ["offer_id", "bank_name", "title", "discount_pct", "valid_days", "location", "card_type",
                    "discount_cap"]
@@ -21,9 +20,9 @@ CATALOG_COLUMNS = ["offer_id", "bank_name", "title", "discount_pct", "valid_days
 def offer_catalog(offers: DataFrame, banks: DataFrame, places: DataFrame, cards: DataFrame,
                   venues: DataFrame) -> DataFrame:
     """Inner star join: bank name, venue name as title, place name, card name."""
-    b = small(banks.select("bank_id", "bank_name"))
-    p = small(places.select(F.col("location_id"), F.col("commune").alias("location")))
-    c = small(cards.select("card_type_id", F.col("card_name").alias("card_type")))
+    b = banks.select("bank_id", "bank_name")
+    p = places.select(F.col("location_id"), F.col("commune").alias("location"))
+    c = cards.select("card_type_id", F.col("card_name").alias("card_type"))
     v = venues.select("restaurant_id", F.col("name").alias("title"))
     return (offers.join(b, "bank_id").join(p, "location_id").join(c, "card_type_id").join(v, "restaurant_id")
             .select(*CATALOG_COLUMNS))
@@ -66,15 +65,15 @@ def catalog_totals(venues: DataFrame, offers: DataFrame) -> DataFrame:
 
 def offers_by_bank(offers: DataFrame, banks: DataFrame) -> DataFrame:
     """Current offers per bank name, largest first, then by name."""
-    b = small(banks.select("bank_id", "bank_name"))
+    b = banks.select("bank_id", "bank_name")
     return (offers.join(b, "bank_id").groupBy("bank_name").agg(F.count_distinct("offer_id").alias("offers"))
             .orderBy(F.col("offers").desc(), F.col("bank_name").asc()))
 
 
 def offers_by_card(offers: DataFrame, banks: DataFrame, cards: DataFrame) -> DataFrame:
     """Current offers per (bank name, card name); offers without a card drop."""
-    b = small(banks.select("bank_id", "bank_name"))
-    c = small(cards.select("card_type_id", "card_name"))
+    b = banks.select("bank_id", "bank_name")
+    c = cards.select("card_type_id", "card_name")
     return (offers.join(b, "bank_id").join(c, "card_type_id")
             .groupBy("bank_name", "card_name").agg(F.count_distinct("offer_id").alias("offers"))
             .orderBy(F.col("bank_name").asc(), F.col("offers").desc(), F.col("card_name").asc()))
@@ -100,8 +99,8 @@ def venue_offers_top(offers: DataFrame, venues: DataFrame, banks: DataFrame, pla
     for p in patterns:
         c = F.lower(F.col("venue")).contains(p.lower())
         cond = c if cond is None else cond | c
-    b = small(banks.select("bank_id", "bank_name"))
-    pl = small(places.select("location_id", F.col("commune").alias("location")))
+    b = banks.select("bank_id", "bank_name")
+    pl = places.select("location_id", F.col("commune").alias("location"))
     return (offers.join(v.filter(cond), "restaurant_id").join(b, "bank_id").join(pl, "location_id", "left")
             .orderBy("venue", "bank_name", "offer_id").limit(n)
             .select("offer_id", "venue", "bank_name", "location", "discount_pct"))

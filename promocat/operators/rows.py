@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promocat.functions.days import EVERY_DAY, WEEKDAYS, canonical_weekday, day_range
+from promocat.functions.days import WEEKDAYS, canonical_weekday, day_span, parse_day_label
 from promocat.functions.text import fold
 
 
@@ -22,37 +22,6 @@ def explode_places(df: DataFrame, col: str, sep: str = "|") -> DataFrame:
              .withColumn("pos", (F.col("_pos") + 1).cast("int")).drop("_pos")
 
 
-# Day phrases known to every source, with the days they stand for.
-EVERY_DAY_PHRASES = ["todos los dias", "todos los días", "lunes a domingo", "diario"]
-
-
-def phrase_days(text: Column, ranges: dict[str, tuple[int, int]],
-                every_day: list[str] = EVERY_DAY_PHRASES) -> Column:
-    """Array of day names for a known phrase: every day, or a listed range (which may wrap).
-
-    ``ranges`` maps an accent-free, lower-case phrase such as ``domingo a miercoles`` to
-    its first and last day number (1 = Monday).  NULL when no phrase is found.
-    """
-    folded = F.lower(fold(text))
-    out = F.lit(None).cast("array<string>")
-    for phrase, (a, b) in reversed(list(ranges.items())):
-        out = F.when(folded.contains(phrase), F.array(*[F.lit(d) for d in day_range(a, b)])).otherwise(out)
-    every = None
-    for phrase in every_day:
-        cond = folded.contains(fold(F.lit(phrase)))
-        every = cond if every is None else every | cond
-    return F.when(every, F.array(*[F.lit(d) for d in WEEKDAYS])).otherwise(out)
-
-
-def range_ends(text: Column) -> Column:
-    """The two ends of any ``<day> a <day>`` phrase not listed for a source."""
-    pattern = r"(?iu)(lunes|martes|mi[eé]rcoles|jueves|viernes|s[aá]bados?|domingos?)\s+a\s+" \
-              r"(lunes|martes|mi[eé]rcoles|jueves|viernes|s[aá]bados?|domingos?)"
-    a = canonical_weekday(F.regexp_extract(text, pattern, 1))
-    b = canonical_weekday(F.regexp_extract(text, pattern, 2))
-    return F.when(a.isNotNull() & b.isNotNull(), F.array(a, b))
-
-
 def mentioned_days(text: Column) -> Column:
     """Day names mentioned in the text, in week order; NULL when none is."""
     folded = F.lower(fold(text))
@@ -68,12 +37,17 @@ def token_days(tokens: Column) -> Column:
     return F.when(F.size(arr) > 0, arr)
 
 
-def explode_weekdays(df: DataFrame, sources: list[Column], fallback: str | None = EVERY_DAY,
-                     out: str = "day") -> DataFrame:
-    """One row per day from the first of ``sources`` (arrays of day names) that is not NULL.
+DAY_NAME = r"(?:lunes|martes|miercoles|jueves|viernes|sabados?|domingos?)"
 
-    When none gives days the row keeps ``fallback`` as its single label (NULL
-    keeps the row with a NULL day).
-    """
-    days = F.coalesce(*sources, F.array(F.lit(fallback).cast("string")))
-    return df.withColumn(out, F.explode(days))
+
+def text_days(text: Column) -> Column:
+    """Days that a printed text stands for, in this order: its first sentence read as a day label
+    (``L-V. 20% de dcto``, ``jueves 19:00``), then day ranges and day names anywhere in it; else NULL."""
+    label = F.regexp_replace(F.substring_index(text, ".", 1), r"\s*[0-9]{1,2}:[0-9]{2}.*$", "")
+    ranges = F.regexp_extract_all(F.lower(fold(text)), F.lit(rf"\b{DAY_NAME}\s+(?:a|al|hasta)\s+{DAY_NAME}\b"), F.lit(0))
+    covered = F.flatten(F.transform(ranges, lambda r: day_span(
+        canonical_weekday(F.substring_index(r, " ", 1)), canonical_weekday(F.substring_index(r, " ", -1)))))
+    either = F.array_union(F.coalesce(covered, F.array().cast("array<string>")),
+                           F.coalesce(mentioned_days(text), F.array().cast("array<string>")))
+    found = F.array_intersect(F.array(*[F.lit(d) for d in WEEKDAYS]), either)
+    return F.coalesce(parse_day_label(label)["days"], F.when(F.size(found) > 0, found))

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promocat.functions.text import fold, replace_first
-from promocat.sources.tables import is_bounded
 
 # The three title removals, applied in this order and once each.
 PROMO_PREFIX = r"(?i:^Disfruta de tu beneficio en )"
@@ -85,25 +84,19 @@ def venue_keys(df: DataFrame, col: str = "title") -> DataFrame:
               .withColumn("restaurant_id", venue_id(F.col("normalized_name"))))
 
 
-# Most terms one vocabulary may hold; its terms are broadcast to every task.
-VOCAB_LIMIT = 10_000
-
-
 def with_terms(df: DataFrame, vocab: DataFrame, *kinds: str) -> DataFrame:
     """``df`` with one array column ``_terms_<kind>`` per vocabulary, holding its
     (position, term, label) structs sorted by position.
 
-    The vocabularies are read after a bounded count and joined as one broadcast
-    row, so the rows of ``df`` stay where they are.
+    The vocabularies are written by hand; they are joined as one row, so the rows of
+    ``df`` stay where they are.
     """
     chosen = vocab.filter(F.col("vocab").isin(*kinds) & F.col("term").isNotNull())
-    if not is_bounded(chosen, VOCAB_LIMIT * len(kinds)):
-        raise ValueError(f"vocabularies {kinds} hold more than {VOCAB_LIMIT} terms each")
     entry = F.struct(F.col("position").alias("position"), F.col("term").alias("term"),
                      F.col("label").alias("label"))
     lists = chosen.agg(*[F.sort_array(F.collect_list(F.when(F.col("vocab") == k, entry))).alias(f"_terms_{k}")
                          for k in kinds])
-    return df.crossJoin(F.broadcast(lists))
+    return df.crossJoin(lists)
 
 
 def any_term(kind: str, text: Column, form=lambda c: c) -> Column:

@@ -5,8 +5,7 @@ discount, cap, expiry and card are printed, and which fields identify an
 offer); one function, ``normalize_source``, turns any source's records into
 fact rows.  The sources run as branches of one union, so Spark schedules
 them in parallel.  Place texts are resolved on their distinct values and
-joined back; the gazetteer, banks and cards are small and broadcast after a
-bounded count.  Offer ids hash the source id and its identity fields, and the
+joined back.  Offer ids hash the source id and its identity fields, and the
 only wide shuffles are the venue aggregate, the per-offer deduplication and
 the override steps that group by venue.
 """
@@ -22,9 +21,9 @@ from promocat.functions.days import EVERY_DAY, UNKNOWN_DAYS, WEEKDAYS, parse_day
 from promocat.functions.text import fold, trim_blanks
 from promocat.operators import fields, history, overrides, quality, titles
 from promocat.operators.places import DEFAULT_PLACE, EVERY_BRANCH, match_place_exact, match_place_longest
-from promocat.operators.rows import mentioned_days, token_days
+from promocat.operators.rows import text_days, token_days
 from promocat.operators.venues import build_venues
-from promocat.sources.tables import small, table, work_dir
+from promocat.sources.tables import table, work_dir
 
 FACT_COLUMNS = ["offer_id", "restaurant_id", "bank_id", "card_type_id", "location_id", "valid_days",
                 "discount_pct", "conditions", "valid_month", "source_url", "image_url", "address", "discount_cap",
@@ -62,6 +61,9 @@ class SourceSpec:
     day_line: int | None = None
     merge_variants: bool = False
     allow_zero: bool = False
+    any_discount: bool = False
+    branches: str | None = None
+    place_fallback: str | None = None
     id_fields: tuple[str, ...] = ("title", "discount_text", "location_id", "valid_days")
     record_kind: str | None = None
 
@@ -85,16 +87,16 @@ SOURCES = [
     SourceSpec("central", day_list="active_days", day_texts=("validity",), place_text="address",
                discount_number="discount_number", discount_text="discount_number", cap_field=None,
                cap_texts=("raw_text",), expiry_field=None, expiry_text="validity", card_texts=("card_list",),
-               terms=("raw_text",), id_fields=("title", "discount_text", "card_list", "valid_days", "location",
-                                              "address")),
+               terms=("raw_text",), branches="location_details",
+               id_fields=("title", "discount_text", "card_list", "valid_days", "location", "address", "place_token")),
     SourceSpec("valle", day_texts=("conditions", "recurrence"), no_days=UNKNOWN_DAYS, place_text="conditions",
                cap_mode="number", id_fields=("title", "discount_text", "address", "valid_days")),
-    SourceSpec("norte", day_texts=("recurrence", "description"), place_text="commune", merge_variants=True,
+    SourceSpec("norte", day_texts=("recurrence", "description"), place_text="commune", merge_variants=True, any_discount=True,
                cap_field=None, cap_texts=("merged_text",), expiry_text="merged_text", card_texts=("merged_text",),
                terms=("merged_text",), id_fields=("title", "discount_text", "valid_days", "location")),
     SourceSpec("sur", day_list="active_days", place_style="parentheses", place_split="/",
                id_fields=("title", "discount_text", "day_text", "location_id")),
-    SourceSpec("oriente", explode_days=False, place_split=",", discount_number="discount_number",
+    SourceSpec("oriente", explode_days=False, place_split=",", place_fallback="description", discount_number="discount_number",
                cap_mode="pass", expiry="loose", expiry_field=None, card_texts=("card_type", "description"),
                id_fields=("title", "discount_text", "card_type_id", "location_id", "recurrence")),
     SourceSpec("poniente", day_texts=("description",), place_split=" | ", place_style="first_line_comma",
@@ -153,7 +155,7 @@ def card_choice(df: DataFrame, cards: DataFrame) -> DataFrame:
     offers are never shuffled for this step.
     """
     key = F.lower(fold(F.element_at(F.split(F.col("card_name"), " "), -1)))
-    per_bank = small(cards.select("bank_id", "card_type_id", "tier", key.alias("_word"))
+    per_bank = (cards.select("bank_id", "card_type_id", "tier", key.alias("_word"))
                      .groupBy(F.col("bank_id").alias("_card_bank")).agg(
                          F.sort_array(F.collect_list(F.struct(F.coalesce("tier", F.lit(1 << 30)).alias("t"),
                                                               "card_type_id", "_word"))).alias("_cards")))
@@ -179,28 +181,28 @@ _DAYS_PART = "\u0001valid_days"
 def with_days(rows: DataFrame) -> DataFrame:
     """One row per valid day of each record (see ``source_records``).
 
-    The days are the record's day list, else the first day text that parses
-    (a phrase, range or list), else the first that mentions days, else the
-    source's fallback; sources that keep their printed days get that text.
+    The days are those of the record's branch, else its day list, else the first of its day
+    texts that gives days in any form, else the source's fallback; sources that keep their printed days get that text.
     The parser is one expression applied with ``transform``, so it is built
     and compiled once for all sources.
     """
     def first(arr: Column) -> Column:
         return F.try_element_at(F.filter(arr, lambda x: x.isNotNull()), F.lit(1))
 
-    parsed = F.transform("_day_texts", lambda t: parse_day_label(t)["days"])
-    mentioned = F.transform("_day_texts", mentioned_days)
-    days = F.coalesce(token_days(F.col("_day_list")), first(parsed), first(mentioned))
+    texts = F.concat(F.array("_branch_days"), F.coalesce("_day_texts", F.array().cast("array<string>")))
+    found = F.transform(texts, text_days)
+    days = F.coalesce(F.get(found, F.lit(0)), token_days(F.col("_day_list")), first(found))
     each = (F.when(~F.col("_explode_days"), F.array(F.col("_days_raw")))
             .when(F.size(days) > 0, F.transform(days, lambda d: F.coalesce(d, F.col("_no_days"))))
             .otherwise(F.array(F.col("_no_days"))))
     return rows.withColumn("valid_days", F.explode(each)) \
-        .drop("_day_list", "_day_texts", "_explode_days", "_no_days", "_days_raw")
+        .drop("_branch_days", "_day_list", "_day_texts", "_explode_days", "_no_days", "_days_raw")
 
 
-def source_records(feed: DataFrame, spec: SourceSpec) -> DataFrame:
-    """One source's records in the common layout: one row per (record, day, place token),
-    with discount, cap, expiry, card texts and identity parts.  Projections only."""
+def source_records(feed: DataFrame, spec: SourceSpec, merge: bool = True) -> DataFrame:
+    """One source's records in the common layout: one row per (record, place token), with day
+    texts, discount, cap, expiry, card texts and identity parts.  Projections only, except that
+    a source's listings per card are merged into one offer (not with ``merge=False``)."""
     df = feed if spec.source is None else feed.filter(F.col("source") == spec.source)
     if spec.record_kind is not None:
         df = df.filter(F.col("record_kind") == spec.record_kind)
@@ -209,7 +211,7 @@ def source_records(feed: DataFrame, spec: SourceSpec) -> DataFrame:
         df = df.withColumn("title", F.coalesce(F.try_element_at(lines, F.lit(spec.title_line)), F.col("title")))
         df = df.withColumn("day_line", F.try_element_at(lines, F.lit(spec.day_line)))
     if spec.merge_variants:
-        df = _merge_variants(df)
+        df = _merge_variants(df) if merge else df.withColumn("merged_text", F.concat_ws(" ", "conditions", "description"))
     if "card_types" in df.columns:
         df = df.withColumn("card_list", F.array_join(F.col("card_types"), ", "))
 
@@ -223,9 +225,14 @@ def source_records(feed: DataFrame, spec: SourceSpec) -> DataFrame:
     day_texts = F.array(*[t.cast("string") for t in texts]) if texts else F.lit(None).cast("array<string>")
     days_raw = F.lit(None) if spec.explode_days else F.col(spec.day_texts[0])
 
-    # Places: one row per printed place; a NULL place text drops the record only for split lists.
-    tokens = _place_tokens(spec)
-    df = df.withColumn("place_token", F.explode(tokens) if spec.place_split else F.explode_outer(tokens))
+    # Places: one row per branch or printed place; a record that prints none has one row with a NULL token.
+    named = F.transform(_place_tokens(spec), lambda t: F.struct(t.alias("location"), F.lit(None).cast("string").alias("days")))
+    if spec.branches:
+        own = F.transform(F.filter(spec.branches, lambda b: b["location"].isNotNull()),
+                          lambda b: F.struct(b["location"].alias("location"), b["days"].alias("days")))
+        named = F.when(F.size(own) > 0, own).otherwise(named)
+    df = df.withColumn("_place", F.explode_outer(named)).withColumn("place_token", F.col("_place.location"))
+    fallback = F.col(spec.place_fallback) if spec.place_fallback else F.lit(None)
     address = F.col("address") if "address" in df.columns and spec.place_text != "address" else F.lit(None)
     df = df.withColumn("address", address.cast("string"))
 
@@ -262,7 +269,7 @@ def source_records(feed: DataFrame, spec: SourceSpec) -> DataFrame:
 
     return df.select(
         "source", "dt", "run_id", "record_pos", "record_id", "title", "day_text", "place_token", "address",
-        day_list.alias("_day_list"), day_texts.alias("_day_texts"), F.lit(spec.explode_days).alias("_explode_days"),
+        fallback.cast("string").alias("_place_fallback"), F.col("_place.days").alias("_branch_days"), day_list.alias("_day_list"), day_texts.alias("_day_texts"), F.lit(spec.explode_days).alias("_explode_days"),
         F.lit(spec.no_days).cast("string").alias("_no_days"), days_raw.cast("string").alias("_days_raw"),
         discount.alias("discount_pct"), cap.cast("int").alias("discount_cap"),
         unlimited.cast("boolean").alias("discount_cap_is_unlimited"), expiry.alias("expiration_date"),
@@ -270,19 +277,21 @@ def source_records(feed: DataFrame, spec: SourceSpec) -> DataFrame:
         (F.col("card_type") if "card_type" in card_texts else F.lit(None).cast("string")).alias("_card_code"),
         _text(tuple(c for c in spec.terms if c in df.columns)).alias("conditions"),
         opt("url").alias("source_url"), opt("image_url").alias("image_url"),
-        F.lit(spec.allow_zero).alias("_allow_zero"), F.array(*parts).alias("_id_parts"))
+        F.lit(spec.allow_zero).alias("_allow_zero"), F.lit(spec.any_discount).alias("_any_discount"), F.array(*parts).alias("_id_parts"))
 
 
 def resolve_places(rows: DataFrame, places: DataFrame, vocab: DataFrame) -> DataFrame:
     """Add ``location_id``: every branch for chain titles, else the exact folded place of the
-    token, else the longest place name inside it, else the default place.
+    token, else the longest place name inside it, else the default place.  A record without a
+    token is placed by its source's fallback text.
 
     Tokens and titles are matched on their distinct values and joined back.
     """
-    distinct = rows.select("place_token").filter(F.col("place_token").isNotNull()).distinct()
-    exact = match_place_exact(distinct, places, "place_token").withColumnRenamed("location_id", "_exact")
-    longest = match_place_longest(distinct, places, "place_token").withColumnRenamed("location_id", "_longest")
-    rows = rows.join(exact.join(longest, "place_token", "full_outer"), "place_token", "left")
+    rows = rows.withColumn("_printed", F.coalesce("place_token", "_place_fallback"))
+    distinct = rows.select("_printed").filter(F.col("_printed").isNotNull()).distinct()
+    exact = match_place_exact(distinct, places, "_printed").withColumnRenamed("location_id", "_exact")
+    longest = match_place_longest(distinct, places, "_printed").withColumnRenamed("location_id", "_longest")
+    rows = rows.join(exact.join(longest, "_printed", "full_outer"), "_printed", "left")
     chains = titles.flag_chains(rows.select("title").distinct(), vocab).filter("is_chain") \
         .select("title", F.lit(True).alias("_chain"))
     rows = rows.join(chains, "title", "left")
@@ -290,7 +299,7 @@ def resolve_places(rows: DataFrame, places: DataFrame, vocab: DataFrame) -> Data
                            .otherwise(F.coalesce("_exact", "_longest", F.lit(DEFAULT_PLACE))))
     return rows.withColumn("address", F.coalesce("address", F.when(F.col("location_id") == DEFAULT_PLACE,
                                                                    F.col("place_token")))) \
-        .drop("_exact", "_longest", "_chain")
+        .drop("_exact", "_longest", "_chain", "_printed", "_place_fallback")
 
 
 def normalize_sources(feed: DataFrame, places: DataFrame, cards: DataFrame, vocab: DataFrame,
@@ -309,7 +318,7 @@ def normalize_sources(feed: DataFrame, places: DataFrame, cards: DataFrame, voca
     rows = with_days(titles.filter_blocklist(rows, vocab)).checkpoint()
     rows = resolve_places(rows, places, vocab)
     rows = card_choice(rows, cards)
-    rows = fields.filter_valid_offers(rows, allow_zero=F.col("_allow_zero"))
+    rows = fields.filter_valid_offers(rows, allow_zero=F.col("_allow_zero"), any_discount=F.col("_any_discount"))
     parts = F.transform("_id_parts", lambda x: F.when(x == _LOCATION_PART, F.col("location_id"))
                         .when(x == _CARD_PART, F.col("card_type_id"))
                         .when(x == _DAYS_PART, F.col("valid_days")).otherwise(x))

@@ -27,10 +27,10 @@ def normalize_day_labels(spark: SparkSession, root: str) -> DataFrame:
 def explode_weekdays(spark: SparkSession, root: str) -> DataFrame:
     """One row per weekday of each record: its day list, else its day phrase (ranges may
     wrap past Sunday), else the days it mentions, else every day."""
-    from promocat.operators.rows import mentioned_days, token_days
+    from promocat.operators.rows import text_days, token_days
     feed = records(spark, root, ["active_days", "recurrence", "validity"])
     text = F.coalesce("recurrence", "validity")
-    days = F.coalesce(token_days(F.col("active_days")), parse_day_label(text)["days"], mentioned_days(text),
+    days = F.coalesce(token_days(F.col("active_days")), text_days(text),
                       F.array(*[F.lit(d) for d in build.WEEKDAYS]))
     return feed.select("record_id", F.posexplode(days).alias("pos", "day"))
 
@@ -56,7 +56,8 @@ def resolve_location(spark: SparkSession, root: str) -> DataFrame:
     feed = table(spark, root, "feed_records")
     rows = None
     for spec in build.SOURCES:
-        part = build.source_records(feed, spec).select("record_id", "source", "title", "place_token", "address")
+        part = build.source_records(feed, spec, merge=False).select("record_id", "source", "title", "place_token", "address",
+                                                                    "_place_fallback")
         rows = part if rows is None else rows.unionByName(part)
     from promocat.sources.tables import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
@@ -64,13 +65,13 @@ def resolve_location(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("record_id", "source", "place_token", "location_id").distinct()
 
 
-def route_unmatched(spark: SparkSession, root: str, source: str = "oriente") -> DataFrame:
+def route_unmatched(spark: SparkSession, root: str) -> DataFrame:
     """Two-pass places: comma tokens matched exactly; titles with no matched token go to a
     fallback (longest place in the description, else every branch for chains, else the
     default) and rejoin the matched ones."""
-    feed = records(spark, root, ["source", "title", "location", "description"], where=F.col("source") == source)
+    feed = records(spark, root, ["source", "title", "location", "description"])
     places = table(spark, root, "places")
-    tokens = feed.select("record_id", "title", F.explode(F.split("location", ",")).alias("_tok")) \
+    tokens = feed.select("record_id", "title", F.explode(F.split("location", "[,|/]")).alias("_tok")) \
         .withColumn("place_token", F.trim("_tok")).filter(F.lower("place_token") != "varios")
     exact = match_place_exact(tokens.select("place_token").distinct(), places, "place_token")
     matched = tokens.join(exact, "place_token").filter(F.col("location_id").isNotNull())
@@ -86,11 +87,10 @@ def route_unmatched(spark: SparkSession, root: str, source: str = "oriente") ->
     return first.unionByName(fallback)
 
 
-def explode_branches(spark: SparkSession, root: str, source: str = "central") -> DataFrame:
+def explode_branches(spark: SparkSession, root: str) -> DataFrame:
     """One row per branch: structured branches (their own days replace the offer's), an
     address with digits split on `` y ``, or the single place."""
-    feed = records(spark, root, ["source", "location", "address", "location_details", "active_days"],
-                   where=F.col("source") == source)
+    feed = records(spark, root, ["source", "location", "address", "location_details", "active_days"])
     offer_days = F.array_join("active_days", ",")
     structured = F.transform(F.filter("location_details", lambda b: b["location"].isNotNull()),
                              lambda b: F.struct(b["location"].alias("location"),
@@ -108,9 +108,10 @@ def explode_branches(spark: SparkSession, root: str, source: str = "central") ->
 
 
 def quality_checks(spark: SparkSession, root: str, allow_empty: tuple[str, ...] = ("litoral", "valle")) -> DataFrame:
-    """Checks M1-M7 per source and snapshot run, and M1 for sources with no rows."""
+    """Checks M1-M7 per source and day: offers stored that day, and the records of the day's last run."""
     snaps = table(spark, root, "offer_snapshots").withColumnRenamed("snapshot_date", "dt")
-    checks = quality.quality_checks(snaps, ["bank_id", "dt", "run_id"], list(allow_empty))
+    runs = quality.feed_run_stats(table(spark, root, "feed_records"))
+    checks = quality.quality_checks(snaps, ["bank_id", "dt", "run_id"], list(allow_empty), runs=runs)
     return checks.select("bank_id", "dt", "run_id", "record_count", F.explode("checks").alias("check", "_r"),
                          "passed").select("bank_id", "dt", "run_id", "record_count", "check", "_r.status",
                                           "_r.detail", "passed")

@@ -15,7 +15,7 @@ from promocat.operators import fields, titles
 from promocat.operators.dedup import keep_first, keep_latest, merge_offer_variants
 from promocat.operators.rows import explode_places
 from promocat.operators.venues import build_venues
-from promocat.sources.tables import records, table
+from promocat.sources.tables import records, table, work_dir
 
 
 def _filled(c: str) -> Column:
@@ -67,8 +67,10 @@ def union_titles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_venues_job(spark: SparkSession, root: str) -> DataFrame:
-    """The venue dimension built from every feed record."""
-    return build_venues(table(spark, root, "feed_records"), table(spark, root, "vocab_terms"))
+    """The venue dimension built from every feed record, written and read back."""
+    store = work_dir(spark, "venues")
+    build_venues(table(spark, root, "feed_records"), table(spark, root, "vocab_terms")).write.parquet(store)
+    return spark.read.parquet(store)
 
 
 def distinct_titles_by_category(spark: SparkSession, root: str) -> DataFrame:

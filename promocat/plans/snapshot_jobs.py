@@ -113,9 +113,25 @@ def diff_backfill(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(store).select(*history.DIFF_COLUMNS)
 
 
-def diff_summary_report(spark: SparkSession, root: str) -> DataFrame:
+def stored_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Diff summaries written as one JSON document per date and run, then read back."""
+    from promocat.sources.reports import read_summaries, write_summaries
     snaps = table(spark, root, "offer_snapshots")
-    return history.diff_summary(snaps, history.diff_all(snaps))
+    summary = history.diff_summary(snaps, history.diff_all(snaps))
+    runs = snaps.groupBy(F.col("snapshot_date").alias("diff_date")).agg(F.max("run_id").alias("run_id"))
+    docs = summary.join(runs, "diff_date", "left").withColumn(
+        "run_id", F.coalesce("run_id", F.concat(F.lit("scheduled__"), F.col("diff_date").cast("string"),
+                                                F.lit("T06:00:00+00:00"))))
+    store = work_dir(spark, "diff_reports")
+    write_summaries(docs, store)
+    return read_summaries(spark, store)
+
+
+def diff_summary_report(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of changed offers, totals and a status for every calendar day."""
+    return stored_summaries(spark, root).select(
+        "diff_date", "status", "prev_snapshot_date", "counts.added", "counts.removed", "counts.changed",
+        "counts.current_total", "counts.previous_total")
 
 
 def describe_changes(spark: SparkSession, root: str, day: str = DIFF_DAY) -> DataFrame:
@@ -143,18 +159,8 @@ def rerun_replace_slice(spark: SparkSession, root: str, day: str = "2026-02-10")
 
 
 def write_report(spark: SparkSession, root: str) -> DataFrame:
-    """Diff summaries stored as one JSON document per date and run, then read back."""
-    from promocat.sources.reports import read_summaries, write_summaries
-    summary = diff_summary_report(spark, root)
-    runs = table(spark, root, "offer_snapshots").groupBy(F.col("snapshot_date").alias("diff_date")) \
-        .agg(F.max("run_id").alias("run_id"))
-    docs = summary.join(runs, "diff_date", "left").withColumn(
-        "run_id", F.coalesce("run_id", F.concat(F.lit("scheduled__"), F.col("diff_date").cast("string"),
-                                                F.lit("T06:00:00+00:00"))))
-    store = work_dir(spark, "diff_reports")
-    write_summaries(docs, store)
-    return read_summaries(spark, store).select("diff_date", "status", "counts.added", "counts.removed",
-                                               "counts.changed", "counts.current_total", "counts.previous_total")
+    """The stored diff summaries, without the dates they compare with."""
+    return diff_summary_report(spark, root).drop("prev_snapshot_date")
 
 
 def latest_run(spark: SparkSession, root: str,

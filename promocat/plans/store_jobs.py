@@ -15,6 +15,5 @@ def land_raw_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_curated(spark: SparkSession, root: str) -> DataFrame:
-    """Write distinct records as Parquet per source and run; report rows per run."""
-    report = feeds.write_curated(table(spark, root, "feed_records"), work_dir(spark, "curated"))
-    return report.select("source", "dt", "run_id", "rows")
+    """Write distinct records as Parquet per source and run; report rows and input files per run."""
+    return feeds.write_curated(table(spark, root, "feed_records"), work_dir(spark, "curated"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 PARTITIONS = ["source", "dt", "run_id"]
 
@@ -22,7 +22,7 @@ def read_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """
     raw = spark.read.option("wholetext", True).text(path).select(
         F.col("_metadata.file_path").alias("_file"), F.col("value"))
-    items = raw.select("_file", F.posexplode(F.from_json("value", f"array<{schema.simpleString()[7:-1]}>"))
+    items = raw.select("_file", F.posexplode(F.from_json("value", ArrayType(schema)))
                        .alias("record_pos", "_rec"))
     return items.select("_file", "record_pos", "_rec.*")
 
@@ -72,7 +72,7 @@ def land_raw(feed: DataFrame, root: str) -> DataFrame:
     """
     landed = feed.groupBy(*PARTITIONS).agg(F.count("*").alias("landed_rows"))
     unique = feed.dropDuplicates(["record_id"])
-    (unique.repartition(*PARTITIONS).sortWithinPartitions("record_pos", "record_id")
+    (unique.hint("rebalance", *map(F.col, PARTITIONS)).sortWithinPartitions("record_pos", "record_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(root))
     stored = feed.sparkSession.read.parquet(root)
@@ -83,13 +83,15 @@ def land_raw(feed: DataFrame, root: str) -> DataFrame:
 def write_curated(records: DataFrame, root: str) -> DataFrame:
     """Write distinct records as Parquet per source and run, then report what was stored.
 
-    The report gives, per (source, dt, run_id), the stored rows and the number
-    of files holding them, read from each row's ``_metadata.file_path``.
+    The input files that each run's records came from are stored beside them, under
+    ``<root>_inputs``.  The report gives, per (source, dt, run_id), the stored ``rows`` and the
+    number of input ``files``.  ``records`` must be read from files.
     """
-    unique = records.dropDuplicates(["record_id"])
-    (unique.repartition(*PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(root))
-    stored = records.sparkSession.read.parquet(root).select(*PARTITIONS, "record_id",
-                                                            F.col("_metadata.file_path").alias("_file"))
-    return stored.groupBy(*PARTITIONS).agg(F.count_distinct("record_id").alias("rows"),
-                                            F.count_distinct("_file").alias("files"))
+    spark = records.sparkSession
+    inputs = records.select(*PARTITIONS, F.col("_metadata.file_path").alias("input_file")).distinct()
+    inputs.write.mode("overwrite").parquet(f"{root}_inputs")
+    (records.dropDuplicates(["record_id"]).hint("rebalance", *map(F.col, PARTITIONS))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(root))
+    rows = spark.read.parquet(root).groupBy(*PARTITIONS).agg(F.count_distinct("record_id").alias("rows"))
+    files = spark.read.parquet(f"{root}_inputs").groupBy(*PARTITIONS).agg(F.count("*").alias("files"))
+    return rows.join(files, PARTITIONS)

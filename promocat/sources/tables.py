@@ -12,10 +12,6 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Reference tables that are small by construction (gazetteer, banks, cards,
-# vocabularies, rules).  A join broadcasts them only after a bounded count.
-DIMENSION_ROW_LIMIT = 100_000
-
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the table ``name`` under ``root``."""
@@ -43,25 +39,9 @@ def records(spark: SparkSession, root: str, columns: list[str] | None = None,
 def latest_date_rows(snapshots: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
     """Rows of the greatest date.
 
-    The greatest date is computed as a one-row aggregate and joined back, so
-    the snapshot is scanned without collecting anything to the driver.
-    """
-    latest = snapshots.agg(F.max(date_col).alias("_latest"))
-    return snapshots.join(F.broadcast(latest), F.col(date_col) == F.col("_latest"), "left_semi")
-
-
-def is_bounded(df: DataFrame, limit: int = DIMENSION_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows (reads at most ``limit + 1``)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def small(df: DataFrame, limit: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when its row count is proven to be within ``limit``.
-
-    Beyond the limit the frame is returned unchanged and the planner uses a
-    shuffle join (AQE may still switch to a broadcast at run time).
+    The date is a scalar subquery, so a store partitioned by it is pruned to one partition.
     """
-    return F.broadcast(df) if is_bounded(df, limit) else df
+    return snapshots.filter(F.col(date_col) == snapshots.agg(F.max(date_col)).scalar())
 
 
 def work_dir(spark: SparkSession, job: str) -> str:

@@ -30,7 +30,7 @@ def test_matches_sql(spark, data_dir, name, scale):
     assert_same(CASES[name](spark, root), expected)
 
 
-def test_vocabulary_beyond_its_bound_stops_the_job(spark, monkeypatch):
+def test_null_vocabulary_terms_are_ignored(spark):
     from promocat.operators import titles
 
     # Made-up vocabulary rows; a NULL term is ignored by the matching.
@@ -40,6 +40,3 @@ def test_vocabulary_beyond_its_bound_stops_the_job(spark, monkeypatch):
     rows = spark.createDataFrame([("Industrial Bar",), ("Bar Prueba",), ("Café",), (None,)], "title string")
     kept = [r["title"] for r in titles.filter_blocklist(rows, vocab).collect()]
     assert kept == ["Café"]
-    monkeypatch.setattr(titles, "VOCAB_LIMIT", 1)
-    with pytest.raises(ValueError):
-        titles.filter_blocklist(rows, vocab)

@@ -53,6 +53,7 @@ RULES = [
     (6, 6, "patch_until", None, "Ñandú", None, None, None, "discount_pct", "50", None, None, dt.date(2026, 1, 1)),
     (7, 7, "patch_venue", None, "(?i)pizza", None, None, None, "category", "Italiana", None, None, None),
     (8, 8, "patch_venue", "sur", "(?i)churrer", None, None, None, "name", "Churrería Sur", None, None, None),
+    (16, 8, "patch_venue", None, "Churrería Sur", None, None, None, "cuisine_type", "Dulces", None, None, None),
     (9, 9, "patch_venue", "pacifico", "Ñandú", None, None, None, "is_chain", "true", None, None, None),
     (10, 10, "suppress", None, "Sushi", None, None, None, None, None, None, None, None),
     (11, 11, "suppress", "sur", "Nada", None, None, None, None, None, None, None, None),
@@ -123,18 +124,14 @@ def brute_force(offers: list[dict], venues: dict[str, dict], rules: list[dict])
                     out.append(o)
                 for r in hits:
                     parts = [p for p in ("branch", o["offer_id"], r["branch_address"], o["valid_days"]) if p is not None]
-                    new = {c: None for c in OFFER_COLS}
-                    for c in ("restaurant_id", "bank_id", "valid_days", "discount_pct", "discount_cap", "venue_name",
-                              "category", "is_chain", "cuisine_type", "instagram", "snapshot_date"):
-                        new[c] = o[c]
+                    new = dict(o)
                     new.update(offer_id=md5("|".join(parts)), address=r["branch_address"],
                                location_id=r["branch_location"], scraped_at=RUN_TS)
                     out.append(new)
             offers = out
         elif kind == "patch_venue":
-            before = {k: dict(v) for k, v in venues.items()}
             for r in block:
-                for vid, v in before.items():
+                for vid, v in venues.items():
                     if re.search(r["venue_pattern"], v["name"]) is None:
                         continue
                     if any(r[k] is not None for k in ("bank_id", "when_days", "when_location", "when_discount")):
