@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promocat.functions.days import WEEKDAYS, canonical_weekday, day_span, parse_day_label
+from promocat.functions.days import DAY_STEMS, WEEKDAYS, canonical_weekday, day_span, parse_day_label
 from promocat.functions.text import fold
 
 
@@ -25,8 +25,7 @@ def explode_places(df: DataFrame, col: str, sep: str = "|") -> DataFrame:
 def mentioned_days(text: Column) -> Column:
     """Day names mentioned in the text, in week order; NULL when none is."""
     folded = F.lower(fold(text))
-    stems = ["lunes", "martes", "miercoles", "jueves", "viernes", "sabado", "domingo"]
-    arr = F.filter(F.array(*[F.when(folded.rlike(rf"\b{s}"), F.lit(d)) for s, d in zip(stems, WEEKDAYS)]),
+    arr = F.filter(F.array(*[F.when(folded.rlike(rf"\b{s}"), F.lit(d)) for s, d in zip(DAY_STEMS, WEEKDAYS)]),
                    lambda x: x.isNotNull())
     return F.when(F.size(arr) > 0, arr)
 

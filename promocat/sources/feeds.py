@@ -1,7 +1,8 @@
 """Feed sources and sinks: JSON feeds, tolerant reads, landing, one-run loads, curated files.
 
 Layout of the raw and curated zones: ``<root>/source=<bank>/dt=<date>/run_id=<run>/``.
-Partition columns make one run's read a pruned directory listing.
+Partition columns make one run's read a pruned directory listing.  Writers take ranges of
+(source, dt, run_id, record_id), so a large run is shared by several of them.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ def land_raw(feed: DataFrame, root: str) -> DataFrame:
     """
     landed = feed.groupBy(*PARTITIONS).agg(F.count("*").alias("landed_rows"))
     unique = feed.dropDuplicates(["record_id"])
-    (unique.hint("rebalance", *map(F.col, PARTITIONS)).sortWithinPartitions("record_pos", "record_id")
+    (unique.repartitionByRange(*PARTITIONS, "record_id").sortWithinPartitions("record_pos", "record_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(root))
     stored = feed.sparkSession.read.parquet(root)
@@ -90,7 +91,7 @@ def write_curated(records: DataFrame, root: str) -> DataFrame:
     spark = records.sparkSession
     inputs = records.select(*PARTITIONS, F.col("_metadata.file_path").alias("input_file")).distinct()
     inputs.write.mode("overwrite").parquet(f"{root}_inputs")
-    (records.dropDuplicates(["record_id"]).hint("rebalance", *map(F.col, PARTITIONS))
+    (records.dropDuplicates(["record_id"]).repartitionByRange(*PARTITIONS, "record_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(root))
     rows = spark.read.parquet(root).groupBy(*PARTITIONS).agg(F.count_distinct("record_id").alias("rows"))
     files = spark.read.parquet(f"{root}_inputs").groupBy(*PARTITIONS).agg(F.count("*").alias("files"))
