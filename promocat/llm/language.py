@@ -122,10 +122,10 @@ class WordScorer:
 
         self.model = model
         vocabulary = sentencepiece.SentencePieceProcessor(model_file=model.vocabulary)
-        ids = {vocabulary.id_to_piece(i): i for i in range(vocabulary.get_piece_size())
-               if not (vocabulary.is_control(i) or vocabulary.is_byte(i) or vocabulary.is_unknown(i))}
+        self.ids = {vocabulary.id_to_piece(i): i for i in range(vocabulary.get_piece_size())
+                    if not (vocabulary.is_control(i) or vocabulary.is_byte(i) or vocabulary.is_unknown(i))}
         self.unknown = vocabulary.unk_id()
-        self.trie = PieceTrie(ids)
+        self.trie = PieceTrie(self.ids)
         self.slots = WordSlots(self._compute, self._clear, limit=300_000)
         self._clear()
 
