@@ -1,9 +1,7 @@
 """Catalog and audit reports over the current offers.
 
-The current offers are the rows of the latest snapshot date.  Small
-dimensions (banks, places, cards) are broadcast after a bounded count; the
-venue dimension can be large and is left to the planner (AQE converts the
-join when it turns out small).
+The current offers are the rows of the latest snapshot date.  Dimensions are
+plain joins, which Spark broadcasts when their measured size is small.
 """
 
 from __future__ import annotations

@@ -4,8 +4,7 @@ A title such as ``Restaurante El Ñandú - 30% dcto`` becomes the venue name
 ``El Ñandú`` and the venue key ``md5('ELNANDU')``; that key is the whole
 cross-source entity resolution.  Vocabulary rules are rows of
 ``vocab_terms`` (``vocab``, ``term``, ``label``, ``position``).  A vocabulary is
-configuration of bounded size: after a bounded count its terms travel to every
-task as one broadcast row of arrays, and each title is tested against them with
+written by hand: its terms join the titles as one row of arrays, and each title is tested against them with
 higher-order functions, so no row of the data is shuffled or self-joined.
 """
 
