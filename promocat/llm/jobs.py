@@ -74,5 +74,5 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under a model of the whole corpus."""
-    docs = table(spark, root, "documents")
-    return masked_lm.score_texts(docs, masked_lm.fit(docs))
+    tokens = masked_lm.token_table(table(spark, root, "documents"), tokenizer_file())
+    return masked_lm.score_texts(tokens, masked_lm.fit(tokens, tokenizer_file()))

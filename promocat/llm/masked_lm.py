@@ -1,14 +1,15 @@
-"""Scores of texts by a language model that predicts every word from the words on both its sides.
+"""Scores of texts by a language model that predicts every token from the tokens on both its sides.
 
-Word counts come from the whole corpus.  Frequent words are classes of their own and the others share classes by their
-ending.  A small network gives the probability of a word's class from the two classes before and after it; the corpus
-counts give the word's share of its class.  The score of a text is the sum of the log probabilities of its words.
+A small network reads the two tokens before and after a place and gives a probability to every token of the tokenizer's
+vocabulary, in two levels: first the token's group, then the token within it.  Groups hold tokens of similar frequency, so
+that frequent tokens share theirs with few others and cost little.  Every text of the corpus takes part in the training:
+each task trains a copy of the network on its own texts, and the copies are merged.  The score of a text is the sum of the
+log probabilities of its tokens.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,166 +18,180 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promocat.llm.words import WordSlots, text_groups
+from promocat.llm.words import text_encoder, text_groups
+from promocat.sources.tables import work_dir
 
-OWN, ENDINGS = 80, 47  # classes of single words and of endings; class 0 lies beyond both ends of a text
-CLASSES = 1 + OWN + ENDINGS
 OFFSETS = (-2, -1, 1, 2)
-
-
-def ending_class(word: bytes) -> int:
-    return 1 + OWN + zlib.crc32(word[-3:]) % ENDINGS
-
-
-@dataclass
-class Network:
-    """One table of hidden inputs for each neighbour, and the output layer."""
-
-    tables: np.ndarray  # neighbour, class, hidden
-    hidden_bias: np.ndarray
-    out: np.ndarray
-    out_bias: np.ndarray
-
-    def forward(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values and log probabilities of all classes for rows of neighbouring classes."""
-        total = self.hidden_bias + sum(self.tables[k][context[:, k]] for k in range(len(OFFSETS)))
-        hidden = np.tanh(total)
-        logits = hidden @ self.out + self.out_bias
-        logits -= logits.max(axis=1, keepdims=True)
-        return hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+GROUPS, HIDDEN, BATCH = 64, 32, 8_192
+BLOCK = 2_048  # rows of a table that are merged at a time
+TURNS = (0, 1, 8, 64)  # copies are merged after the rows of each range of turns, early ones soon, so that they stay alike
 
 
 @dataclass
 class MaskedModel:
-    own: dict[bytes, int]  # words that are their own class
-    shares: dict[bytes, float]  # log share of a known word in its class
-    rare: np.ndarray  # log share of any other word, by class
-    network: Network
-
-    def class_of(self, word: bytes) -> int:
-        return self.own.get(word) or ending_class(word)
-
-
-def contexts(classes: np.ndarray) -> np.ndarray:
-    """The neighbouring classes of each word of one text."""
-    padded = np.concatenate([[0, 0], classes, [0, 0]])
-    return np.stack([padded[2 + k:2 + k + len(classes)] for k in OFFSETS], axis=1)
-
-
-def train(texts: list[np.ndarray], hidden: int = 32, steps: int = 2_000, batch: int = 512, rate: float = 0.01) -> Network:
-    """Fit the network to texts given as classes, by ``steps`` steps of Adam that pass over all words in turn."""
-    random = np.random.default_rng(7)
-    net = Network(*(random.normal(0, 0.1, s).astype(np.float32) for s in ((4, CLASSES, hidden), (hidden,), (hidden, CLASSES), (CLASSES,))))
-    texts = [t for t in texts if len(t)]
-    if not texts:
-        return net
-    x, y = np.concatenate([contexts(t) for t in texts]), np.concatenate(texts)
-    weights = [net.tables, net.hidden_bias, net.out, net.out_bias]
-    first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    one_of = np.eye(CLASSES, dtype=np.float32)
-    order, at = random.permutation(len(y)), 0
-    for step in range(1, steps + 1):
-        if at >= len(order):
-            order, at = random.permutation(len(y)), 0
-        rows, at = order[at:at + batch], at + batch
-        values, logs = net.forward(x[rows])
-        error = (np.exp(logs) - one_of[y[rows]]) / np.float32(len(rows))
-        inner = (error @ net.out.T) * (1 - values ** 2)
-        tables = np.stack([one_of[x[rows, k]].T @ inner for k in range(len(OFFSETS))])
-        slower = rate * (1 - 0.9 * step / steps)
-        for w, g, m, v in zip(weights, (tables, inner.sum(0), values.T @ error, error.sum(0)), first, second):
-            m += 0.1 * (g - m)
-            v += 0.01 * (g * g - v)
-            w -= slower * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
-    return net
-
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word``, its ending ``class`` and its count ``n`` over all texts."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: Counter = Counter()
-        frame = lambda: pd.DataFrame({"word": list(held), "class": [ending_class(w) for w in held], "n": list(held.values())})
+    """Tokens are numbered by falling frequency; the number after the last stands for what lies beyond a text."""
+
+    numbers: np.ndarray  # of each token id
+    starts: np.ndarray  # first number of each group, and the end
+    weights: list[np.ndarray]  # one input table for each neighbour, outputs of groups, outputs of tokens; the last column is a bias
+    moved: list[np.ndarray]  # sum of squared gradients of each row of these
+
+    @classmethod
+    def untrained(cls, counts: np.ndarray) -> MaskedModel:
+        """Knows how often each token id occurs, and nothing of its neighbours."""
+        order, random = np.argsort(-counts, kind="stable"), np.random.default_rng(7)
+        numbers, often = np.empty(len(counts), np.int64), counts[order] + 1.0
+        numbers[order] = np.arange(len(counts))
+        share = np.cumsum(np.sqrt(often))
+        starts = np.unique([0, *np.searchsorted(share, share[-1] * np.arange(1, GROUPS) / GROUPS), len(counts)])
+        inputs = [random.normal(0, 0.1, (len(counts) + 1, HIDDEN)) for _ in OFFSETS]
+        outputs = [np.column_stack([np.zeros((len(n), HIDDEN)), np.log(n)]) for n in (np.add.reduceat(often, starts[:-1]), often)]
+        weights = [w.astype(np.float32) for w in inputs + outputs]
+        return cls(numbers, starts, weights, [np.full(len(w), 1e-2, np.float32) for w in weights])
+
+    def places(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The neighbours and the token at every place of all texts, by number."""
+        beyond = np.full(2, len(self.numbers))
+        row = np.concatenate([beyond, *(part for t in texts for part in (self.numbers[t], beyond))])
+        at = np.flatnonzero(row < len(self.numbers))
+        return np.stack([row[at + k] for k in OFFSETS]), row[at]
+
+    def log_probs(self, x: np.ndarray, y: np.ndarray, rate: float = 0.0) -> np.ndarray:
+        """Log probability of each token ``y`` between the neighbours ``x``; a ``rate`` above 0 also trains on them."""
+        *tables, groups, tokens = self.weights
+        hidden = np.ones((len(y), HIDDEN + 1), np.float32)
+        hidden[:, :-1] = np.tanh(sum(table[k] for table, k in zip(tables, x)))
+        back, logs = np.zeros_like(hidden), np.zeros(len(y), np.float32)
+
+        def choose(rows: np.ndarray | slice, level: int, options: slice, chosen: np.ndarray) -> None:
+            out, values = self.weights[level][options], hidden[rows]
+            scores = values @ out.T
+            scores -= scores.max(axis=1, keepdims=True)
+            picked = scores[np.arange(len(chosen)), chosen]
+            np.exp(scores, out=scores)
+            total = scores.sum(axis=1)
+            logs[rows] += picked - np.log(total)
+            if rate:
+                scores /= total[:, None]
+                scores[np.arange(len(chosen)), chosen] -= 1
+                back[rows] += scores @ out
+                self._move(level, options, scores.T @ values, rate)
+
+        group = np.searchsorted(self.starts, y, side="right") - 1
+        choose(slice(None), -2, slice(None), group)
+        order = np.argsort(group, kind="stable")
+        ends = np.cumsum(np.bincount(group, minlength=len(groups)))
+        for g in np.flatnonzero((np.diff(ends, prepend=0) > 0) & (np.diff(self.starts) > 1)):
+            rows = order[ends[g - 1] if g else 0:ends[g]]
+            choose(rows, -1, slice(self.starts[g], self.starts[g + 1]), y[rows] - self.starts[g])
+        if rate:
+            inner = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
+            for k, near in enumerate(x):
+                by = np.argsort(near, kind="stable")
+                first = np.flatnonzero(np.diff(near[by], prepend=-1))
+                self._move(k, near[by][first], np.add.reduceat(inner[by], first), rate)
+        return logs
+
+    def _move(self, table: int, rows: np.ndarray | slice, gradient: np.ndarray, rate: float) -> None:
+        self.moved[table][rows] += (gradient ** 2).mean(axis=1)
+        self.weights[table][rows] -= rate * gradient / np.sqrt(self.moved[table][rows])[:, None]
+
+    def train(self, texts: list[np.ndarray], passes: int, rate: float = 0.1) -> None:
+        x, y = self.places(texts)
+        random = np.random.default_rng(len(y))
+        for _ in range(passes):
+            order = random.permutation(len(y))
+            for i in range(0, len(y), BATCH):
+                self.log_probs(x[:, order[i:i + BATCH]], y[order[i:i + BATCH]], rate)
+
+
+def token_table(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``doc_id`` and the token ``ids`` of each row of ``docs`` (doc_id, text), stored; a null text has none."""
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = text_encoder(tokenizer, 0)
         for batch in batches:
-            for text in batch["text"]:
-                held.update((text or b"").lower().split())
-            if len(held) > 300_000:
-                yield frame()
-                held.clear()
-        yield frame()
+            rows = []
+            for texts in text_groups(batch):
+                ids, ends = encoder.encode(texts)
+                rows += [own[:-1].astype(np.int32) for own in np.split(ids, ends[:-1])]
+            yield pd.Series(rows, dtype=object)
 
-    return (docs.select(F.col("text").cast("binary").alias("text")).mapInPandas(count, "word binary, class int, n long")
-            .groupBy("word", "class").agg(F.sum("n").alias("n")))
+    encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
+    path = f"{work_dir(docs.sparkSession, 'masked-tokens')}/ids"
+    udf = F.pandas_udf(encode, "array<int>")
+    (docs.select("doc_id", F.col("text").cast("binary").alias("text"), (F.monotonically_increasing_id() % TURNS[-1]).alias("turn"))
+     .select("doc_id", "turn", udf("text").alias("ids")).write.parquet(path))
+    return docs.sparkSession.read.parquet(path)
 
 
-def fit(docs: DataFrame, known_words: int = 50_000, sample_docs: int = 1_500) -> MaskedModel:
-    """Count the words of all ``docs`` (text) and train the network on about ``sample_docs`` of them.
+def fit(tokens: DataFrame, tokenizer: str, least: int = 1_000_000, held: int = 500_000) -> MaskedModel:
+    """Train on every text of a token table.
 
-    The ``known_words`` most frequent words have a share of their own; all others are counted together by class.
+    All texts are passed over equally often: once, or in a small corpus until ``least`` tokens were seen.  A task holds
+    about ``held`` tokens at a time.  Rows of the network are merged by how much each copy learned about them, so a token
+    that only a few tasks meet keeps what they learned.
     """
-    counts = word_counts(docs).persist()
-    top = [(bytes(r["word"]), r["class"], r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(known_words).collect()]
-    of_class = {r["class"]: (r["n"], r["words"]) for r in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()}
-    counts.unpersist()
-    own = {w: i + 1 for i, (w, _, _) in enumerate(top[:OWN])}
-    totals, kinds = np.ones(CLASSES), np.ones(CLASSES)
-    for k, (n, words) in of_class.items():
-        totals[k], kinds[k] = n + 1, words + 1
-    for _, k, n in top[:OWN]:
-        totals[k] -= n
-        kinds[k] -= 1
-    shares, left = {w: 0.0 for w in own}, totals.copy()
-    for w, k, n in top[OWN:]:
-        shares[w] = float(np.log(n / totals[k]))
-        left[k] -= n
-        kinds[k] -= 1
-    rate = min(1.0, sample_docs / max(docs.count(), 1))
-    model = MaskedModel(own, shares, np.log(left / np.maximum(kinds, 1) / totals), None)
-    picked = docs.select("text").filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) <= rate * 1_000_003).filter("text is not null")
-
-    def classes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [[own.get(w) or ending_class(w) for w in t.encode().lower().split()] for t in batch["text"]]
-            yield pd.DataFrame({"classes": found})
-
-    sample = picked.mapInPandas(classes, "classes array<int>").toPandas()["classes"]
-    model.network = train([np.asarray(t, np.int64) for t in sample])
+    context = tokens.sparkSession.sparkContext
+    counts = np.zeros(text_encoder(tokenizer, 0).tokenizer.get_vocab_size(), np.int64)
+    for row in tokens.select(F.explode("ids").alias("id")).groupBy("id").count().collect():
+        counts[row["id"]] = row["count"]
+    model = MaskedModel.untrained(counts)
+    passes = math.ceil(least / max(int(counts.sum()), 1))
+    for first, last in zip(TURNS, TURNS[1:]) if counts.any() else []:
+        shared = context.broadcast(model)
+
+        def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            old = shared.value
+            own = MaskedModel(old.numbers, old.starts, [w.copy() for w in old.weights], [m.copy() for m in old.moved])
+            waiting, size = [], 0
+            for batch in batches:
+                for ids in batch["ids"]:
+                    waiting.append(ids)
+                    size += len(ids)
+                    if size >= held:
+                        own.train(waiting, passes)
+                        waiting, size = [], 0
+            if size:
+                own.train(waiting, passes)
+            for k, (w, v, m, n) in enumerate(zip(own.weights, old.weights, own.moved, old.moved)):
+                for at in range(0, len(w), BLOCK):
+                    rows = slice(at, at + BLOCK)
+                    learned = (m[rows] - n[rows])[:, None]
+                    if learned.any():
+                        yield pd.DataFrame({"table": [k], "at": [at], "part": [np.hstack([learned * (w[rows] - v[rows]), learned]).tobytes()]})
+
+        def add(a: tuple, b: tuple) -> tuple:
+            return a[0] + b[0], (np.frombuffer(a[1], np.float32) + np.frombuffer(b[1], np.float32)).tobytes()
+
+        turn = tokens.filter(F.col("turn").between(first, last - 1)).select("ids")
+        parts = turn.mapInPandas(learn, "table int, at int, part binary").rdd.map(lambda r: ((r[0], r[1]), (1, r[2]))).reduceByKey(add)
+        for (k, at), (copies, part) in parts.collect():
+            rows, width = slice(at, at + BLOCK), model.weights[k].shape[1]
+            part = np.frombuffer(part, np.float32).reshape(-1, width + 1)
+            model.weights[k][rows] += part[:, :-1] / np.maximum(part[:, -1:], 1e-30)
+            model.moved[k][rows] += part[:, -1] / copies
+        shared.unpersist()
     return model
 
 
-def score_texts(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """``doc_id``, ``n_words``, ``log_prob`` (sum over all words) and ``mean_log_prob`` of each row of ``docs``.
+def score_texts(tokens: DataFrame, model: MaskedModel) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``log_prob`` (sum over all tokens) and ``mean_log_prob`` of each row of a token table.
 
-    A text without words, or null, has log_prob 0 and no mean.  Repeated rows score alike; other columns are ignored.
+    A text without tokens, or null, has log_prob 0 and no mean.  Repeated rows score alike.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = tokens.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model, held = shared.value, {}
-
-        def clear() -> None:
-            held.update(classes=np.empty(0, np.int64), shares=np.empty(0))
-
-        def compute(words: list[bytes]) -> None:
-            found = np.fromiter(map(model.class_of, words), np.int64, len(words))
-            own = np.array([model.shares.get(w, np.nan) for w in words])
-            held["classes"] = np.concatenate([held["classes"], found])
-            held["shares"] = np.concatenate([held["shares"], np.where(np.isnan(own), model.rare[found], own)])
-
-        clear()
-        slots = WordSlots(compute, clear, limit=300_000)
         for batch in batches:
             rows = []
-            for texts in text_groups(batch):
-                split = [bytes(text or b"").lower().split() for text in texts]
-                numbers = slots.of([w for words in split for w in words])
-                for at in np.split(numbers, np.cumsum([len(words) for words in split])[:-1]):
-                    classes, total = held["classes"][at], float(held["shares"][at].sum())
-                    around = contexts(classes)
-                    for i in range(0, len(at), 4_096):
-                        logs = model.network.forward(around[i:i + 4_096])[1]
-                        total += float(logs[np.arange(len(logs)), classes[i:i + 4_096]].sum(dtype=np.float64))
-                    rows.append((len(at), total, total / len(at) if len(at) else None))
-            yield pd.DataFrame(rows, columns=["n_words", "log_prob", "mean_log_prob"])
-
-    udf = F.pandas_udf(score, "n_words long, log_prob double, mean_log_prob double")
-    return docs.select("doc_id", udf(F.col("text").cast("binary")).alias("s")).select("doc_id", "s.*")
+            for texts in (batch.iloc[i:i + 500] for i in range(0, len(batch), 500)):
+                x, y = shared.value.places(texts)
+                logs = [shared.value.log_probs(x[:, i:i + BATCH], y[i:i + BATCH]) for i in range(0, len(y), BATCH)]
+                sizes = [len(t) for t in texts]
+                for own in np.split(np.concatenate([*logs, np.empty(0)]), np.cumsum(sizes)[:-1]):
+                    rows.append((len(own), float(own.sum()), float(own.mean()) if len(own) else None))
+            yield pd.DataFrame(rows, columns=["n_tokens", "log_prob", "mean_log_prob"])
+
+    score.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+    udf = F.pandas_udf(score, "n_tokens long, log_prob double, mean_log_prob double")
+    return tokens.select("doc_id", udf("ids").alias("s")).select("doc_id", "s.*")

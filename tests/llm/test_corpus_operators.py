@@ -222,12 +222,28 @@ def test_outlier_is_rejected(spark) -> None:
     assert [i for i, r in found.items() if not r["kept"]] == [60]
 
 
-def test_masked_model_prefers_known_order(spark) -> None:
-    model = masked_lm.fit(frame(spark, ["red stone blue rain"] * 200 + [None, ""]))
-    found = by_id(masked_lm.score_texts(frame(spark, ["red stone blue rain", "rain red blue stone", None]), model))
+def masked_scores(spark, tokenizer: str, corpus: list, texts: list) -> dict:
+    model = masked_lm.fit(masked_lm.token_table(frame(spark, corpus), tokenizer), tokenizer)
+    return by_id(masked_lm.score_texts(masked_lm.token_table(frame(spark, texts), tokenizer), model))
+
+
+def test_masked_model_prefers_known_order(spark, tokenizer) -> None:
+    found = masked_scores(spark, tokenizer, ["red stone blue rain"] * 200 + [None, ""], ["red stone blue rain", "rain red blue stone", None])
     assert found[0]["log_prob"] > found[1]["log_prob"] and found[2]["log_prob"] == 0 and found[2]["mean_log_prob"] is None
 
 
+def test_masked_model_learns_from_every_text(spark, tokenizer) -> None:
+    pick = random.Random(3)
+    corpus = [" ".join(pick.choices(["the", "of", "and", "to"], k=5)) for _ in range(6_000)]
+    for i in range(6):  # each order of words occurs in one text only
+        a, b, c = [("red", "stone", "rain"), ("green", "river", "moon"), ("black", "horse", "road"), ("white", "paper", "door"),
+                   ("cold", "winter", "night"), ("sweet", "apple", "tree")][i]
+        corpus[i * 1_000 + 7] = f"{a} {b} {c} " * 40
+        corpus += [f"{a} {b} {c}", f"{c} {b} {a}"]
+    found = masked_scores(spark, tokenizer, corpus[:6_000], corpus[6_000:])
+    assert all(found[i]["log_prob"] > found[i + 1]["log_prob"] + 1 for i in range(0, 12, 2))
+
+
 def test_tool_calls(spark) -> None:
     # Invented calls: a chain of 40, a circle, an unanswered one and a wrong argument.
     rows = [(1, f"c{i}", "add", '{"b": 1, "a": 2}', f"c{i - 1}" if i else None) for i in range(40)]
@@ -244,8 +260,9 @@ def test_empty_tables(spark, tokenizer, tmp_path) -> None:
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
     bit_packing.write_ids(none, str(tmp_path / "none"), tokenizer)
+    tokens = masked_lm.token_table(none, tokenizer)
     for result in (decontaminate.contamination(none, items), near_copies.near_copies(none), language.identify(none, language.fit(none)),
                    packing.pack(none, tokenizer), private_data.find_private(none, private_data.fit(none)), outliers.judge_quality(none),
-                   masked_lm.score_texts(none, masked_lm.fit(none)), bit_packing.read_ids(spark, str(tmp_path / "none"))):
+                   masked_lm.score_texts(tokens, masked_lm.fit(tokens, tokenizer)), bit_packing.read_ids(spark, str(tmp_path / "none"))):
         assert result.count() == 0
     assert decontaminate.contamination(frame(spark, ["a b"]), items).first()["n_hit"] == 0
