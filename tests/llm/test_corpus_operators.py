@@ -244,6 +244,12 @@ def test_masked_model_learns_from_every_text(spark, tokenizer) -> None:
     assert all(found[i]["log_prob"] > found[i + 1]["log_prob"] + 1 for i in range(0, 12, 2))
 
 
+def test_masked_model_tells_rare_words_apart_by_context(spark, tokenizer) -> None:
+    common = " ".join(f"{a}{b}" for a in "abcdefghij" for b in "klmnopqrst")
+    found = masked_scores(spark, tokenizer, [common] * 60 + ["red stone", "blue phone"] * 20, ["red stone", "red phone", "blue phone", "blue stone"])
+    assert found[0]["log_prob"] > found[1]["log_prob"] + 1 and found[2]["log_prob"] > found[3]["log_prob"] + 1
+
+
 def test_tool_calls(spark) -> None:
     # Invented calls: a chain of 40, a circle, an unanswered one and a wrong argument.
     rows = [(1, f"c{i}", "add", '{"b": 1, "a": 2}', f"c{i - 1}" if i else None) for i in range(40)]
