@@ -57,33 +57,44 @@ def call_depths(calls: DataFrame) -> DataFrame:
 
 
 def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """One row for each call: conv_id, call_id, depth, status, errors and ``message`` (canonical JSON, keys sorted).
+    """Every call with its result: conv_id, call_id, depth, status, errors and ``message`` (canonical JSON, keys sorted).
 
     ``calls`` has conv_id, call_id, name, arguments (JSON) and after (the call whose result it uses, or null);
     ``results`` has conv_id, call_id and content.  Sorting by depth, then call_id, puts every call after the one it needs.
-    status is ``ok``, ``no result``, ``invalid`` (arguments or tool unknown) or ``circular``.  Of repeated identifiers the
-    smallest row counts; rows without an identifier are left out, as are results without a call.
-    """
-    first = lambda frame, *names: (frame.filter("conv_id is not null and call_id is not null").groupBy("conv_id", "call_id")
-                                   .agg(F.min(F.struct(*names)).alias("r")).select("conv_id", "call_id", "r.*"))
-    calls = first(calls, "name", "arguments", "after")
-    results = first(results.withColumn("answered", F.lit(True)), "content", "answered")
-    linked = calls.join(results, ["conv_id", "call_id"], "left").join(call_depths(calls), ["conv_id", "call_id"])
+    status is ``ok``, ``no result``, ``invalid`` (arguments or tool unknown) or ``circular``.
 
-    def write(call_id: pd.Series, name: pd.Series, arguments: pd.Series, content: pd.Series) -> pd.DataFrame:
+    Only fully identical rows count once.  Of different calls or results with the same identifier the smallest row is linked;
+    the others have a row of their own with status ``duplicate id``, as have calls and results without an identifier
+    (``no id``) and results without a call (``no call``).  These have no depth.
+    """
+    key, call, result = ["conv_id", "call_id"], ["name", "arguments", "after"], ["content"]
+    calls, results = calls.select(*key, *call), results.select(*key, *result)
+    first = lambda frame, names: (frame.filter("conv_id is not null and call_id is not null").groupBy(*key)
+                                  .agg(F.min(F.struct(*names)).alias("r")).select(*key, "r.*"))
+    known, answers = first(calls, call), first(results, result)
+    # Comparing whole rows spreads an identifier that many rows share over all tasks.
+    unlinked = F.when(F.col("conv_id").isNull() | F.col("call_id").isNull(), "no id").otherwise("duplicate id")
+    apart = (calls.subtract(known).withColumns({"apart": unlinked, "called": F.lit(True)})
+             .unionByName(results.subtract(answers).withColumn("apart", unlinked)
+                          .unionByName(answers.join(known, key, "left_anti").withColumn("apart", F.lit("no call")))
+                          .withColumn("called", F.lit(False)), allowMissingColumns=True))
+    linked = (known.join(answers.withColumn("answered", F.lit(True)), key, "left").join(call_depths(known), key)
+              .withColumn("called", F.lit(True)).unionByName(apart, allowMissingColumns=True))
+
+    def write(call_id: pd.Series, name: pd.Series, arguments: pd.Series, content: pd.Series, called: pd.Series) -> pd.DataFrame:
         rows = []
-        for i, tool, text, answer in zip(call_id, name, arguments, content):
+        for i, tool, text, answer, is_call in zip(call_id, name, arguments, content, called):
             try:
                 value = json.loads(text or "null", parse_constant=lambda c: None)
             except ValueError:
                 value = None
-            errors = argument_errors(value, schemas[tool]) if tool in schemas else [f"{tool}: unknown tool"]
-            rows.append((errors, canonical({"id": str(i), "name": tool, "arguments": value, "result": answer})))
+            errors = [] if not is_call else argument_errors(value, schemas[tool]) if tool in schemas else [f"{tool}: unknown tool"]
+            rows.append((errors, canonical({"id": i, "name": tool, "arguments": value, "result": answer})))
         return pd.DataFrame(rows, columns=["errors", "message"])
 
-    write.__annotations__ = dict.fromkeys(["call_id", "name", "arguments", "content"], pd.Series) | {"return": pd.DataFrame}
+    write.__annotations__ = dict.fromkeys(["call_id", "name", "arguments", "content", "called"], pd.Series) | {"return": pd.DataFrame}
     udf = F.pandas_udf(write, "errors array<string>, message string")
-    status = (F.when(F.col("depth").isNull(), "circular").when(F.size("w.errors") > 0, "invalid")
-              .when(F.col("answered").isNull(), "no result").otherwise("ok"))
-    return (linked.withColumn("w", udf("call_id", "name", "arguments", "content"))
+    status = (F.when(F.col("apart").isNotNull(), F.col("apart")).when(F.col("depth").isNull(), "circular")
+              .when(F.size("w.errors") > 0, "invalid").when(F.col("answered").isNull(), "no result").otherwise("ok"))
+    return (linked.withColumn("w", udf(F.col("call_id").cast("string"), "name", "arguments", "content", "called"))
             .select("conv_id", "call_id", "depth", status.alias("status"), "w.errors", "w.message"))

@@ -262,6 +262,23 @@ def test_tool_calls(spark) -> None:
     assert found["c1"]["message"] == '{"arguments":{"a":2,"b":1},"id":"c1","name":"add","result":"3"}'
 
 
+def test_no_call_or_result_is_lost(spark) -> None:
+    # Invented calls and results: reused and missing identifiers, a result without a call, and one exact copy.
+    rows = [(1, "a", "add", '{"a": 1}', None), (1, "a", "add", '{"a": 2}', None), (1, "a", "add", '{"a": 2}', None),
+            (1, None, "add", '{"a": 3}', None), (None, "b", "add", '{"a": 4}', None)]
+    calls = spark.createDataFrame(rows, "conv_id long, call_id string, name string, arguments string, after string")
+    results = spark.createDataFrame([(1, "a", "5"), (1, "a", "6"), (1, None, "7"), (2, "c", "8")], "conv_id long, call_id string, content string")
+    found = tool_calls.link_calls(calls, results, {"add": {}}).collect()
+    assert sorted((r["status"], r["message"]) for r in found) == [
+        ("duplicate id", '{"arguments":null,"id":"a","name":null,"result":"6"}'),
+        ("duplicate id", '{"arguments":{"a":2},"id":"a","name":"add","result":null}'),
+        ("no call", '{"arguments":null,"id":"c","name":null,"result":"8"}'),
+        ("no id", '{"arguments":null,"id":null,"name":null,"result":"7"}'),
+        ("no id", '{"arguments":{"a":3},"id":null,"name":"add","result":null}'),
+        ("no id", '{"arguments":{"a":4},"id":"b","name":"add","result":null}'),
+        ("ok", '{"arguments":{"a":1},"id":"a","name":"add","result":"5"}')]
+
+
 def test_empty_tables(spark, tokenizer, tmp_path) -> None:
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
