@@ -2,8 +2,9 @@
 
 Exact formats (e-mail and IP addresses, card and phone numbers) are always found.  Wider generators propose further
 spans: numbers written without a country code and spelled-out e-mail addresses.  Boosted trees judge these by format and
-context.  They learn from exact matches, seen without the marks that identify them, against other numbers; a threshold
-calibrated on candidates left out of the training decides.
+context.  They learn from exact matches, seen without the marks that identify them, against numbers known to be something
+else; for each kind, a threshold calibrated on candidates left out of the training decides.  A number that may well be a
+local phone number teaches nothing, so that texts full of those do not speak against them.
 """
 
 from __future__ import annotations
@@ -83,11 +84,18 @@ def lookalikes(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str,
     return out
 
 
+def no_phone(text: str, start: int, end: int) -> bool:
+    """True for a number known to be no phone number: as long as a card's, or an unbroken run that nothing announces."""
+    span = text[start:end]
+    return (sum(map(len, DIGITS.findall(span))) >= 13 and not span.startswith("00")
+            or span.isdigit() and not HINT.search(text[max(0, start - 24):start]))
+
+
 class BoostedTrees:
     """Gradient-boosted trees of two levels on logistic loss."""
 
     def __init__(self, rounds: int = 40, rate: float = 0.3) -> None:
-        self.rounds, self.rate, self.trees, self.threshold = rounds, rate, [], np.inf
+        self.rounds, self.rate, self.trees, self.thresholds = rounds, rate, [], {}
 
     @staticmethod
     def _split(x: np.ndarray, gradient: np.ndarray, weight: np.ndarray) -> tuple[int, float]:
@@ -122,21 +130,21 @@ class BoostedTrees:
     def score(self, x: np.ndarray) -> np.ndarray:
         return sum((values[self._leaf(x, top, below)] for top, below, values in self.trees), np.zeros(len(x)))
 
-    def calibrate(self, x: np.ndarray, y: np.ndarray, precision: float) -> None:
-        """Accept from the lowest score on at and above which ``precision`` of the candidates are right."""
+    def calibrate(self, kind: str, x: np.ndarray, y: np.ndarray, precision: float) -> None:
+        """Accept spans of a kind from the lowest score on at and above which ``precision`` of the candidates are right."""
         scores = self.score(x)
         order = np.argsort(-scores, kind="stable")
         right = np.cumsum(y[order]) / np.arange(1, len(y) + 1)
         last_of_score = np.append(np.diff(scores[order]) != 0, True)
         good = np.flatnonzero((right >= precision) & last_of_score)
-        self.threshold = float(scores[order][good[-1]]) if len(good) else np.inf
+        self.thresholds[kind] = float(scores[order][good[-1]]) if len(good) else np.inf
 
 
 def fit(docs: DataFrame, sample_docs: int = 20_000, precision: float = 0.99) -> BoostedTrees:
     """Train on the candidates in about ``sample_docs`` texts, chosen by a hash; half of them set the threshold.
 
-    Exact phone numbers and e-mail addresses are the right ones; numbers that only the wider generators propose, the wrong.
-    Without both the model accepts nothing.
+    Exact phone numbers and e-mail addresses are the right ones; numbers known to be no phone numbers, the wrong.  A kind
+    without candidates is judged by the threshold of all.  Without right ones the model accepts nothing.
     """
     rate = min(1.0, sample_docs / max(docs.count(), 1))
     chosen = docs.select("text").filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) <= rate * 1_000_003)
@@ -147,27 +155,31 @@ def fit(docs: DataFrame, sample_docs: int = 20_000, precision: float = 0.99) ->
             for text in batch["text"]:
                 exact = exact_spans(text or "")
                 rows += [(1, features(text, *s)) for s in exact if s[0] in ("email", "phone")]
-                rows += [(0, features(text, *s)) for s in lookalikes(text or "", exact) if s[0] == "phone"]
+                rows += [(0, features(text, *s)) for s in lookalikes(text or "", exact) if s[0] == "phone" and no_phone(text, *s[1:])]
             yield pd.DataFrame(rows, columns=["y", "x"])
 
     rows = chosen.mapInPandas(collect, "y int, x array<double>").toPandas()
     model = BoostedTrees()
-    if rows["y"].nunique() == 2:
+    if rows["y"].any():
         x, y = np.stack(rows["x"].to_numpy()), rows["y"].to_numpy(float)
         order = np.lexsort((*x.T, y))
         x, y = x[order], y[order]
         model.fit(x[::2], y[::2])
-        model.calibrate(x[1::2], y[1::2], precision)
+        x, y = (x[1::2], y[1::2]) if len(y) > 1 else (x, y)
+        for kind in ("email", "phone"):
+            own = x[:, 0] == (kind == "email")
+            own = own if y[own].any() else np.full(len(y), True)
+            model.calibrate(kind, x[own], y[own], precision)
     return model
 
 
 def accepted(text: str, exact: list[tuple[str, int, int]], model: BoostedTrees) -> list[tuple[str, int, int]]:
     """Lookalikes that the model accepts."""
-    proposed = lookalikes(text, exact) if model.threshold < np.inf else []
+    proposed = lookalikes(text, exact) if model.thresholds else []
     if not proposed:
         return []
     scores = model.score(np.array([features(text, *s) for s in proposed]))
-    return [s for s, score in zip(proposed, scores) if score >= model.threshold]
+    return [s for s, score in zip(proposed, scores) if score >= model.thresholds[s[0]]]
 
 
 def redacted(text: str, spans: list[tuple[str, int, int]]) -> str:

@@ -198,6 +198,14 @@ def test_redaction_and_lookalikes(spark) -> None:
     assert [found[i]["clean_text"] for i in range(4)] == ["call <phone> now", "in total 10007919 pieces", None, ""]
 
 
+def test_many_local_phone_numbers_are_found(spark) -> None:
+    # Made-up numbers: most texts hold a local phone number, some an exact one or a quantity.
+    texts = [f"call (743) 555-{1000 + i} now" if i % 5 else f"call +1 (743) 555-{1000 + i} now" if i % 2 else f"in total {10**7 + i * 7919} pieces"
+             for i in range(400)]
+    found = by_id(private_data.find_private(frame(spark, texts), private_data.fit(frame(spark, texts))))
+    assert all(r["clean_text"] == ("call <phone> now" if i % 5 or i % 2 else texts[i]) for i, r in found.items())
+
+
 def test_text_counts_match_plain_counts(spark) -> None:
     texts = made_up()
     found = by_id(outliers.judge_quality(frame(spark, texts)))
