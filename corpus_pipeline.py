@@ -21,22 +21,32 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     return found.filter("lang_pred <> 'und'").withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
-def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies.
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row``, stored so that it stays the same; a doc_id may be missing or repeated."""
+    path = f"{work_dir(spark, 'numbered')}/docs"
+    docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """The texts with their row in place of the doc_id."""
+    return rows.select(F.col("row").alias("doc_id"), "text")
 
-    Documents without an id cannot be told apart by it: of those, only exact copies of each other go.
-    """
-    groups = near_copies.near_copies(docs.filter("doc_id is not null"), shingle_words=3, max_bits=3)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    nameless = docs.filter("doc_id is null").dropDuplicates(["text"])
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(nameless).select(*COLUMNS)
+
+def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """One document of each group of near copies: the one with the smallest id, or any if none has an id."""
+    rows = numbered(spark, docs)
+    groups = near_copies.near_copies(by_row(rows), shingle_words=3, max_bits=3).select(F.col("doc_id").alias("row"), "component_id")
+    first = (groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select("first.row"))
+    return rows.join(first, "row", "left_semi").select(*COLUMNS)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that are not contaminated with benchmark passages."""
-    judged = decontaminate.contamination(docs, table(spark, root, "benchmark"))
-    found = judged.filter("contaminated").select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_found"]), "left_anti").select(*COLUMNS)
+    rows = numbered(spark, docs)
+    judged = decontaminate.contamination(by_row(rows), table(spark, root, "benchmark"))
+    return rows.join(judged.filter("contaminated").select(F.col("doc_id").alias("row")), "row", "left_anti").select(*COLUMNS)
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

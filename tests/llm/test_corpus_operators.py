@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from promocat.llm import bit_packing, decontaminate, language, masked_lm, near_copies, outliers, packing, private_data, tool_calls, url_rules
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n_hit int, extra string"
@@ -287,6 +288,22 @@ def test_no_call_or_result_is_lost(spark) -> None:
         ("ok", '{"arguments":{"a":1},"id":"a","name":"add","result":"5"}')]
 
 
+def test_stages_decide_by_row(spark, tmp_path) -> None:
+    pick = random.Random(8)
+    text = lambda: " ".join("".join(pick.choices("abcdefghij", k=6)) for _ in range(60))
+    bad, *good = [text() for _ in range(5)]
+    spark.createDataFrame([(1, bad)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, bad), (None, good[0]), (7, good[1]), (7, good[2]), (7, bad), (8, good[3])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path))
+    assert sorted(r["text"] for r in kept.collect()) == sorted(good)
+    near = [(None, good[0]), (None, good[0].upper()), (9, good[3])]  # the same words or texts again, under other ids
+    copies = docs.unionByName(spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in near], docs.schema))
+    kept = corpus_pipeline.one_of_each(spark, copies, str(tmp_path)).collect()
+    assert sorted(r["text"].lower() for r in kept) == sorted([bad, *good])
+    assert {r["text"]: r["doc_id"] for r in kept}[good[3]] == 8
+
+
 def test_empty_tables(spark, tokenizer, tmp_path) -> None:
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
