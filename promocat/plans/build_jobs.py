@@ -11,6 +11,7 @@ from promocat.operators.places import DEFAULT_PLACE, EVERY_BRANCH, match_place_e
 from promocat.plans import build
 from promocat.sources.tables import records, table
 
+SLUG_PREFIXES = ["40", "sog"]  # promotions that stand before a venue's name in page addresses
 
 
 def daily_catalog_build(spark: SparkSession, root: str) -> DataFrame:
@@ -137,11 +138,13 @@ def extract_branch_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses on stored detail pages without a branch list and on the pages of single venues, which have none."""
     pages = table(spark, root, "page_store")
     items = pg.page_lists(pages)
     with_list = pg.select_branch_list(items, table(spark, root, "places")).select("page_id")
     details = pg.extract_detail_pages(pages).join(with_list, "page_id", "left_anti")
-    return pg.extract_addresses(details)
+    venues = pg.extract_detail_pages(table(spark, root, "venue_pages").withColumn("page_kind", F.lit("detail")))
+    return pg.extract_addresses(details.unionByName(venues))
 
 
 def discover_names(spark: SparkSession, root: str, limit: int = 50) -> DataFrame:
@@ -149,8 +152,13 @@ def discover_names(spark: SparkSession, root: str, limit: int = 50) -> DataFrame
 
 
 def resolve_slugs(spark: SparkSession, root: str) -> DataFrame:
+    """Pages of the venues on listing cards; a page that shows no offer is none of theirs."""
     pages = table(spark, root, "page_store")
-    return pg.resolve_slugs(pg.discover_names(pages).select("name").distinct(), pages)
+    shown = table(spark, root, "venue_pages").filter(pg.detail_banner(F.col("html")) != "")
+    prefixes = spark.createDataFrame(list(enumerate(SLUG_PREFIXES)), "position long, prefix string")
+    places = table(spark, root, "places").select(F.lit(len(SLUG_PREFIXES)).cast("long").alias("position"), F.col("commune").alias("suffix"))
+    return pg.resolve_slugs(pg.discover_names(pages).select("name").distinct(), pages.unionByName(shown, allowMissingColumns=True),
+                            prefixes.unionByName(places, allowMissingColumns=True))
 
 
 def match_names_to_cards(spark: SparkSession, root: str) -> DataFrame:
