@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promocat.llm import bit_packing, decontaminate, language, masked_lm, near_copies, outliers, packing, private_data, url_rules
+from promocat.llm import bit_packing, decontaminate, language, masked_lm, near_copies, outliers, packing, pieces, private_data, url_rules
 from promocat.sources.tables import table, work_dir
 
 SITE_RULES = [url_rules.Rule("net/", "block"), url_rules.Rule("example.net/en/", "allow"),
@@ -15,8 +15,8 @@ SITE_RULES = [url_rules.Rule("net/", "block"), url_rules.Rule("example.net/en/",
               url_rules.Rule("spam hosts", "block", "*spam*/**")]
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
@@ -76,3 +76,12 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under a model of the whole corpus."""
     tokens = masked_lm.token_table(table(spark, root, "documents"), tokenizer_file())
     return masked_lm.score_texts(tokens, masked_lm.fit(tokens, tokenizer_file()))
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document with the SentencePiece model, decode the ids again, and digest both."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = pieces.encode_texts(table(spark, root, "documents").select("doc_id", "text"), model)
+    return pieces.decode_ids(encoded, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
