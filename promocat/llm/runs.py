@@ -1,8 +1,8 @@
 """Periodic runs: stretches of words that repeat with a period, such as a phrase printed again and again.
 
-A word inside a run has an equal word one period away, so a word whose nearest equal is too far off parts the text
-into stretches that hold every run whole.  Most prose is parted away entirely.  What is left gets two suffix trees,
-one of the words and one of their reversal (Ukkonen's construction).  The depth of the lowest common ancestor of two
+The words inside a run come again one period away, so words whose nearest equals are too far off part the text into
+stretches that hold every run whole.  Most prose is parted away entirely.  What is left gets two suffix trees, one of
+the words and one of their reversal (Ukkonen's construction).  The depth of the lowest common ancestor of two
 leaves is the longest common extension of two places, and a range minimum over the Euler tour gives it in constant time.
 Every run holds a place from which the longest Lyndon word, in the order of the words or in the reverse one, is one
 period long.  So each place has two candidate periods, and extending them both ways finds every run.
@@ -10,7 +10,7 @@ period long.  So each place has two candidate periods, and extending them both w
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,20 +28,20 @@ class Extensions:
     """Longest common extensions of places in ``words`` (whole numbers from 1 on)."""
 
     def __init__(self, words: list[int]) -> None:
-        text = [*words, 0]
-        leaves, turns = self._tour(text, *self._tree(text))
-        self.rank = np.empty(len(text), np.int64)
-        self.rank[leaves] = np.arange(len(text))
-        self.least = [np.array(turns, np.int32)]  # least[k][i]: shallowest turn of the tour among 2**k from i on
-        while 2 << len(self.least) - 1 <= len(text):
+        leaves, turns = self._tour(*self._tree([*words, 0]))
+        self.rank = np.empty(len(leaves), np.int64)
+        self.rank[leaves] = np.arange(len(leaves))
+        self.least = [turns]  # least[k][i]: shallowest turn of the tour among 2**k from i on
+        while 2 << len(self.least) - 1 <= len(turns):
             row, half = self.least[-1], 1 << len(self.least) - 1
             self.least.append(np.minimum(row[:-half], row[half:]))
 
     @staticmethod
-    def _tree(text: list[int]) -> tuple[list[int], list[int], dict[int, int]]:
-        """Where the edge into each node begins and ends in ``text``, and the child of (node, first word) as one key."""
+    def _tree(text: list[int]) -> tuple[dict[int, int], int, list[int]]:
+        """Children by node * width + first word, that width, and the depth of each node; a leaf has -1 - its suffix."""
         size, width = len(text), max(text) + 1
-        begin, end, link, child = [0], [0], [0], {}
+        begin, end, link, depth = [0] * 2 * size, [size] * 2 * size, [0] * 2 * size, [0] * 2 * size
+        end[0], child, nodes = 0, {}, 1
         node = edge = length = waiting = 0
         for i, word in enumerate(text):
             waiting += 1
@@ -52,8 +52,7 @@ class Extensions:
                 key = node * width + text[edge]
                 below = child.get(key)
                 if below is None:
-                    child[key] = len(begin)
-                    begin.append(i), end.append(size), link.append(0)
+                    child[key] = nodes
                     link[last], last = node, 0
                 else:
                     first = begin[below]
@@ -61,41 +60,48 @@ class Extensions:
                     if length >= span:
                         edge, length, node = edge + span, length - span, below
                         continue
-                    if text[first + length] == word:
+                    middle = first + length
+                    if text[middle] == word:
                         length += 1
                         link[last] = node
                         break
-                    split = child[key] = len(begin)
-                    begin.append(first), end.append(first + length), link.append(0)
-                    child[split * width + word] = split + 1
-                    begin.append(i), end.append(size), link.append(0)
-                    begin[below] = first + length
-                    child[split * width + text[first + length]] = below
-                    link[last], last = split, split
+                    child[key] = link[last] = last = nodes
+                    begin[nodes], end[nodes], depth[nodes] = first, middle, waiting - 1
+                    child[nodes * width + text[middle]] = below
+                    begin[below] = middle
+                    nodes += 1
+                    child[last * width + word] = nodes
+                begin[nodes], depth[nodes] = i, waiting - 2 - i
+                nodes += 1
                 waiting -= 1
                 if node:
                     node = link[node]
                 elif length:
                     length, edge = length - 1, i - waiting + 1
-        return begin, end, child
+        return child, width, depth[:nodes]
 
     @staticmethod
-    def _tour(text: list[int], begin: list[int], end: list[int], child: dict[int, int]) -> tuple[list[int], list[int]]:
+    def _tour(child: dict[int, int], width: int, depth: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """The suffixes in order, and how deep the tour turns between each and the one before it."""
-        width, size = max(text) + 1, len(text)
-        below: list[list[int]] = [[] for _ in begin]
-        for key in sorted(child, reverse=True):
-            below[key // width].append(child[key])
-        leaves, turns, open_nodes = [], [], [(0, 0, 0)]
+        keys = np.fromiter(child, np.int64, len(child))
+        order = np.argsort(keys)
+        below = np.fromiter(child.values(), np.int64, len(child))[order].tolist()
+        bounds = np.searchsorted(keys[order], np.arange(len(depth) + 1) * width).tolist()
+        leaves, turns, open_nodes, open_turns = [], [], [0], [0]
         while open_nodes:
-            node, depth, turn = open_nodes.pop()
-            if not below[node]:
-                leaves.append(size - depth), turns.append(turn)
-                continue
-            open_nodes += [(c, depth + end[c] - begin[c], depth) for c in below[node][:-1]]
-            first = below[node][-1]
-            open_nodes.append((first, depth + end[first] - begin[first], turn))
-        return leaves, turns
+            node, turn = open_nodes.pop(), open_turns.pop()
+            while (deep := depth[node]) >= 0:  # down to the first leaf; the other children wait
+                first, last = bounds[node], bounds[node + 1]
+                if last - first == 2:
+                    open_nodes.append(below[first + 1])
+                    open_turns.append(deep)
+                else:
+                    open_nodes += below[last - 1:first:-1]
+                    open_turns += [deep] * (last - first - 1)
+                node = below[first]
+            leaves.append(-1 - deep)
+            turns.append(turn)
+        return np.array(leaves, np.int64), np.array(turns, np.int32)
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many words from ``a`` and from ``b`` on agree; the places of a pair differ."""
@@ -118,12 +124,13 @@ def next_beyond(rank: np.ndarray) -> np.ndarray:
     return np.array(out, np.int64)
 
 
-def runs_of(words: np.ndarray, least: int, periods: int) -> np.ndarray:
+def runs_of(words: list[Hashable], least: int, periods: int) -> np.ndarray:
     """``start``, ``length`` and ``period`` (columns) of all runs, by start and period.
 
     A run has at least ``least`` words and ``periods`` (2 or more) of its smallest periods, and cannot be extended.
     """
-    numbers = (np.unique(words, return_inverse=True)[1] + 1).tolist()
+    known = {w: i for i, w in enumerate(dict.fromkeys(words), 1)}
+    numbers = [known[w] for w in words]
     size, ahead, behind = len(numbers), Extensions(numbers), Extensions(numbers[::-1])
     root = np.concatenate([next_beyond(-ahead.rank), next_beyond(ahead.rank)])
     start = np.tile(np.arange(size + 1), 2)
@@ -137,16 +144,19 @@ def runs_of(words: np.ndarray, least: int, periods: int) -> np.ndarray:
     return np.unique(found[:, [0, 2, 1]], axis=0)[:, [0, 2, 1]]
 
 
-def stretches(words: np.ndarray, text: np.ndarray, least: int, periods: int) -> list[tuple[int, int]]:
-    """Begin and end of the parts of many texts (``text`` numbers them) that may hold runs; no run lies across an end."""
-    key = text * (int(words.max(initial=0)) + 1) + words
+def stretches(hashes: np.ndarray, text: np.ndarray, least: int, periods: int) -> list[tuple[int, int]]:
+    """Begin and end of the parts of many texts that may hold runs, from a hash and the text number of each word.
+
+    Every run lies whole in one part, since each of its words has an equal one a period away.
+    """
+    key = hashes ^ text * 0x5851F42D4C957F2D
     order = np.argsort(key, kind="stable")
-    step = np.where(np.diff(key[order]) == 0, np.diff(order), len(words) + 1)
-    gap = np.full(len(words), len(words) + 1)  # distance to the nearest equal word of the same text
+    step = np.where(np.diff(key[order]) == 0, np.diff(order), len(key) + 1)
+    gap = np.full(len(key), len(key) + 1)  # distance to the nearest equal word of the same text
     gap[order[1:]] = step
     gap[order[:-1]] = np.minimum(gap[order[:-1]], step)
-    at = np.flatnonzero(gap <= len(words))
-    for _ in range(32):  # the trees find the same runs in stretches that are still too long
+    at = np.flatnonzero(gap <= len(key))
+    for _ in range(32):  # the trees find the same runs in parts that are still too long
         cuts = np.flatnonzero((np.diff(at) != 1) | (np.diff(text[at]) != 0)) + 1
         sizes = np.diff(cuts, prepend=0, append=len(at))
         length = np.repeat(sizes, sizes)
@@ -158,20 +168,20 @@ def stretches(words: np.ndarray, text: np.ndarray, least: int, periods: int) ->
     return [(int(part[0]), int(part[-1]) + 1) for part in np.split(at, cuts) if len(part) >= least]
 
 
-def runs_of_texts(words: np.ndarray, text: np.ndarray, least: int, periods: int) -> np.ndarray:
+def runs_of_texts(words: list[Hashable], text: np.ndarray, least: int, periods: int) -> np.ndarray:
     """Runs of many texts laid end to end; ``start`` counts from the first word of the first text."""
     found, parts, size = [np.empty((0, 3), np.int64)], [], 0
 
     def search() -> None:
-        # A number that occurs once stands between two stretches, so that no run reaches over it.
+        # A number that occurs once stands between two parts, so that no run reaches over it.
+        joined = [w for i, (begin, end) in enumerate(parts) for w in (*words[begin:end], -1 - i)]
         lengths = np.array([end - begin + 1 for begin, end in parts])
-        joined = np.concatenate([np.append(words[begin:end], -1 - i) for i, (begin, end) in enumerate(parts)])
         own, first = runs_of(joined, least, periods), np.cumsum(lengths) - lengths
         part = np.searchsorted(first, own[:, 0], "right") - 1
         own[:, 0] += np.array([begin for begin, _ in parts])[part] - first[part]
         found.append(own)
 
-    for begin, end in stretches(words, text, least, periods):
+    for begin, end in stretches(np.fromiter(map(hash, words), np.int64, len(words)), text, least, periods):
         parts.append((begin, end))
         size += end - begin
         if size >= TREE_WORDS:
@@ -203,9 +213,7 @@ def find_runs(docs: DataFrame, least: int = 6, periods: int = 4) -> DataFrame:
                 split = [(t or b"").split() for t in group]
                 ends = np.cumsum([0, *map(len, split)])
                 words = [w for own in split for w in own]
-                numbers = {w: i for i, w in enumerate(dict.fromkeys(words))}
-                found = runs_of_texts(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)),
-                                      np.repeat(np.arange(len(split)), np.diff(ends)), least, periods)
+                found = runs_of_texts(words, np.repeat(np.arange(len(split)), np.diff(ends)), least, periods)
                 covered = np.zeros(len(words) + 1, np.int64)
                 np.add.at(covered, found[:, 0] + found[:, 2], 1)
                 np.add.at(covered, found[:, 0] + found[:, 1], -1)

@@ -36,11 +36,10 @@ def test_runs_equal_a_plain_search() -> None:
     pick = random.Random(2)
     for trial in range(600):
         words = made_up(pick, pick.randint(1, 90), pick.choice([1, 2, 3, 9]))
-        numbers = np.unique(words, return_inverse=True)[1]
-        for least, periods in ((6, 4), (2, 2)):
+        for least, periods in ((6, 4), (2, 2), (9, 3)):
             expected = plain_runs(words, least, periods)
-            assert [tuple(r) for r in runs.runs_of(numbers, least, periods).tolist()] == expected, words
-            parted = runs.runs_of_texts(numbers, np.zeros(len(words), np.int64), least, periods)
+            assert [tuple(r) for r in runs.runs_of(words, least, periods).tolist()] == expected, words
+            parted = runs.runs_of_texts(words, np.zeros(len(words), np.int64), least, periods)
             assert sorted(map(tuple, parted.tolist())) == expected, words
 
 
