@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promocat.llm import bit_packing, decontaminate, language, masked_lm, near_copies, outliers, packing, pieces, private_data, url_rules
+from promocat.llm import (bit_packing, decontaminate, language, lexical_search, masked_lm, near_copies, outliers, packing,
+                          pieces, private_data, url_rules)
 from promocat.sources.tables import table, work_dir
 
 SITE_RULES = [url_rules.Rule("net/", "block"), url_rules.Rule("example.net/en/", "allow"),
@@ -85,3 +86,8 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     return pieces.decode_ids(encoded, model).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for each benchmark item."""
+    return lexical_search.search(table(spark, root, "documents"), table(spark, root, "benchmark"))
