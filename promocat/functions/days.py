@@ -7,7 +7,7 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from promocat.functions.text import fold, sentence_case, trim_blanks
+from promocat.functions.text import fold, once, sentence_case, trim_blanks
 
 # The seven Spanish day names, Monday first.
 WEEKDAYS = ["Lunes", "Martes", "Miércoles", "Jueves", "Viernes", "Sábado", "Domingo"]
@@ -151,3 +151,31 @@ def parse_day_label(label: Column, key: Column | None = None) -> Column:
 def normalize_day_label(label: Column) -> Column:
     """Final day label of a printed day text (see ``parse_day_label``)."""
     return parse_day_label(label)["label"]
+
+
+def first_phrase(key: Column, phrases: list[str]) -> Column:
+    """Days of the first of ``phrases`` that the folded text ``key`` contains; NULL if it has none.
+
+    A phrase means every day (``todos los días``), a range (``martes a sábado``, which may pass Sunday) or the days it names.
+    """
+    def days(phrase: str) -> Column:
+        at = [WEEKDAYS.index(d.capitalize()) for d in phrase.replace(",", "").split(" ") if d.capitalize() in WEEKDAYS]
+        if " a " in phrase:
+            at = [(at[0] + i) % 7 for i in range((at[1] - at[0]) % 7 + 1)]
+        return _day_array([WEEKDAYS[i] for i in at] or WEEKDAYS)
+
+    return once(key, lambda k: F.coalesce(*[F.when(k.contains(F.lower(fold(F.lit(p)))), days(p)) for p in phrases]))
+
+
+def named_days(key: Column, short: bool = False) -> Column:
+    """Days whose full names the folded text ``key`` contains, in week order; NULL if it has none.
+
+    With ``short``, the short forms of ``canonical_weekday`` count too where they stand as whole words.
+    """
+    def pattern(stem: str, day: str) -> str:
+        forms = "|".join(token for token, name in DAY_TOKENS.items() if name == day)
+        return rf"{stem}|\b(?:{forms})s?\b" if short else stem
+
+    named = once(key, lambda k: F.array_compact(F.array(
+        *[F.when(k.rlike(pattern(stem, day)), F.lit(day)) for stem, day in zip(DAY_STEMS, WEEKDAYS)])))
+    return F.when(F.size(named) > 0, named)

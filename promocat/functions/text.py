@@ -7,6 +7,7 @@ expressions stay inside whole-stage code generation.  No Python runs per row.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def once(value: ColumnOrName, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` refers to it, also for every element of a list."""
+    return F.get(F.transform(F.array(_col(value)), use), F.lit(0))
+
+
 def _accent_table() -> tuple[str, str]:
     """Precomposed letters and the base letter left after canonical decomposition.
 
