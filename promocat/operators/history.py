@@ -190,3 +190,29 @@ def take_snapshot(facts: DataFrame, root: str, day: str, run_id: str | None = No
 def write_partitioned(df: DataFrame, root: str, column: str) -> None:
     """Write a whole store partitioned by ``column`` (replacing the store); large values get several writers."""
     df.hint("rebalance", F.col(column)).write.mode("overwrite").partitionBy(column).parquet(root)
+
+
+VERSION_COLUMNS = ["restaurant_id", "bank_id", "card_type_id", "location_id", "valid_days", "discount_pct", "discount_cap"]
+
+
+def offer_versions(snapshots: DataFrame) -> DataFrame:
+    """One row per version of each offer: successive snapshot dates on which it stays the same.
+
+    A day without any snapshot does not end a version, a snapshot without the offer does.  Each offer is sorted once by
+    date; its versions are then aggregated where they lie.
+    """
+    by_date = Window.orderBy("snapshot_date")  # one row per date
+    dates = snapshots.select("snapshot_date").distinct().select(
+        "snapshot_date", F.row_number().over(by_date).alias("_n"), F.lead("snapshot_date").over(by_date).isNull().alias("_newest"))
+    order = Window.partitionBy("offer_id").orderBy("snapshot_date")
+    same = F.struct(*VERSION_COLUMNS)
+    rows = snapshots.select("offer_id", "snapshot_date", *VERSION_COLUMNS).join(dates, "snapshot_date")
+    last = F.lag("_n").over(order)
+    reason = (F.when(last.isNull(), "new").when(last < F.col("_n") - 1, "returned")
+              .when(~F.lag(same).over(order).eqNullSafe(same), "changed"))
+    numbered = rows.withColumn("_reason", reason).withColumn("version", F.count("_reason").over(order).cast("int"))
+    return numbered.groupBy("offer_id", "version").agg(
+        F.min("snapshot_date").alias("valid_from"), F.max("snapshot_date").alias("valid_to"), F.count("*").alias("snapshots"),
+        F.bool_or("_newest").alias("is_current"), F.max("_reason").alias("reason"),
+        F.first(same).alias("_same")).select(
+        "offer_id", "version", "valid_from", "valid_to", "snapshots", "is_current", "reason", *[f"_same.{c}" for c in VERSION_COLUMNS])

@@ -74,3 +74,24 @@ def blocked_venue_ids(feed: DataFrame, vocab: DataFrame) -> DataFrame:
 def purge_venues(offers: DataFrame, blocked_ids: DataFrame) -> DataFrame:
     """Offers whose venue is not blocked; offers without a venue are kept."""
     return offers.join(blocked_ids, "restaurant_id", "left_anti")
+
+
+def link_names(venues: DataFrame, least: int = 8) -> DataFrame:
+    """The plain venue that each decorated or branch spelling belongs to.
+
+    A venue's root is the shortest name of at least ``least`` characters inside its own, the first in byte order of
+    equally short ones; a venue without such a name is its own root.  Names are looked up by one group of ``least``
+    characters each, the one that the fewest names have, so that a frequent beginning does not pair all names with all.
+    """
+    names = venues.select("restaurant_id", "normalized_name")
+    places = F.sequence(F.lit(1), F.length("normalized_name") - (least - 1))
+    groups = (names.filter(F.length("normalized_name") >= least)
+              .select("*", F.explode(F.array_distinct(F.transform(places, lambda i: F.substring(F.col("normalized_name"), i, F.lit(least))))).alias("_group")))
+    counts = groups.groupBy("_group").agg(F.count("*").alias("_n"))
+    rarest = groups.join(counts, "_group").groupBy(F.col("restaurant_id").alias("root_id"), F.col("normalized_name").alias("_root")) \
+        .agg(F.min(F.struct("_n", "_group"))["_group"].alias("_group"))
+    found = groups.join(rarest, "_group").filter(F.col("normalized_name").contains(F.col("_root")))
+    roots = found.groupBy("restaurant_id").agg(F.min(F.struct(F.length("_root"), "_root", "root_id"))["root_id"].alias("root_id"))
+    linked = names.join(roots, "restaurant_id", "left").withColumn("root_id", F.coalesce("root_id", "restaurant_id"))
+    return linked.join(linked.groupBy("root_id").agg(F.count("*").alias("variants")), "root_id").select(
+        "restaurant_id", "normalized_name", "root_id", "variants")

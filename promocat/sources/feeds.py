@@ -17,15 +17,12 @@ PARTITIONS = ["source", "dt", "run_id"]
 def read_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read feed files that each hold one JSON array of records, with a declared schema.
 
-    Each file is read whole and its array exploded with the element position,
-    so ``record_pos`` keeps the order in which the source printed its records.
-    An empty array gives no rows.
+    A file is parsed as a stream and never held as one text.  ``record_pos`` grows in the order in which a file holds
+    its records.  Fields that a record lacks are NULL, undeclared ones are ignored, and an empty array gives no rows.
     """
-    raw = spark.read.option("wholetext", True).text(path).select(
-        F.col("_metadata.file_path").alias("_file"), F.col("value"))
-    items = raw.select("_file", F.posexplode(F.from_json("value", ArrayType(schema)))
-                       .alias("record_pos", "_rec"))
-    return items.select("_file", "record_pos", "_rec.*")
+    rows = spark.read.schema(schema).option("multiLine", True).json(path)
+    place = F.pmod(F.monotonically_increasing_id(), F.lit(1 << 33))  # counts the records of a task
+    return rows.select(F.col("_metadata.file_path").alias("_file"), place.alias("record_pos"), *schema.names)
 
 
 def read_feed_tolerant(spark: SparkSession, path: str, fields: list[str]) -> DataFrame:
