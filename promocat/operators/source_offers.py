@@ -87,11 +87,15 @@ def positive(records: DataFrame, discount: Column) -> DataFrame:
     return records.withColumn("discount_pct", discount).filter("discount_pct <> 0")
 
 
+def offer_key(alike: list[str]) -> Column:
+    return F.md5(F.to_json(F.struct(*alike)))
+
+
 def one_listing(offers: DataFrame, alike: list[str], newest: bool = False) -> DataFrame:
-    """Of the rows of a run that agree in ``alike``, the first listed (or the newest scraped)."""
+    """Of the rows of a run that agree in ``alike``, the first listed (or the newest scraped); ``offer_key`` hashes those fields."""
     order = [F.desc("scraped_at"), F.desc("record_id")] if newest else ["record_pos", "record_id"]
     rank = F.row_number().over(Window.partitionBy("dt", "run_id", *alike).orderBy(*order))
-    return offers.withColumn("_rank", rank).filter("_rank = 1").drop("_rank", "_places", "_chain")
+    return offers.withColumn("_rank", rank).filter("_rank = 1").withColumn("offer_key", offer_key(alike)).drop("_rank", "_places", "_chain")
 
 
 def poniente(records: DataFrame, places: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -194,12 +198,13 @@ def norte(records: DataFrame, places: DataFrame, vocab: DataFrame) -> DataFrame:
         F.lit(EVERY_DAY), phrases, named_days(recurrence, short=True), named_days(key("description"), short=True))))
     both = F.when(F.col("conditions").isNotNull() & F.col("description").isNotNull(), F.concat_ws(" ", key("conditions"), key("description")))
     names = lambda card: F.coalesce(F.bool_or(F.col("_cards").contains(card)), F.lit(False))
-    offers = rows.withColumn("_cards", both).groupBy("dt", "run_id", "title", "location", "location_id", "valid_days", "discount_pct").agg(
+    alike = ["title", "location", "location_id", "valid_days", "discount_pct"]
+    offers = rows.withColumn("_cards", both).groupBy("dt", "run_id", *alike).agg(
         F.countDistinct("record_id").alias("records"), F.min_by("record_id", F.struct("record_pos", "record_id")).alias("record_id"),
-        F.first("restaurant_id").alias("restaurant_id"), names("tarjetas legend").alias("_legend"), names("tarjetas black").alias("_black"))
+        F.first("restaurant_id").alias("restaurant_id"), F.first("normalized_name").alias("normalized_name"), names("tarjetas legend").alias("_legend"), names("tarjetas black").alias("_black"))
     group = (F.when(F.col("_legend") & F.col("_black"), "combined").when(F.col("_legend"), "legend")
              .when(F.col("_black"), "black").otherwise("general"))
-    return offers.withColumn("card_group", group).drop("_legend", "_black")
+    return offers.withColumn("card_group", group).withColumn("offer_key", offer_key(alike)).drop("_legend", "_black")
 
 
 def litoral(records: DataFrame, places: DataFrame, vocab: DataFrame) -> DataFrame:

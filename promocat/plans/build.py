@@ -1,13 +1,9 @@
 """The daily catalog build: one run's feeds to venues and offer facts.
 
-Every source is described by a ``SourceSpec`` (where its days, places,
-discount, cap, expiry and card are printed, and which fields identify an
-offer); one function, ``normalize_source``, turns any source's records into
-fact rows.  The sources run as branches of one union, so Spark schedules
-them in parallel.  Place texts are resolved on their distinct values and
-joined back.  Offer ids hash the source id and its identity fields, and the
-only wide shuffles are the venue aggregate, the per-offer deduplication and
-the override steps that group by venue.
+The records of the run are loaded once and stored.  Each source's own function (see ``source_offers``) turns its records
+into offers; a ``SourceSpec`` says where the source prints caps, expiry dates, cards and terms.  Pages have specs too,
+and ``normalize_sources`` reads their places, days and discounts by them.  Offer ids hash the source and the fields by
+which it tells offers apart.
 """
 
 from __future__ import annotations
@@ -19,7 +15,7 @@ from pyspark.sql import functions as F
 
 from promocat.functions.days import EVERY_DAY, UNKNOWN_DAYS, WEEKDAYS, parse_day_label
 from promocat.functions.text import fold, trim_blanks
-from promocat.operators import fields, history, overrides, quality, titles
+from promocat.operators import fields, history, overrides, quality, source_offers, titles
 from promocat.operators.places import DEFAULT_PLACE, EVERY_BRANCH, match_place_exact, match_place_longest
 from promocat.operators.rows import text_days, token_days
 from promocat.operators.venues import build_venues
@@ -199,6 +195,38 @@ def with_days(rows: DataFrame) -> DataFrame:
         .drop("_branch_days", "_day_list", "_day_texts", "_explode_days", "_no_days", "_days_raw")
 
 
+def terms_of(df: DataFrame, spec: SourceSpec) -> list[Column]:
+    """Cap, expiry, card texts, terms and links of a source's records."""
+    cap_text = _text(spec.cap_texts)
+    field_col = F.col(spec.cap_field) if spec.cap_field else None
+    if spec.cap_mode == "field":
+        value = fields.amount_value(trim_blanks(F.col("discount_cap")))
+        cap, unlimited = F.when(value > 0, value), F.when(value > 0, F.lit(False))
+    elif spec.cap_mode == "pass":
+        cap, unlimited = fields.amount_value(trim_blanks(F.col("discount_cap"))), F.col("cap_unlimited")
+    elif spec.cap_mode == "number":
+        cap, unlimited = fields.cap_number(field_col, cap_text)
+    else:
+        cap, unlimited = fields.cap_currency(field_col, cap_text)
+    exp_text = F.col(spec.expiry_text) if spec.expiry_text else None
+    if spec.expiry == "loose":
+        expiry = fields.loose_expiry_expr(exp_text)
+    elif spec.expiry == "month_end":
+        expiry = fields.month_end_expr(exp_text)
+    else:
+        expiry = fields.expiry_expr(F.col(spec.expiry_field) if spec.expiry_field else None, exp_text)
+    card_texts = tuple(c for c in spec.card_texts if c in df.columns)
+
+    def opt(c: str) -> Column:
+        return F.col(c) if c in df.columns else F.lit(None).cast("string")
+
+    return [cap.cast("int").alias("discount_cap"), unlimited.cast("boolean").alias("discount_cap_is_unlimited"),
+            expiry.alias("expiration_date"), _text(card_texts).alias("_card_text"),
+            (F.col("card_type") if "card_type" in card_texts else F.lit(None).cast("string")).alias("_card_code"),
+            _text(tuple(c for c in spec.terms if c in df.columns)).alias("conditions"),
+            opt("url").alias("source_url"), opt("image_url").alias("image_url")]
+
+
 def source_records(feed: DataFrame, spec: SourceSpec, merge: bool = True) -> DataFrame:
     """One source's records in the common layout: one row per (record, place token), with day
     texts, discount, cap, expiry, card texts and identity parts.  Projections only, except that
@@ -242,41 +270,14 @@ def source_records(feed: DataFrame, spec: SourceSpec, merge: bool = True) -> Dat
     discount = fields.discount_expr(number, text, desc)
     if spec.discount_extra:
         discount = F.coalesce(discount, fields.first_int(F.col(spec.discount_extra), r"([0-9]+)\s*%", 1))
-    cap_text = _text(spec.cap_texts)
-    field_col = F.col(spec.cap_field) if spec.cap_field else None
-    if spec.cap_mode == "field":
-        value = fields.amount_value(trim_blanks(F.col("discount_cap")))
-        cap, unlimited = F.when(value > 0, value), F.when(value > 0, F.lit(False))
-    elif spec.cap_mode == "pass":
-        cap, unlimited = fields.amount_value(trim_blanks(F.col("discount_cap"))), F.col("cap_unlimited")
-    elif spec.cap_mode == "number":
-        cap, unlimited = fields.cap_number(field_col, cap_text)
-    else:
-        cap, unlimited = fields.cap_currency(field_col, cap_text)
-    exp_text = F.col(spec.expiry_text) if spec.expiry_text else None
-    if spec.expiry == "loose":
-        expiry = fields.loose_expiry_expr(exp_text)
-    elif spec.expiry == "month_end":
-        expiry = fields.month_end_expr(exp_text)
-    else:
-        expiry = fields.expiry_expr(F.col(spec.expiry_field) if spec.expiry_field else None, exp_text)
-    card_texts = tuple(c for c in spec.card_texts if c in df.columns)
     placeholders = {"location_id": _LOCATION_PART, "card_type_id": _CARD_PART, "valid_days": _DAYS_PART}
     parts = [F.lit(placeholders[c]) if c in placeholders else F.col(c).cast("string") for c in spec.id_fields]
 
-    def opt(c: str) -> Column:
-        return F.col(c) if c in df.columns else F.lit(None).cast("string")
-
     return df.select(
         "source", "dt", "run_id", "record_pos", "record_id", "title", "day_text", "place_token", "address",
         fallback.cast("string").alias("_place_fallback"), F.col("_place.days").alias("_branch_days"), day_list.alias("_day_list"), day_texts.alias("_day_texts"), F.lit(spec.explode_days).alias("_explode_days"),
         F.lit(spec.no_days).cast("string").alias("_no_days"), days_raw.cast("string").alias("_days_raw"),
-        discount.alias("discount_pct"), cap.cast("int").alias("discount_cap"),
-        unlimited.cast("boolean").alias("discount_cap_is_unlimited"), expiry.alias("expiration_date"),
-        _text(card_texts).alias("_card_text"),
-        (F.col("card_type") if "card_type" in card_texts else F.lit(None).cast("string")).alias("_card_code"),
-        _text(tuple(c for c in spec.terms if c in df.columns)).alias("conditions"),
-        opt("url").alias("source_url"), opt("image_url").alias("image_url"),
+        discount.alias("discount_pct"), *terms_of(df, spec),
         F.lit(spec.allow_zero).alias("_allow_zero"), F.lit(spec.any_discount).alias("_any_discount"), F.array(*parts).alias("_id_parts"))
 
 
@@ -333,9 +334,47 @@ def normalize_sources(feed: DataFrame, places: DataFrame, cards: DataFrame, voca
         fields.run_time(F.col("dt")).alias("scraped_at"), "dt", "run_id")
 
 
+# Words of the cards that a source's card group stands for, best card first.
+GROUP_CARDS = {"norte": {"combined": "legend black", "legend": "legend", "black": "black"},
+               "cordillera": {"premium": "infinite signature black", "debit": "debito"},
+               "litoral": {"premium": "infinite signature", "limitless": "limitless"}}
+
+
+def source_facts(feed: DataFrame, places: DataFrame, cards: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Fact rows of one run of every source, before overrides and day labels.
+
+    Each source's own function finds venues, places, days and discounts (see ``source_offers``).  Caps, expiry dates,
+    cards and terms belong to the record that an offer was kept from and are joined by its id.
+    """
+    offers = details = None
+    for spec in SOURCES:
+        build_offers, _ = source_offers.SOURCES[spec.source]
+        of_source = feed.filter(F.col("source") == spec.source)
+        found = build_offers(of_source, places, vocab)
+        printed = next((F.col(c) for c in ("branch", "place_token") if c in found.columns), F.lit(None))
+        if spec.source in ("poniente", "austral"):
+            printed = F.col("address")
+        words = F.lit(None).cast("string")
+        for group, names in GROUP_CARDS.get(spec.source, {}).items():
+            words = F.when(F.col("card_group") == group, names).otherwise(words)
+        found = found.select("record_id", "restaurant_id", "normalized_name", "location_id", "valid_days", "discount_pct", "offer_key",
+                             printed.cast("string").alias("_printed"), words.alias("_group_cards"))
+        own = (of_source.withColumn("merged_text", F.concat_ws(" ", "conditions", "description"))
+               .withColumn("card_list", F.array_join("card_types", ", ")))
+        own = own.select("record_id", "source", "dt", "run_id", "address", "location", *terms_of(own, spec))
+        offers = found if offers is None else offers.unionByName(found)
+        details = own if details is None else details.unionByName(own)
+    rows = offers.filter("normalized_name <> ''").join(details, "record_id")
+    rows = rows.withColumn("_card_text", F.concat_ws(" ", "_group_cards", "_card_text"))
+    return card_choice(rows, cards).select(
+        F.md5(F.concat("source", "offer_key")).alias("offer_id"), "restaurant_id", F.col("source").alias("bank_id"), "card_type_id",
+        "location_id", "valid_days", "discount_pct", "conditions", F.date_format("dt", "MMMM").alias("valid_month"), "source_url",
+        "image_url", F.coalesce("_printed", "address", F.when(F.col("location_id") == DEFAULT_PLACE, F.col("location"))).alias("address"),
+        "discount_cap", "discount_cap_is_unlimited", "expiration_date", fields.run_time(F.col("dt")).alias("scraped_at"), "dt", "run_id")
+
+
 def build_catalog(feed_of_run: DataFrame, history_feed: DataFrame, places: DataFrame, banks: DataFrame,
-                  cards: DataFrame, vocab: DataFrame, rules: DataFrame,
-                  specs: list[SourceSpec] = SOURCES) -> tuple[DataFrame, DataFrame, DataFrame]:
+                  cards: DataFrame, vocab: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Venues, offer facts and integrity violations of one run.
 
     ``feed_of_run`` holds the run's records (one run per source); the venue
@@ -343,7 +382,7 @@ def build_catalog(feed_of_run: DataFrame, history_feed: DataFrame, places: DataF
     Overrides run in ``seq`` order after all sources, then the final day labels.
     """
     venues = build_venues(history_feed, vocab).withColumn("instagram", F.lit(None).cast("string"))
-    facts = normalize_sources(feed_of_run, places, cards, vocab, specs).checkpoint()
+    facts = source_facts(feed_of_run.checkpoint(), places, cards, vocab).checkpoint()
     known = venues.select("restaurant_id")
     facts = facts.join(known, "restaurant_id", "left_semi")
     with_venue = overrides.with_venue_columns(facts, venues)
@@ -356,8 +395,8 @@ def build_catalog(feed_of_run: DataFrame, history_feed: DataFrame, places: DataF
     return venues, final, violations
 
 
-def daily_catalog_build(spark: SparkSession, root: str, day: str = "2026-03-31") -> DataFrame:
-    """Build the catalog of ``day``'s runs and write venues, facts (by bank), the snapshot
+def daily_catalog_build(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """Build the catalog of the runs of ``day`` (the latest by default) and write venues, facts (by bank), the snapshot
     of the day and the per-source QA checks; return the facts.
 
     The facts are written only when no offer id repeats (the constraint check
@@ -367,6 +406,7 @@ def daily_catalog_build(spark: SparkSession, root: str, day: str = "2026-03-31")
     from promocat.sources.tables import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
     feed = table(spark, root, "feed_records")
+    day = day or str(feed.agg(F.max("dt")).first()[0])
     banks = table(spark, root, "banks")
     run_records, _ = load_run(feed, banks, day)
     history_feed = feed.filter(F.col("dt") <= F.lit(day).cast("date"))
@@ -386,7 +426,7 @@ def daily_catalog_build(spark: SparkSession, root: str, day: str = "2026-03-31")
     violations.write.mode("overwrite").parquet(f"{out}/integrity_violations")
     snap = facts.withColumn("run_id", F.col("run_id"))
     history.take_snapshot(snap, f"{out}/offers_snapshot", day)
-    checks = quality.quality_checks(facts, ["bank_id", "dt", "run_id"])
+    checks = quality.quality_checks(facts, ["bank_id", "dt", "run_id"], runs=quality.feed_run_stats(run_records))
     checks.write.mode("overwrite").json(f"{out}/qa")
     return spark.read.parquet(f"{out}/fact_offers")
 

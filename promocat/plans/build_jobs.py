@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promocat.functions.days import parse_day_label
 from promocat.operators import pages as pg, quality, titles
 from promocat.operators.places import DEFAULT_PLACE, EVERY_BRANCH, match_place_exact, match_place_longest
-from promocat.plans import build
+from promocat.plans import build, source_jobs
 from promocat.sources.tables import records, table
 
 SLUG_PREFIXES = ["40", "sog"]  # promotions that stand before a venue's name in page addresses
@@ -26,13 +28,14 @@ def normalize_day_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explode_weekdays(spark: SparkSession, root: str) -> DataFrame:
-    """One row per weekday of each record: its day list, else its day phrase (ranges may
-    wrap past Sunday), else the days it mentions, else every day."""
+    """One row per weekday of each record: its day list, else the phrases (ranges may wrap past
+    Sunday) and mentions in the first of its texts that has any, else every day."""
     from promocat.operators.rows import text_days, token_days
-    feed = records(spark, root, ["active_days", "recurrence", "validity"])
-    text = F.coalesce("recurrence", "validity")
-    days = F.coalesce(token_days(F.col("active_days")), text_days(text),
-                      F.array(*[F.lit(d) for d in build.WEEKDAYS]))
+    feed = records(spark, root, ["active_days", "recurrence", "validity", "description"])
+    # Sources that print a text block have a line of days in it, before the terms.
+    lines = F.transform(F.split("description", "\n"), text_days)
+    printed = F.coalesce(text_days(F.col("recurrence")), text_days(F.col("validity")), F.get(F.array_compact(lines), F.lit(0)))
+    days = F.coalesce(token_days(F.col("active_days")), printed, F.array(*[F.lit(d) for d in build.WEEKDAYS]))
     return feed.select("record_id", F.posexplode(days).alias("pos", "day"))
 
 
@@ -52,18 +55,10 @@ def repair_titles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_location(spark: SparkSession, root: str) -> DataFrame:
-    """Place of every record's place tokens by the source cascade: chain brand to every
-    branch, exact place, longest contained place, default place."""
-    feed = table(spark, root, "feed_records")
-    rows = None
-    for spec in build.SOURCES:
-        part = build.source_records(feed, spec, merge=False).select("record_id", "source", "title", "place_token", "address",
-                                                                    "_place_fallback")
-        rows = part if rows is None else rows.unionByName(part)
-    from promocat.sources.tables import ensure_checkpoint_dir
-    ensure_checkpoint_dir(spark)
-    rows = build.resolve_places(rows.checkpoint(), table(spark, root, "places"), table(spark, root, "vocab_terms"))
-    return rows.select("record_id", "source", "place_token", "location_id").distinct()
+    """Places of every record's offers by the rules of its source: title and chain, keywords, place names, default."""
+    found = [source_jobs.source_offers(spark, root, source).select("record_id", F.lit(source).alias("source"), "location_id")
+             for source in source_jobs.SOURCES]
+    return reduce(DataFrame.unionByName, found).distinct()
 
 
 def route_unmatched(spark: SparkSession, root: str) -> DataFrame:
@@ -164,7 +159,7 @@ def resolve_slugs(spark: SparkSession, root: str) -> DataFrame:
 def match_names_to_cards(spark: SparkSession, root: str) -> DataFrame:
     pages = table(spark, root, "page_store")
     names = pg.discover_names(pages).select("name").distinct()
-    unresolved = names.join(pg.resolve_slugs(names, pages).select("name"), "name", "left_anti")
+    unresolved = names.join(resolve_slugs(spark, root).select("name"), "name", "left_anti")
     return pg.match_names_to_cards(unresolved, pg.extract_listing_cards(pages))
 
 

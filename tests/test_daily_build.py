@@ -57,6 +57,32 @@ def test_no_offer_is_lost(spark, data_dir, tmp_path):
     assert {f[1] for f in found if f[0] == "oriente"} == {"nelen", "stgo"}
 
 
+def test_facts_of_each_source(spark, data_dir, tmp_path):
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(str(tmp_path))
+    when = dt.datetime(2026, 3, 2, 6)
+    feed = feed_rows(spark, data_dir, [
+        {"source": "norte", "title": "Mesa Uno", "commune": "Coremi", "recurrence": "Martes", "discount_text": "20%",
+         "conditions": "Tope máximo $5.000", "description": "Tarjetas Legend"},
+        {"source": "norte", "title": "Mesa Uno", "commune": "Coremi", "recurrence": "Martes", "discount_text": "20%",
+         "conditions": "Tope máximo $5.000", "description": "Tarjetas Black"},
+        {"source": "central", "title": "Mesa Dos", "discount_number": "30%", "active_days": ["LU"], "address": "Uno 1, Coremi y Dos 2, Nelén",
+         "card_types": ["Elite"]},
+        {"source": "cordillera", "title": "Mesa Tres", "discount_text": "10%", "location": "Coremi, Nelén", "recurrence": "vie",
+         "conditions": "Débito o Signature", "scraped_at": when}])
+    places = spark.createDataFrame([("nelen", "Nelén", "commune"), ("coremi", "Coremi", "commune")], "location_id string, commune string, location_type string")
+    cards = spark.createDataFrame([("n1", "norte", "Tarjetas Black", 1), ("n2", "norte", "Tarjetas Legend", 2), ("c1", "central", "Elite", 1),
+                                   ("d1", "cordillera", "Tarjeta Débito", 1), ("d2", "cordillera", "Signature", 2)],
+                                  "card_type_id string, bank_id string, card_name string, tier int")
+    vocab = spark.createDataFrame([], "vocab string, term string, label string, position int")
+    rows = build.source_facts(feed, places, cards, vocab)
+    found = sorted(tuple(r) for r in rows.select("bank_id", "location_id", "valid_days", "discount_pct", "card_type_id", "discount_cap", "address").collect())
+    assert found == [("central", "coremi", "Lunes", 30, "c1", None, "Uno 1, Coremi"), ("central", "nelen", "Lunes", 30, "c1", None, "Dos 2, Nelén"),
+                     ("cordillera", "coremi", "Viernes", 10, "d2", None, None), ("cordillera", "nelen", "Viernes", 10, "d2", None, None),
+                     ("norte", "coremi", "Martes", 20, "n2", 5000, None)]
+    assert rows.select("offer_id").distinct().count() == 5
+
+
 def test_diff_needs_both_dates(spark):
     row = lambda day, offer: (dt.date(2026, 3, day), offer, "v", "b", "c", "p", "Lunes", 10, None)
     snaps = spark.createDataFrame([row(2, "a"), row(4, "b")], "snapshot_date date, offer_id string, restaurant_id string, "
