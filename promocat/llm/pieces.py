@@ -37,7 +37,7 @@ class PieceTable:
         self.marker_id = self.model.piece_to_id(MARKER)
         self.by_word = (self.marker_id != self.model.unk_id() and not any(MARKER in piece.lstrip(MARKER) for piece in pieces)
                         and self.model.normalize(PROBE) == MARKER + PROBE.replace(" ", MARKER))
-        self.slots = WordSlots(self._segment, self._clear)
+        self.slots = WordSlots(self._segment, self._clear, limit=300_000)
         self._clear()
 
     def _clear(self) -> None:
@@ -94,7 +94,7 @@ def encode_texts(docs: DataFrame, model: str, column: str = "text") -> DataFrame
         table = piece_table(model)
         for batch in batches:
             at, others = 0, batch.columns[:-1]
-            for group in text_groups(batch.columns[-1].to_pylist()):
+            for group in text_groups(t.as_py() for t in batch.columns[-1]):
                 ids, sizes = table.encode(group)
                 lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([*(c.slice(at, len(group)) for c in others), lists], names=schema.names)
