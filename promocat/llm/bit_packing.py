@@ -7,15 +7,15 @@ can be read without its neighbours.  Spark writes the files, so they may lie in
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
 
-from promocat.llm.words import text_encoder
+from promocat.llm.words import text_encoder, text_groups
 
 BLOCK_IDS = 1 << 18
 
@@ -49,26 +49,33 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2) -> No
     ordered = (docs.select("doc_id", F.col("text").cast("binary").alias("text")).repartitionByRange("doc_id", F.xxhash64("text"))
                .sortWithinPartitions("doc_id", F.xxhash64("text")).withColumn("shard", F.spark_partition_id()))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = StructType().add("shard", IntegerType()).add("block", LongType()).add("before", LongType()).add("width", IntegerType())
+    schema = schema.add("n_ids", LongType()).add("doc_ids", ArrayType(docs.schema["doc_id"].dataType))
+    schema = schema.add("offsets", ArrayType(LongType())).add("data", BinaryType())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, before, number = text_encoder(tokenizer, end_id), 0, 0
         width = max(encoder.tokenizer.get_vocab_size() - 1, end_id).bit_length()
         for batch in batches:
-            for at in range(0, len(batch), 64):
-                rows = batch.iloc[at:at + 64]
-                ids, ends = encoder.encode(rows["text"].tolist())
+            at = 0
+            for texts in text_groups(t.as_py() for t in batch.column("text")):
+                ids, ends = encoder.encode(texts)
                 starts = np.concatenate([[0], ends[:-1]])
                 begin = 0
                 while begin < len(ends):  # a document longer than a block has a block of its own
                     end = max(begin + 1, int(np.searchsorted(ends, starts[begin] + BLOCK_IDS, "right")))
                     own = ids[starts[begin]:ends[end - 1]]
-                    yield pd.DataFrame({
-                        "shard": rows["shard"].iloc[:1].to_numpy(), "block": number, "before": before, "width": width, "n_ids": len(own),
-                        "doc_ids": [[None if pd.isna(d) else int(d) for d in rows["doc_id"].iloc[begin:end]]],
-                        "offsets": [np.append(starts[begin:end] - starts[begin], len(own))], "data": [pack_ids(own, width)]})
+                    doc_ids = batch.column("doc_id").slice(at + begin, end - begin)
+                    yield pa.RecordBatch.from_arrays([
+                        batch.column("shard").slice(at, 1), pa.array([number], pa.int64()), pa.array([before], pa.int64()),
+                        pa.array([width], pa.int32()), pa.array([len(own)], pa.int64()),
+                        pa.ListArray.from_arrays(pa.array([0, len(doc_ids)], pa.int32()), doc_ids),
+                        pa.array([np.append(starts[begin:end] - starts[begin], len(own))], pa.list_(pa.int64())),
+                        pa.array([pack_ids(own, width)], pa.binary())], names=schema.names)
                     before, number, begin = before + len(own), number + 1, end
+                at += len(texts)
 
-    ordered.mapInPandas(run, "shard int, block long, before long, width int, n_ids long, doc_ids array<long>, "
-                             "offsets array<long>, data binary").write.parquet(path)
+    ordered.mapInArrow(run, schema).write.parquet(path)
 
 
 def read_ids(spark: SparkSession, path: str) -> DataFrame:
@@ -77,15 +84,18 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
     sizes = sorted(map(tuple, blocks.groupBy("shard").agg(F.sum("n_ids")).collect()))  # one row for each file
     shards = dict(zip([s for s, _ in sizes], np.cumsum([0] + [n for _, n in sizes]).tolist()))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for b in batch.itertuples(index=False):
-                ids, offsets = unpack_ids(b.data, b.width, 0, b.n_ids), np.asarray(b.offsets)
-                yield pd.DataFrame({"doc_id": pd.array([None if pd.isna(d) else int(d) for d in b.doc_ids], "Int64"),
-                                    "start": shards[b.shard] + b.before + offsets[:-1],
-                                    "ids": [ids[i:j].tobytes() for i, j in zip(offsets[:-1], offsets[1:])]})
+    schema = StructType().add("doc_id", blocks.schema["doc_ids"].dataType.elementType).add("start", LongType()).add("ids", BinaryType())
 
-    return blocks.mapInPandas(run, "doc_id long, start long, ids binary")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                shard, before, width, n_ids, data = (batch.column(c)[i].as_py() for c in ("shard", "before", "width", "n_ids", "data"))
+                ids, offsets = unpack_ids(data, width, 0, n_ids), batch.column("offsets")[i].values.to_numpy()
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_ids")[i].values, pa.array(shards[shard] + before + offsets[:-1]),
+                    pa.array([ids[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())], names=schema.names)
+
+    return blocks.mapInArrow(run, schema)
 
 
 def id_digests(ids: DataFrame) -> DataFrame:

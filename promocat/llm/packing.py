@@ -13,11 +13,12 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-from promocat.llm.words import text_encoder
+from promocat.llm.words import text_encoder, text_groups
 
 SENTENCE_COST, INNER_COST, INNER_STEP = 2, 24, 256
 
@@ -104,19 +105,31 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 4096, end_id: int = 2, bat
 
     Each partition is packed by itself, with at most ``batch_tokens`` and one batch in memory beyond its longest text,
     so nothing is shuffled.  A null or empty text is its end id alone.  Repeated rows are packed as often as they occur.
+    Other columns are ignored.
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.spark_partition_id().alias("part"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, packer, waiting, held = text_encoder(tokenizer, end_id), None, [], 0
-        frame = lambda rows: pd.DataFrame(rows, columns=names)
+    schema = StructType([texts.schema["doc_id"]])
+    for name in ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"):
+        schema = schema.add(name, LongType())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, packer, waiting, held, kinds = text_encoder(tokenizer, end_id), None, [], 0, []
+
+        def frame(pieces: list[tuple]) -> pa.RecordBatch:
+            columns = zip(*pieces) if pieces else [[]] * len(kinds)
+            return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=schema.names)
+
         for batch in batches:
             if packer is None and len(batch):
-                packer = Packer(size, sentence_end_ids(tokenizer, end_id), int(batch["part"].iloc[0]) << 36)
-            for at in range(0, len(batch), 64):
-                own = batch.iloc[at:at + 64]
-                ids, ends = encoder.encode(own["text"].tolist())
-                for doc_id, tokens in zip(own["doc_id"].astype(object), np.split(ids.astype("<u4"), ends[:-1])):
+                packer = Packer(size, sentence_end_ids(tokenizer, end_id), batch.column("part")[0].as_py() << 36)
+                kinds = [batch.column("doc_id").type] + [pa.int64()] * 6
+            at = 0
+            for group in text_groups(t.as_py() for t in batch.column("text")):
+                ids, ends = encoder.encode(group)
+                doc_ids = batch.column("doc_id").slice(at, len(group)).to_pylist()
+                at += len(group)
+                for doc_id, tokens in zip(doc_ids, np.split(ids.astype("<u4"), ends[:-1])):
                     waiting.append((doc_id, 0, tokens, len(tokens)))
                 held += len(ids)
                 if held >= batch_tokens:
@@ -125,6 +138,4 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 4096, end_id: int = 2, bat
         if packer:
             yield frame(packer.add(waiting, last=True))
 
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return texts.mapInPandas(run, f"doc_id {kind}, " + ", ".join(f"{c} long" for c in names[1:]))
+    return texts.mapInArrow(run, schema)

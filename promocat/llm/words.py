@@ -42,12 +42,13 @@ class WordSlots:
         if len(self.numbers) > self.limit:
             self.numbers.clear()
             self.clear()
-        numbers = self.numbers
-        fresh = [w for w in dict.fromkeys(words) if w not in numbers]
-        if fresh:
+        found = list(map(self.numbers.get, words))
+        if None in found:
+            fresh = list(dict.fromkeys(w for w, number in zip(words, found) if number is None))
             self.compute(fresh)
-            numbers.update(zip(fresh, range(len(numbers), len(numbers) + len(fresh))))
-        return np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+            self.numbers.update(zip(fresh, range(len(self.numbers), len(self.numbers) + len(fresh))))
+            found = map(self.numbers.__getitem__, words)
+        return np.fromiter(found, np.int64, len(words))
 
 
 class Chunks:
