@@ -1,25 +1,28 @@
-"""Near copies by SimHash: fingerprints, vantage-point shards, exact links and their components.
+"""Near copies by SimHash: fingerprints, vantage-point trees, exact links and their components.
 
-Each text becomes a 64-bit fingerprint.  A vantage-point tree, built from a bounded sample of fingerprints, deals the
-distinct fingerprints into shards: a node sends those within its radius of its vantage point to one side, the others to
-the far side.  By the triangle inequality two fingerprints at most ``max_bits`` apart can only be parted at a node if
-the inner one lies within ``max_bits`` of the radius, so such a fingerprint also visits the far side and no link is
-lost.  Every shard links its own members exactly, and the links are joined into components over all shards.
+Each text becomes a 64-bit fingerprint.  The bits are cut into ``max_bits + 2`` blocks, so fingerprints at most
+``max_bits`` apart agree on at least two of them.  Every pair of blocks has a vantage-point tree that deals the distinct
+fingerprints into shards by the Hamming distance of those bits alone: fingerprints that agree on them are never parted,
+and each fingerprint visits one shard of every tree, at any size of the input.  A shard searches its own members exactly
+around vantage points of all bits, and the links are joined into components over all shards.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from promocat.sources.tables import work_dir
 
-SAMPLE = 100_000  # fingerprints that shape the tree
+SAMPLE = 10_000  # fingerprints that set the radii of the trees
 SHARD = 2_000  # members that a shard should hold
 EMPTY = np.empty(0, np.int64)
 
@@ -47,13 +50,15 @@ def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id`` and ``fp`` (the fingerprint as a signed long) of each row."""
-    def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    schema = StructType([texts.schema["doc_id"]]).add("fp", LongType())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(t, shingle_words) for t in batch["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fp": found.view(np.int64)})
+            found = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column("text")], np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], names=schema.names)
 
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return texts.mapInPandas(of_batches, texts.select("doc_id", F.lit(0).cast("long").alias("fp")).schema)
+    return texts.mapInArrow(run, schema)
 
 
 def distance(a: np.ndarray, b: np.ndarray | np.int64) -> np.ndarray:
@@ -61,93 +66,87 @@ def distance(a: np.ndarray, b: np.ndarray | np.int64) -> np.ndarray:
     return np.bitwise_count((a ^ b).view(np.uint64)).astype(np.int16)
 
 
+def block_pairs(max_bits: int) -> np.ndarray:
+    """Masks of every two of ``max_bits + 2`` blocks of bits."""
+    edges = np.linspace(0, 64, max_bits + 3).astype(int).tolist()
+    blocks = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
+    return np.array([a | b for a, b in combinations(blocks, 2)], np.uint64).view(np.int64)
+
+
 class VantageTree:
-    """Vantage points and radii over a sample; leaves are shards, with how many of the sample visit each.
+    """A tree over the bits of ``mask`` with one vantage point for each level; its leaves are numbered shards."""
 
-    Members too close to each other to be parted stay in one leaf, however many they are.
-    """
+    def __init__(self, mask: np.int64, sample: np.ndarray, levels: int) -> None:
+        self.mask = mask
+        self.points = np.random.default_rng(levels).integers(-2**63, 2**63 - 1, levels) & mask
+        self.radii = [int(np.median(distance(sample & mask, p))) if len(sample) else 0 for p in self.points]
 
-    def __init__(self, sample: np.ndarray, leaf: int, max_bits: int) -> None:
-        self.nodes: list[tuple] = []
-        self.max_bits = max_bits
-        self._grow(np.sort(sample), max(leaf, 4))
-
-    def _grow(self, members: np.ndarray, leaf: int) -> int:
-        at = len(self.nodes)
-        self.nodes.append((None, len(members)))
-        if len(members) > leaf:
-            point = members[len(members) // 2]
-            far = distance(members, point)
-            radius = int(np.median(far))
-            near, beyond = members[far <= radius], members[far > radius - self.max_bits]
-            if len(near) + len(beyond) < 1.5 * len(members):
-                self.nodes[at] = (point, radius, self._grow(near, leaf), self._grow(beyond, leaf))
-        return at
-
-    def shards(self, fps: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """Each shard that rows of ``fps`` visit: its number, its sample share, and the rows."""
-        open_nodes = [(0, np.arange(len(fps)))] if self.nodes else []
-        while open_nodes:
-            at, rows = open_nodes.pop()
-            node = self.nodes[at]
-            if not len(rows):
-                continue
-            if node[0] is None:
-                yield at, node[1], rows
-                continue
-            point, radius, near, beyond = node
-            far = distance(fps[rows], point)
-            open_nodes += [(near, rows[far <= radius]), (beyond, rows[far > radius - self.max_bits])]
+    def shards(self, fps: np.ndarray) -> np.ndarray:
+        """The shard of each fingerprint: on which side of every radius it lies."""
+        out = np.zeros(len(fps), np.int64)
+        for point, radius in zip(self.points, self.radii):
+            out = 2 * out + (distance(fps & self.mask, point) > radius)
+        return out
 
 
 def linked(fps: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each member of a shard that links to another, and the smallest member its links reach."""
+    """Each member of ``fps`` that links to another, and the smallest member its links reach.
+
+    Members are gathered around vantage points at most ``max_bits`` away.  By the triangle inequality members of two
+    such balls can only link if their centres are at most three times as far apart, and balls that are joined already
+    need no further look, so a dense group costs little.
+    """
     fps = np.unique(fps)
-    root = np.arange(len(fps))
-    for at in range(0, len(fps), 256):
-        left, right = np.nonzero(distance(fps[at:at + 256, None], fps[None, at:]) <= max_bits)
-        left, right = left + at, right + at
-        left, right = left[left < right], right[left < right]
-        while len(left):
-            a, b = root[left], root[right]
-            low, high = np.minimum(a, b), np.maximum(a, b)
-            if (low == high).all():
-                break
-            np.minimum.at(root, high, low)
-            while (root != root[root]).any():
-                root = root[root]
-    own = root != np.arange(len(fps))
-    return fps[own], fps[root[own]]
+    left, balls = np.arange(len(fps)), []
+    while len(left):
+        near = distance(fps[left], fps[left[0]]) <= max_bits
+        balls.append(left[near])
+        left = left[~near]
+    centres, group = fps[[ball[0] for ball in balls]], np.arange(len(balls))
+    for i, ball in enumerate(balls):
+        for j in (np.flatnonzero(distance(centres[i + 1:], centres[i]) <= 3 * max_bits) + i + 1).tolist():
+            if group[i] != group[j] and any((distance(fps[ball[at:at + 256], None], fps[None, balls[j]]) <= max_bits).any()
+                                            for at in range(0, len(ball), 256)):
+                group[group == group[j]] = group[i]
+    of_ball = np.repeat(group, [len(ball) for ball in balls])
+    members = np.concatenate(balls) if balls else EMPTY
+    order = np.lexsort((members, of_ball))
+    members, of_ball = members[order], of_ball[order]
+    first = np.flatnonzero(np.diff(of_ball, prepend=-1)) if len(of_ball) else EMPTY
+    root = np.repeat(members[first], np.diff(first, append=len(members)))
+    own = np.sort(members[members != root])
+    to = np.empty(len(fps), np.int64)
+    to[members] = root
+    return fps[own], fps[to[own]]
 
 
 def links(distinct: DataFrame, max_bits: int = 3, sample_size: int = SAMPLE, shard: int = SHARD) -> DataFrame:
     """Links ``a``-``b`` that connect the same fingerprints as all pairs at most ``max_bits`` apart.
 
-    A shard that the sample shows to be crowded is split into blocks, and each pair of blocks is compared by itself,
-    so that a large group of near copies is spread over tasks.
+    The trees gain a level whenever the fingerprints double, so that a shard holds about ``shard`` of them.
     """
     total = distinct.count()
     rate = min(1.0, sample_size / max(total, 1))
-    picked = distinct.filter(F.pmod(F.xxhash64("fp"), F.lit(1 << 20)) < math.ceil(rate * (1 << 20)))
+    picked = distinct.filter(F.pmod(F.xxhash64("fp"), F.lit(1 << 40)) < math.ceil(rate * (1 << 40)))
     sample = picked.toPandas()["fp"].to_numpy(np.int64)
-    tree = VantageTree(sample, math.ceil(shard * rate), max_bits)
+    levels = max(0, math.ceil(math.log2(max(total, 1) / shard)))
+    trees = [VantageTree(mask, sample, levels) for mask in block_pairs(max_bits)]
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             fps = batch["fp"].to_numpy(np.int64)
-            for at, share, rows in tree.shards(fps):
-                blocks = max(1, round(share / rate / shard / 2))
-                own = (fps[rows].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64) % blocks
-                for other in range(blocks):
-                    yield pd.DataFrame({"shard": at, "low": np.minimum(own, other), "high": np.maximum(own, other),
-                                        "fp": fps[rows]})
+            for number, tree in enumerate(trees):
+                yield pd.DataFrame({"tree": number, "shard": tree.shards(fps), "fp": fps})
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
-        a, b = linked(group["fp"].to_numpy(np.int64), max_bits)
-        return pd.DataFrame({"a": a, "b": b})
-
-    visits = distinct.select("fp").mapInPandas(visit, "shard long, low long, high long, fp long")
-    return visits.groupBy("shard", "low", "high").applyInPandas(link, "a long, b long").distinct()
+        fps = group["fp"].to_numpy(np.int64)
+        same = fps & trees[group["tree"].iloc[0]].mask
+        order = np.argsort(same, kind="stable")
+        found = [linked(part, max_bits) for part in np.split(fps[order], np.flatnonzero(np.diff(same[order])) + 1) if len(part) > 1]
+        return pd.DataFrame({"a": np.concatenate([EMPTY, *(a for a, _ in found)]), "b": np.concatenate([EMPTY, *(b for _, b in found)])})
+
+    visits = distinct.select("fp").mapInPandas(visit, "tree long, shard long, fp long")
+    return visits.groupBy("tree", "shard").applyInPandas(link, "a long, b long").distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:
