@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 
 from promocat.llm.words import WordSlots, text_groups
 
-LETTERS = re.compile(r"[^\W\d_]+")
+# Signs such as ½ and ① count as word characters in patterns, but are no letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
 MARK = "▁"  # begins a word in the vocabulary
 
 
@@ -202,5 +205,6 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     found.append((model.languages[best], float(1 / np.exp(total - total[best]).sum())) if n else ("und", 0.0))
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
-    udf = F.pandas_udf(predict, "lang_pred string, score double")
+    # Marked so that Spark does not predict anew wherever a later step uses the result.
+    udf = F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()
     return docs.select(*kept, udf("text").alias("_found")).select(*kept, "_found.lang_pred", "_found.score")
