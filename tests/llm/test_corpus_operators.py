@@ -207,6 +207,20 @@ def test_many_local_phone_numbers_are_found(spark) -> None:
     assert all(r["clean_text"] == ("call <phone> now" if i % 5 or i % 2 else texts[i]) for i, r in found.items())
 
 
+def test_prose_dates_and_ranges_stay(spark) -> None:
+    # Made-up texts: exact addresses and phone numbers to learn from, and lookalikes to judge.
+    texts = [f"some words about us. write to ana.{i}@mail{i % 9}.example.com or +1 ({200 + i}) 555-{1000 + i} today" for i in range(300)]
+    models = private_data.fit(frame(spark, texts))
+    clean = ["we met (at) noon. We left", "we met (at) noon.We left", "open 2019-2021 and 10.5.2020 12:30", "pages 1200-1250", "1.234.567 people",
+             "score 1234 5678 90", "on 2020-05-10 it cost 1 234 567.50", "call 10.5.2020"]
+    private = ["ask ana.b (at) example.com. We answer", "ask ana.7[at]mail2 [dot] example [dot] com now", "ring (743) 555-3824 now"]
+    found = by_id(private_data.find_private(frame(spark, clean + private), models))
+    assert [found[i]["clean_text"] for i in range(len(found))] == clean + ["ask <email>. We answer", "ask <email> now", "ring <phone> now"]
+    # Without exact matches to learn from, nothing but those is found.
+    found = by_id(private_data.find_private(frame(spark, private), private_data.fit(frame(spark, clean))))
+    assert [found[i]["clean_text"] for i in range(3)] == private
+
+
 def test_text_counts_match_plain_counts(spark) -> None:
     texts = made_up()
     found = by_id(outliers.judge_quality(frame(spark, texts)))
