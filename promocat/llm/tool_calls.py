@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -11,28 +12,76 @@ from pyspark.sql import functions as F
 
 from promocat.sources.tables import work_dir
 
-TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict}
-
-
-def argument_errors(arguments: object, schema: dict) -> list[str]:
-    """What is wrong with call arguments under a JSON schema's ``properties``, ``required`` and ``additionalProperties``."""
-    if not isinstance(arguments, dict):
-        return ["arguments: not an object"]
-    known = schema.get("properties", {})
-    errors = [f"{name}: missing" for name in schema.get("required", []) if name not in arguments]
-    for name, value in arguments.items():
-        kind = known.get(name, {}).get("type")
-        if name not in known:
-            errors += [f"{name}: unknown"] if schema.get("additionalProperties") is False else []
-        elif kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) != (kind == "boolean")):
-            errors.append(f"{name}: not {kind}")
-        elif "enum" in known[name] and value not in known[name]["enum"]:
-            errors.append(f"{name}: not allowed")
+TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
+STRINGS, BRACKETS, LONE = re.compile(r'"(?:[^"\\]|\\.)*"', re.S), re.compile(r"[\[\]{}]"), re.compile("[\ud800-\udfff]")
+DEEPEST = 100  # levels of nested JSON that are read; deeper arguments are reported as invalid
+
+
+def has_type(value: object, kind: str) -> bool:
+    if kind == "integer" and isinstance(value, float):
+        return value.is_integer()
+    return kind not in TYPES or isinstance(value, TYPES[kind]) and isinstance(value, bool) == (kind == "boolean")
+
+
+def schema_errors(value: object, schema: object, path: str = "arguments") -> list[str]:
+    """What is wrong with a JSON value under a schema: type (one or several), enum, properties, required,
+    additionalProperties and items, at every level.  Other keywords are not checked; the schema ``false`` allows nothing."""
+    if not isinstance(schema, dict):
+        return [f"{path}: not allowed"] if schema is False else []
+    kinds = schema.get("type") or []
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(has_type(value, kind) for kind in kinds):
+        return [f"{path}: not {' or '.join(kinds)}"]
+    errors = []
+    if "enum" in schema and not any(value == e and isinstance(value, bool) == isinstance(e, bool) for e in schema["enum"]):
+        errors.append(f"{path}: not allowed")
+    if isinstance(value, dict):
+        known, others = schema.get("properties") or {}, schema.get("additionalProperties", True)
+        errors += [f"{path}.{name}: missing" for name in schema.get("required") or [] if name not in value]
+        for name, inner in value.items():
+            if name not in known and others is False:
+                errors.append(f"{path}.{name}: unknown")
+            else:
+                errors += schema_errors(inner, known.get(name, others), f"{path}.{name}")
+    elif isinstance(value, list):
+        for i, inner in enumerate(value):
+            errors += schema_errors(inner, schema.get("items"), f"{path}[{i}]")
     return sorted(errors)
 
 
+def depth_of(text: str) -> int:
+    """How many brackets are open at once in a JSON text, those inside strings left out."""
+    deepest = level = 0
+    for mark in BRACKETS.findall(STRINGS.sub("", text)):
+        level += 1 if mark in "[{" else -1
+        deepest = max(deepest, level)
+    return deepest
+
+
+def read_arguments(text: str | None) -> tuple[object, list[str]]:
+    """The arguments of a call and what keeps them from being read; numbers beyond a double count as unreadable."""
+    try:
+        if depth_of(text or "") > DEEPEST:
+            return None, ["arguments: nested too deeply"]
+        value = json.loads(text or "null", parse_constant=not_json)
+        canonical(value)
+    except ValueError:
+        return None, ["arguments: not JSON"]
+    return value, [] if isinstance(value, dict) else ["arguments: not an object"]
+
+
+def not_json(name: str) -> None:
+    raise ValueError(name)
+
+
+def writable(text: str) -> str:
+    """``text`` with halves of surrogate pairs, which UTF-8 cannot hold, escaped."""
+    return LONE.sub(lambda m: f"\\u{ord(m[0]):04x}", text)
+
+
 def canonical(value: object) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    """JSON with sorted keys and no blanks."""
+    return writable(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
 
 
 def call_depths(calls: DataFrame) -> DataFrame:
@@ -84,12 +133,9 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -
     def write(call_id: pd.Series, name: pd.Series, arguments: pd.Series, content: pd.Series, called: pd.Series) -> pd.DataFrame:
         rows = []
         for i, tool, text, answer, is_call in zip(call_id, name, arguments, content, called):
-            try:
-                value = json.loads(text or "null", parse_constant=lambda c: None)
-            except ValueError:
-                value = None
-            errors = [] if not is_call else argument_errors(value, schemas[tool]) if tool in schemas else [f"{tool}: unknown tool"]
-            rows.append((errors, canonical({"id": i, "name": tool, "arguments": value, "result": answer})))
+            value, wrong = read_arguments(text)
+            errors = [] if not is_call else wrong or (schema_errors(value, schemas[tool]) if tool in schemas else [f"{tool}: unknown tool"])
+            rows.append(([*map(writable, errors)], canonical({"id": i, "name": tool, "arguments": value, "result": answer})))
         return pd.DataFrame(rows, columns=["errors", "message"])
 
     write.__annotations__ = dict.fromkeys(["call_id", "name", "arguments", "content", "called"], pd.Series) | {"return": pd.DataFrame}

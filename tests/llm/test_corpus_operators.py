@@ -285,6 +285,27 @@ def test_tool_calls(spark) -> None:
     assert found["c1"]["message"] == '{"arguments":{"a":2,"b":1},"id":"c1","name":"add","result":"3"}'
 
 
+def test_odd_arguments_stop_no_job(spark) -> None:
+    # Invented calls: numbers beyond a double, half a surrogate pair, deep nesting, and schemas of every level.
+    schema = {"type": "object", "required": ["to"], "additionalProperties": False, "properties": {
+        "to": {"type": ["string", "null"]}, "n": {"enum": [1, 2]}, "way": {"type": None}, "tags": {"type": "array", "items": {"type": "integer"}},
+        "at": {"type": "object", "properties": {"x": {"type": "number"}}, "required": ["x"]}}}
+    expected = {
+        '{"to": 1e999}': ["arguments: not JSON"], '{"to": NaN}': ["arguments: not JSON"], '{"to": ' + "[" * 5_000 + "]" * 5_000 + "}": ["arguments: nested too deeply"],
+        r'{"to": "\ud800"}': [], r'{"to": "a", "\ud800": 1}': [r"arguments.\ud800: unknown"], '{"to": null, "way": 1}': [], '{"to": "[[{", "n": 2}': [],
+        '{"n": true}': ["arguments.n: not allowed", "arguments.to: missing"], '{"to": 5}': ["arguments.to: not string or null"],
+        '{"to": "a", "tags": [1, 2.0, "3", false]}': ["arguments.tags[2]: not integer", "arguments.tags[3]: not integer"],
+        '{"to": "a", "at": {"x": "1"}}': ["arguments.at.x: not number"], '{"to": "a", "at": {}}': ["arguments.at.x: missing"],
+        "[1]": ["arguments: not an object"], "": ["arguments: not an object"], "{": ["arguments: not JSON"]}
+    rows = [(1, f"c{i}", "send", text, None) for i, text in enumerate(expected)]
+    calls = spark.createDataFrame(rows, "conv_id long, call_id string, name string, arguments string, after string")
+    none = spark.createDataFrame([], "conv_id long, call_id string, content string")
+    found = {r["call_id"]: r for r in tool_calls.link_calls(calls, none, {"send": schema}).collect()}
+    assert [found[f"c{i}"]["errors"] for i in range(len(rows))] == list(expected.values())
+    assert found["c3"]["message"] == r'{"arguments":{"to":"\ud800"},"id":"c3","name":"send","result":null}'
+    assert tool_calls.link_calls(calls.limit(0), none, {}).count() == 0
+
+
 def test_no_call_or_result_is_lost(spark) -> None:
     # Invented calls and results: reused and missing identifiers, a result without a call, and one exact copy.
     rows = [(1, "a", "add", '{"a": 1}', None), (1, "a", "add", '{"a": 2}', None), (1, "a", "add", '{"a": 2}', None),
