@@ -67,6 +67,33 @@ def test_contamination_matches_plain_search(spark) -> None:
             len(own), len(hit), len(named), digest, bool(hit) and 20 * len(hit) >= len(own)), i
 
 
+def test_near_passages_match_plain_search(spark) -> None:
+    pick = random.Random(11)
+    vocabulary = ["".join(pick.choices("abcdefgh", k=3)) for _ in range(300)]
+    words = lambda n: pick.choices(vocabulary, k=n)
+    long = words(60)
+    items = {1: long, 2: words(13), 3: words(5), 4: ["only", "here"], 5: [long[0]], 6: words(20) + ["unseen"] + words(20)}
+    changed = [w if k % 6 else "other" for k, w in enumerate(long)]
+    texts = [words(40) + long[20:33] + words(40), words(9) + changed + words(9), items[2][:6] + words(17) + items[2][6:], items[6][10:20] + items[6][21:31],
+             items[2][:1] + words(40) + items[2][1:], [], long[:1], *[words(pick.randint(1, 400)) for _ in range(60)]]
+    found = by_id(decontaminate.contamination(frame(spark, [" ".join(t) for t in texts]), spark.createDataFrame(
+        [(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")))
+    counts = Counter(w for t in texts for w in t)
+    for i, text in enumerate(texts):
+        near = set()
+        for item, own in items.items():
+            size = min(13, len(own))
+            for k in range(len(own) - size + 1):
+                window = own[k:k + size]
+                rare = sorted({(counts[w], w) for w in window if counts[w]})[:2]
+                first = [k + window.index(w) for _, w in rare]
+                shifts = [[p - place for p, t in enumerate(text) if t == w] for place, (_, w) in zip(first, rare)]
+                if any(text[p:p + size] == window for p in range(len(text))) or len(rare) == 2 and any(abs(a - b) < 32 for a in shifts[0] for b in shifts[1]):
+                    near.add(item)
+        assert found[i]["n_near_items"] == len(near), i
+    assert found[0]["n_near_items"] and found[1]["n_near_items"] and found[1]["n_hit"] == 0
+
+
 def test_near_copies_match_all_pairs(spark) -> None:
     texts = made_up(n=80)
     texts += [texts[40] + " end", texts[8] + " end", texts[8] + " other end"]
