@@ -129,19 +129,24 @@ def oriente(records: DataFrame, places: DataFrame, vocab: DataFrame) -> DataFram
     return one_listing(rows, ["title", "discount_text", "card_type", "location_id", "valid_days"])
 
 
+def section_branches(text: Column) -> Column:
+    """Branches that a page text lists between ``Locales:`` and ``Condiciones:``, one to a line or sentence."""
+    names = F.split(F.regexp_extract(text, r"(?is)Locales:(.*?)Condiciones:", 1), r"[\n\r.]+")
+    return F.filter(F.transform(names, trim_blanks), lambda n: n != "")
+
+
 def central(records: DataFrame, places: DataFrame, vocab: DataFrame) -> DataFrame:
     """One row per branch: listed branches and addresses joined by ``y``, else a section of the page text, else one place."""
     rows = positive(prepared(records, places, vocab), first_int("discount_number"))
     address, text = F.coalesce("address", F.lit("")), F.coalesce("raw_text", F.lit(""))
     branch = lambda name, own, days: F.struct(name.alias("name"), F.lit(own).alias("own"), days.cast("string").alias("days"))
     empty = F.array().cast("array<struct<name:string,own:boolean,days:string>>")
-    several = lambda names: F.transform(F.filter(F.transform(names, trim_blanks), lambda n: n != ""), lambda n: branch(n, True, F.lit(None)))
 
     listed = F.transform("location_details", lambda b: branch(F.coalesce(b["location"], F.lit("")), True, b["days"]))
     listed = F.when(~key(F.get("location_details", F.lit(0))["location"]).contains("excluye"), listed)
     around = F.transform(F.split(address, "(?i) y ", 2), lambda n: branch(trim_blanks(n), True, F.lit(None)))
     joined = F.when(address.rlike("(?i) y | / "), around)
-    section = several(F.split(F.regexp_extract(text, r"(?is)Locales:(.*?)Condiciones:", 1), r"[\n\r.]+"))
+    section = F.transform(section_branches(text), lambda n: branch(n, True, F.lit(None)))
     known = F.concat(F.coalesce(listed, empty), F.coalesce(joined, empty))
     single = F.array(branch(F.coalesce("location", F.lit("")), False, F.lit(None)))
     chosen = F.when(F.size(known) > 0, known).when(F.size(section) > 0, section).otherwise(single)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from promocat.functions.days import parse_day_label
 from promocat.operators import pages as pg, quality, titles
 from promocat.operators.places import DEFAULT_PLACE, EVERY_BRANCH, match_place_exact, match_place_longest
+from promocat.operators.source_offers import section_branches
 from promocat.plans import build, source_jobs
 from promocat.sources.tables import records, table
 
@@ -84,23 +85,20 @@ def route_unmatched(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explode_branches(spark: SparkSession, root: str) -> DataFrame:
-    """One row per branch: structured branches (their own days replace the offer's), an
-    address with digits split on `` y ``, or the single place."""
-    feed = records(spark, root, ["source", "location", "address", "location_details", "active_days"])
+    """One row per branch: structured branches (their own days replace the offer's), an address with digits split on
+    `` y ``, the branches that a section of the page text lists, or the single place."""
+    feed = records(spark, root, ["source", "location", "address", "location_details", "active_days", "raw_text"])
     offer_days = F.array_join("active_days", ",")
+    at = lambda name, days=offer_days: F.struct(name.alias("location"), days.alias("days"))
     structured = F.transform(F.filter("location_details", lambda b: b["location"].isNotNull()),
-                             lambda b: F.struct(b["location"].alias("location"),
-                                                F.coalesce(b["days"], offer_days).alias("days")))
-    split_addr = F.transform(F.split("address", r"\s+y\s+", 2),
-                             lambda a: F.struct(a.alias("location"), offer_days.alias("days")))
-    single = F.array(F.struct(F.col("location").alias("location"), offer_days.alias("days")))
-    branches = F.when(F.size(structured) > 0, structured) \
-        .when(F.col("address").rlike("[0-9]") & F.col("address").rlike(r"\s+y\s+"), split_addr) \
-        .otherwise(single)
-    is_multi = (F.size(structured) > 0) | (F.col("address").rlike("[0-9]") & F.col("address").rlike(r"\s+y\s+"))
-    return feed.select("record_id", F.coalesce(is_multi, F.lit(False)).alias("is_multi"),
-                       F.posexplode(branches).alias("branch_pos", "_b")) \
-        .select("record_id", "branch_pos", "_b.location", "_b.days", "is_multi")
+                             lambda b: at(b["location"], F.coalesce(b["days"], offer_days)))
+    joined = F.when(F.col("address").rlike("[0-9]") & F.col("address").rlike(r"\s+y\s+"),
+                    F.transform(F.split("address", r"\s+y\s+", 2), lambda name: at(name)))
+    section = F.transform(section_branches(F.col("raw_text")), lambda name: at(name))
+    several = F.get(F.filter(F.array(structured, joined, section), lambda found: F.size(found) > 0), F.lit(0))
+    return (feed.select("record_id", several.isNotNull().alias("is_multi"),
+                        F.posexplode(F.coalesce(several, F.array(at(F.col("location"))))).alias("branch_pos", "_b"))
+            .select("record_id", "branch_pos", "_b.location", "_b.days", "is_multi"))
 
 
 def quality_checks(spark: SparkSession, root: str, allow_empty: tuple[str, ...] = ("litoral", "valle")) -> DataFrame:
