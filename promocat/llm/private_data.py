@@ -189,8 +189,7 @@ def fit(docs: DataFrame, sample_docs: int = 20_000, per_text: int = 50, precisio
     which the texts hold no exact match gets no model, and none of its lookalikes is accepted.
     """
     rate = min(1.0, 2 * sample_docs / max(docs.count(), 1))
-    chosen = (docs.select("text").filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) <= rate * 1_000_003)
-              .dropDuplicates(["text"]))
+    chosen = docs.select("text").filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) <= rate * 1_000_003)
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -200,8 +199,9 @@ def fit(docs: DataFrame, sample_docs: int = 20_000, per_text: int = 50, precisio
                     yield pd.DataFrame({"order": [zlib.crc32(text.encode("utf-8", "replace"))], "rows": [
                         [{"kind": k, "y": y, "x": x} for k, y, x in rows[::-(-len(rows) // per_text)]]]})
 
+    # Copies of a text have the same number and rows; merged here, only candidates are shuffled, not texts.
     found = (chosen.mapInPandas(collect, "order long, rows array<struct<kind string, y int, x array<double>>>")
-             .orderBy("order", "rows").limit(sample_docs).select(F.inline("rows")).toPandas())
+             .dropDuplicates(["order"]).orderBy("order").limit(sample_docs).select(F.inline("rows")).toPandas())
     models = {}
     for kind, rows in found.groupby("kind"):
         if rows["y"].any():
