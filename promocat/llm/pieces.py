@@ -67,7 +67,8 @@ class PieceTable:
                 own = MARKED_WORD.findall(" " + text.replace(MARKER, " "))  # the model takes both alike
                 counts[i] = len(own)
                 words += own
-        ids, ends = self.chunks.take(self.slots.of(words))
+        numbers = self.slots.of(words)  # may start the table anew, so only then are its chunks looked up
+        ids, ends = self.chunks.take(numbers)
         return ids, np.diff(np.concatenate([[0], ends])[np.cumsum(counts)], prepend=0)
 
 

@@ -46,6 +46,13 @@ def test_table_starts_anew_without_changing_ids(model, monkeypatch) -> None:
         assert table.encode([text, "rain", text])[0].tolist() == table.model.encode(text or "") + table.model.encode("rain") + table.model.encode(text or "")
 
 
+def test_too_many_words_start_the_table_anew_without_changing_ids(model) -> None:
+    table = pieces.PieceTable(model)
+    table.slots.limit = 20
+    for text in texts():
+        assert table.encode([text])[0].tolist() == table.model.encode(text or ""), text
+
+
 def test_whole_texts_when_pieces_may_cross_words(model) -> None:
     table = pieces.PieceTable(model)
     expected = [table.encode([t])[0].tolist() for t in ODD]
