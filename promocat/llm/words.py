@@ -7,11 +7,14 @@ computed once for each distinct word a task meets and then looked up.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 
+KEEPS_CASE = re.compile(rb"<\||[A-Z][\x80-\xff]")
+
 
 def text_groups(texts: Iterable, characters: int = 2_000_000) -> Iterator[list]:
     """Consecutive texts in lists of about so many characters, so that their new words are computed together."""
@@ -77,7 +80,8 @@ class TextEncoder:
 
     A tokenizer that drops white space and never looks across it gives a text the ids of its words one after another;
     such a text is split at ASCII white space and each distinct word is encoded once.  Any other tokenizer encodes whole
-    texts.  A-Z are lower-cased first where the tokenizer does the same, except in texts that may spell a special token.
+    texts.  A-Z are lower-cased first where the tokenizer does the same, except in texts that may spell a special token or put a
+    mark on a capital letter: some marks join the small letter alone into one character.
     """
 
     def __init__(self, path: str, end_id: int) -> None:
@@ -110,10 +114,11 @@ class TextEncoder:
         words, counts = [], np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
             if text:
-                own = (text.lower() if self.lower and b"<|" not in text else text).split()
+                own = (text.lower() if self.lower and not KEEPS_CASE.search(text) else text).split()
                 counts[i] = len(own)
                 words += own
-        ids, ends = self.chunks.take(self.slots.of(words))
+        numbers = self.slots.of(words)  # may start the table anew, so only then are its chunks looked up
+        ids, ends = self.chunks.take(numbers)
         of_text = np.concatenate([[0], ends])[np.cumsum(counts)]
         return np.insert(ids, of_text, self.end_id), of_text + np.arange(1, len(texts) + 1)
 

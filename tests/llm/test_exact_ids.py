@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pytest
 
-from promocat.llm import bit_packing, language, near_copies, packing
+from promocat.llm import bit_packing, language, near_copies, packing, words
 
 IDS = [None, 2**60 + 1, 2**60 + 2]
 
@@ -32,6 +32,13 @@ def test_text_ids_and_empty_tables(spark, tmp_path) -> None:
     assert packing.pack(named.limit(0), tokenizer).count() == near_copies.near_copies(named.limit(0)).count() == 0
 
 
+def test_ids_of_words_equal_those_of_whole_texts() -> None:
+    encoder = words.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2)
+    encoder.slots.limit = 3  # the word table starts anew for almost every text
+    for text in ["Rain and STONE", "H\u0331 T\u0308at J\u030c w\u030a", "", "one two three four", "four <|endoftext|> TWO", "MÁS rain"]:
+        assert encoder.encode([text.encode()])[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids + [2], text
+
+
 def test_number_signs_are_no_letters(spark) -> None:
     model = language.fit(spark.createDataFrame([("la lluvia y la piedra", "es"), ("the rain and the stone", "en")], "text string, lang string"))
     found = language.identify(spark.createDataFrame([("½",), ("² ①",), ("la lluvia ½",)], "text string"), model)
