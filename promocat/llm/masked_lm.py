@@ -15,8 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from promocat.llm.words import text_encoder, text_groups
 from promocat.sources.tables import work_dir
@@ -107,20 +109,22 @@ class MaskedModel:
 
 def token_table(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id`` and the token ``ids`` of each row of ``docs`` (doc_id, text), stored; a null text has none."""
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    texts = docs.select("doc_id", (F.monotonically_increasing_id() % TURNS[-1]).alias("turn"), F.col("text").cast("binary").alias("ids"))
+    schema = StructType(texts.schema.fields[:-1]).add("ids", ArrayType(IntegerType()))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer, 0)
         for batch in batches:
-            rows = []
-            for texts in text_groups(batch):
-                ids, ends = encoder.encode(texts)
-                rows += [own[:-1].astype(np.int32) for own in np.split(ids, ends[:-1])]
-            yield pd.Series(rows, dtype=object)
+            at, others = 0, batch.columns[:-1]
+            for group in text_groups(t.as_py() for t in batch.columns[-1]):
+                ids, ends = encoder.encode(group)
+                offsets = np.concatenate([[0], ends - np.arange(1, len(ends) + 1)])  # without the end ids
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.delete(ids, ends - 1).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([*(c.slice(at, len(group)) for c in others), lists], names=schema.names)
+                at += len(group)
 
-    encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
     path = f"{work_dir(docs.sparkSession, 'masked-tokens')}/ids"
-    udf = F.pandas_udf(encode, "array<int>")
-    (docs.select("doc_id", F.col("text").cast("binary").alias("text"), (F.monotonically_increasing_id() % TURNS[-1]).alias("turn"))
-     .select("doc_id", "turn", udf("text").alias("ids")).write.parquet(path))
+    texts.mapInArrow(encode, schema).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
