@@ -12,9 +12,11 @@ import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -182,6 +184,12 @@ class WordScorer:
         return np.array(counts), self.model.priors + sums[ends] - sums[ends - counts]
 
 
+@lru_cache(maxsize=1)
+def word_scorer(shared: Broadcast) -> WordScorer:
+    """One scorer for each worker process and model, so that its words last over tasks."""
+    return WordScorer(shared.value)
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (the share of the best language, 0 to 1), from the text alone.
 
@@ -193,7 +201,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
-        scorer = WordScorer(model) if model.languages else None
+        scorer = word_scorer(shared) if model.languages else None
         for batch in batches:
             found = []
             for texts in text_groups(batch):

@@ -45,6 +45,15 @@ def test_number_signs_are_no_letters(spark) -> None:
     assert {r["text"]: r["lang_pred"] for r in found.collect()} == {"½": "und", "² ①": "und", "la lluvia ½": "es"}
 
 
+def test_word_scores_last_over_tasks_but_not_over_models(spark) -> None:
+    texts = spark.createDataFrame([("la lluvia y la piedra",), ("the rain and the stone",)] * 8, "text string").repartition(8)
+    for first, second in [("es", "en"), ("b", "a")]:
+        model = language.fit(spark.createDataFrame([("la lluvia y la piedra", first), ("the rain and the stone", second)], "text string, lang string"))
+        assert {(r["text"][:2], r["lang_pred"]) for r in language.identify(texts, model).collect()} == {("la", first), ("th", second)}
+        shared = spark.sparkContext.broadcast(model)
+        assert language.word_scorer(shared) is language.word_scorer(shared)
+
+
 def test_dense_groups_and_chains() -> None:
     pick = np.random.default_rng(6)
     for _ in range(30):
