@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from promocat.llm.words import WordSlots, text_groups
 
 # Signs such as ½ and ① count as word characters in patterns, but are no letters.
-NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+NUMBER_SIGNS = {c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal()}
+LETTERS = re.compile(r"[^\W\d_]+")
 MARK = "▁"  # begins a word in the vocabulary
 
 
@@ -32,6 +32,14 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def letter_words(text: str) -> list[str]:
+    """All runs of letters, in small letters."""
+    text = text.lower()
+    for sign in NUMBER_SIGNS.intersection(text):  # in the pattern, so many signs would slow down every character
+        text = text.replace(sign, " ")
+    return LETTERS.findall(text)
+
+
 @dataclass
 class LanguageModel:
     """Languages, the log share of each, and the log probability of each piece (rows) in each language."""
@@ -64,7 +72,7 @@ def fit(labelled: DataFrame, vocabulary: str | None = None, docs_per_language: i
         model = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                words = Counter(w for t in texts for w in LETTERS.findall(t.lower()))
+                words = Counter(w for t in texts for w in letter_words(t))
                 pieces: Counter = Counter()
                 for ids, n in zip(model.encode(list(words), num_threads=1), words.values()):
                     for i in ids:
@@ -175,7 +183,7 @@ class WordScorer:
         """How many words each text has, and its log probability with each language."""
         words, counts = [], []
         for text in texts:
-            own = LETTERS.findall(text.lower()) if text else []
+            own = letter_words(text) if text else []
             counts.append(len(own))
             words += own
         slots = self.slots.of(words)

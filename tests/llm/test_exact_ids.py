@@ -39,6 +39,23 @@ def test_ids_of_words_equal_those_of_whole_texts() -> None:
         assert encoder.encode([text.encode()])[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids + [2], text
 
 
+def test_ids_beside_marks_and_blanks() -> None:
+    encoder = words.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2)
+    pick = np.random.default_rng(3)
+    parts = ["rain", "Stone", "É", "mañana", "ß", "\u0130", "\u0345", "我们", "½", "7", "'s", "'", "''ll", "&&&", "…", ".", "-", "<", "|>", "\u0338", " ", "  ",
+             "\n", "\t", "\u00a0", "\u2003", "\x1c", "\x00", "\ufffd"]
+    texts = ["".join(pick.choice(parts, 12)) for _ in range(3_000)] + [""]
+    ids, ends = encoder.encode([None, *(t.encode() for t in texts)])
+    whole = [encoder.tokenizer.encode(t, add_special_tokens=False).ids + [2] for t in ["", *texts]]
+    assert [own.tolist() for own in np.split(ids, ends[:-1])] == whole
+    assert {b"rain", b"&&&"} <= encoder.slots.numbers.keys() and b"rain&&&" not in encoder.slots.numbers
+
+
+def test_letter_words_end_at_number_signs() -> None:
+    assert language.letter_words("Lluvia½piedra_x² ÁRBOL3a\u0301") == ["lluvia", "piedra", "x", "árbol", "a"]
+    assert len(language.LETTERS.pattern) < 20  # a long list of signs in it slows down every character
+
+
 def test_number_signs_are_no_letters(spark) -> None:
     model = language.fit(spark.createDataFrame([("la lluvia y la piedra", "es"), ("the rain and the stone", "en")], "text string, lang string"))
     found = language.identify(spark.createDataFrame([("½",), ("² ①",), ("la lluvia ½",)], "text string"), model)
