@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from promocat.operators import pages
 from promocat.plans import build_jobs
 
 
@@ -16,3 +17,13 @@ def test_addresses_of_venue_pages(spark, data_dir) -> None:
     rows = build_jobs.extract_addresses(spark, f"{data_dir}/sf0.01").filter("url like '%/bistro-pewen-rapor' and page_id = 3").collect()
     assert [(r["kind"], r["value"]) for r in sorted(rows, key=lambda r: r["pos"])] == [
         ("branch", "Calle Tres Robles 7760"), ("branch", "Av. del Mar 2442"), ("branch", "Av. Los Aromos 1548")]
+
+
+def test_markup_is_read_once_for_all_fields_of_a_page(spark) -> None:
+    fields = "page_id long, url string, source string, page_kind string, http_status int, html string"
+    page = '<nav></nav><a class="promo" title="Sol" data-id="7"></a>Sol - Calle 5. 20% los lunes<div class="banner"><h1>Sol</h1></div>'
+    stored = spark.createDataFrame([(i, "u", "s", kind, 200, page) for i, kind in enumerate(["detail", "terms"])], fields)
+    for found in (pages.extract_detail_pages(stored), pages.extract_terms(stored)):
+        assert [r["title"] for r in found.collect()] == ["Sol"]
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert 1 <= plan.count("<style") <= 2  # once for the fields, once to choose the pages
