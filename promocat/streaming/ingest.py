@@ -16,13 +16,14 @@ from pyspark.sql.types import StructType
 
 
 def ingest_feed_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                       schema: StructType, max_files_per_batch: int = 1000, writers_per_day: int = 4) -> None:
+                       schema: StructType, max_bytes_per_batch: int = 256 << 20, writers_per_day: int = 4) -> None:
     """Process every file now in ``source_dir`` and stop (``availableNow``).
 
     Rerunning with the same ``checkpoint_dir`` picks up only files that
-    arrived since; the deduplication state survives the restart.
+    arrived since; the deduplication state survives the restart.  A batch takes
+    about ``max_bytes_per_batch`` of files, so what a task reads does not grow with the drop.
     """
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch)
+    stream = (spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_batch)
               .parquet(source_dir))
     # Each (source, dt) is written by ``writers_per_day`` tasks chosen by record id: a batch
     # writes a few files per day and source instead of one per state partition, and a source

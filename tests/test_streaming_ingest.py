@@ -7,6 +7,7 @@ first and holds a record twice, and one record is scraped a day before its date.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from promocat.streaming.ingest import ingest_counts, ingest_feed_stream
@@ -70,3 +71,13 @@ def test_one_run_gives_the_same_counts(spark):
     _drop(spark, SECOND, arrivals)
     ingest_feed_stream(spark, arrivals, sink, checkpoint, schema)
     assert _counts(spark, sink) == expected()
+
+
+def test_a_large_drop_is_taken_in_several_batches(spark):
+    scratch = tempfile.mkdtemp(prefix="ingest-test-")
+    arrivals, sink, checkpoint = f"{scratch}/arrivals", f"{scratch}/landed", f"{scratch}/checkpoint"
+    _drop(spark, FIRST, arrivals)
+    _drop(spark, SECOND, arrivals)
+    ingest_feed_stream(spark, arrivals, sink, checkpoint, spark.createDataFrame([], SCHEMA).schema, max_bytes_per_batch=1)
+    assert _counts(spark, sink) == expected()
+    assert len([f for f in os.listdir(f"{checkpoint}/commits") if f.isdigit()]) == 4  # one for each file
