@@ -25,7 +25,8 @@ from promocat.sources.tables import work_dir
 
 OFFSETS = (-2, -1, 1, 2)
 GROUPS, HIDDEN, BATCH = 64, 32, 8_192
-BLOCK = 2_048  # rows of a table that are merged at a time
+BLOCK = 32  # rows of a table that are merged at a time: few, since Spark hands on ten thousand such blocks at once
+SLAB = 64 * BLOCK
 TURNS = (0, 1, 8, 64)  # copies are merged after the rows of each range of turns, early ones soon, so that they stay alike
 
 
@@ -55,48 +56,60 @@ class MaskedModel:
         """The neighbours and the token at every place of all texts, by number."""
         beyond = np.full(2, len(self.numbers))
         row = np.concatenate([beyond, *(part for t in texts for part in (self.numbers[t], beyond))])
+        row = row.astype(np.min_scalar_type(len(self.numbers)))  # small numbers are sorted faster
         at = np.flatnonzero(row < len(self.numbers))
         return np.stack([row[at + k] for k in OFFSETS]), row[at]
 
     def log_probs(self, x: np.ndarray, y: np.ndarray, rate: float = 0.0) -> np.ndarray:
         """Log probability of each token ``y`` between the neighbours ``x``; a ``rate`` above 0 also trains on them."""
         *tables, groups, tokens = self.weights
+        order = np.argsort(y, kind="stable")  # the tokens of a group lie together
+        x, y = x.take(order, axis=1), y[order].astype(np.int64)
         hidden = np.ones((len(y), HIDDEN + 1), np.float32)
-        hidden[:, :-1] = np.tanh(sum(table[k] for table, k in zip(tables, x)))
-        back, logs = np.zeros_like(hidden), np.zeros(len(y), np.float32)
+        inner = tables[0].take(x[0], axis=0)
+        for table, near in zip(tables[1:], x[1:]):
+            inner += table.take(near, axis=0)
+        np.tanh(inner, out=hidden[:, :-1])
+        back, logs = np.zeros_like(inner), np.zeros(len(y), np.float32)
 
-        def choose(rows: np.ndarray | slice, level: int, options: slice, chosen: np.ndarray) -> None:
+        def choose(rows: slice, level: int, options: slice, chosen: np.ndarray) -> None:
             out, values = self.weights[level][options], hidden[rows]
-            scores = values @ out.T
-            scores -= scores.max(axis=1, keepdims=True)
-            picked = scores[np.arange(len(chosen)), chosen]
+            scores = out @ values.T  # a column for each place, so that sums over the options run along rows
+            scores -= scores.max(axis=0)
+            right = chosen, np.arange(len(chosen))
+            picked = scores[right]
             np.exp(scores, out=scores)
-            total = scores.sum(axis=1)
+            total = scores.sum(axis=0)
             logs[rows] += picked - np.log(total)
             if rate:
-                scores /= total[:, None]
-                scores[np.arange(len(chosen)), chosen] -= 1
-                back[rows] += scores @ out
-                self._move(level, options, scores.T @ values, rate)
-
-        group = np.searchsorted(self.starts, y, side="right") - 1
-        choose(slice(None), -2, slice(None), group)
-        order = np.argsort(group, kind="stable")
-        ends = np.cumsum(np.bincount(group, minlength=len(groups)))
-        for g in np.flatnonzero((np.diff(ends, prepend=0) > 0) & (np.diff(self.starts) > 1)):
-            rows = order[ends[g - 1] if g else 0:ends[g]]
+                scores /= total
+                scores[right] -= 1
+                back[rows] += scores.T @ out[:, :-1]
+                self._move(level, options, scores @ values, rate)
+
+        ends = np.searchsorted(y, self.starts)
+        choose(slice(None), -2, slice(None), np.repeat(np.arange(len(groups)), np.diff(ends)))
+        for g in np.flatnonzero((np.diff(ends) > 0) & (np.diff(self.starts) > 1)):
+            rows = slice(ends[g], ends[g + 1])
             choose(rows, -1, slice(self.starts[g], self.starts[g + 1]), y[rows] - self.starts[g])
         if rate:
-            inner = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
+            np.square(hidden[:, :-1], out=inner)
+            np.subtract(1, inner, out=inner)
+            back *= inner
             for k, near in enumerate(x):
                 by = np.argsort(near, kind="stable")
-                first = np.flatnonzero(np.diff(near[by], prepend=-1))
-                self._move(k, near[by][first], np.add.reduceat(inner[by], first), rate)
-        return logs
+                near = near[by].astype(np.int64)
+                first = np.flatnonzero(np.diff(near, prepend=-1))
+                pairs = back.take(by, axis=0).view(np.complex64)  # adds two columns at once
+                self._move(k, near[first], np.add.reduceat(pairs, first).view(np.float32), rate)
+        unsorted = np.empty_like(logs)
+        unsorted[order] = logs
+        return unsorted
 
     def _move(self, table: int, rows: np.ndarray | slice, gradient: np.ndarray, rate: float) -> None:
-        self.moved[table][rows] += (gradient ** 2).mean(axis=1)
-        self.weights[table][rows] -= rate * gradient / np.sqrt(self.moved[table][rows])[:, None]
+        self.moved[table][rows] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+        gradient *= (rate / np.sqrt(self.moved[table][rows]))[:, None]
+        self.weights[table][rows] -= gradient
 
     def train(self, texts: list[np.ndarray], passes: int, rate: float = 0.1) -> None:
         x, y = self.places(texts)
@@ -104,7 +117,7 @@ class MaskedModel:
         for _ in range(passes):
             order = random.permutation(len(y))
             for i in range(0, len(y), BATCH):
-                self.log_probs(x[:, order[i:i + BATCH]], y[order[i:i + BATCH]], rate)
+                self.log_probs(x.take(order[i:i + BATCH], axis=1), y[order[i:i + BATCH]], rate)
 
 
 def token_table(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -128,6 +141,45 @@ def token_table(docs: DataFrame, tokenizer: str) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
+def learn(model: MaskedModel, batches: Iterator[pd.DataFrame], passes: int, held: int) -> Iterator[pd.DataFrame]:
+    """Train a copy of ``model`` on the ``ids`` of all texts; gives how each of its blocks of rows has changed.
+
+    A part holds the change of every row, times how much was learned about it, and that weight.
+    """
+    text_encoder.cache_clear()  # the texts are encoded, and its words would take up the worker's memory
+    own = MaskedModel(model.numbers, model.starts, [w.copy() for w in model.weights], [m.copy() for m in model.moved])
+    waiting, size = [], 0
+    for batch in batches:
+        for ids in batch["ids"]:
+            waiting.append(ids)
+            size += len(ids)
+            if size >= held:
+                own.train(waiting, passes)
+                waiting, size = [], 0
+    if size:
+        own.train(waiting, passes)
+    for k, (w, v, m, n) in enumerate(zip(own.weights, model.weights, own.moved, model.moved)):
+        for start in range(0, len(w), SLAB):
+            rows = slice(start, start + SLAB)
+            learned = (m[rows] - n[rows])[:, None]
+            part = np.hstack([learned * (w[rows] - v[rows]), learned])
+            found = [at for at in range(0, len(part), BLOCK) if learned[at:at + BLOCK].any()]
+            if found:
+                yield pd.DataFrame({"table": k, "at": [start + at for at in found], "part": [part[at:at + BLOCK].tobytes() for at in found]})
+
+
+def add_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The sum of the parts of each block, and how many copies had one."""
+    sums = {}
+    for batch in batches:
+        for table, at, part in zip(batch["table"], batch["at"], batch["part"]):
+            known = sums.setdefault((table, at), [0, np.zeros(len(part) // 4, np.float32)])
+            known[0] += 1
+            known[1] += np.frombuffer(part, np.float32)
+    if sums:
+        yield pd.DataFrame([(*key, copies, part.tobytes()) for key, (copies, part) in sums.items()], columns=["table", "at", "copies", "part"])
+
+
 def fit(tokens: DataFrame, tokenizer: str, least: int = 1_000_000, held: int = 500_000) -> MaskedModel:
     """Train on every text of a token table.
 
@@ -143,33 +195,10 @@ def fit(tokens: DataFrame, tokenizer: str, least: int = 1_000_000, held: int = 5
     passes = math.ceil(least / max(int(counts.sum()), 1))
     for first, last in zip(TURNS, TURNS[1:]) if counts.any() else []:
         shared = context.broadcast(model)
-
-        def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            old = shared.value
-            own = MaskedModel(old.numbers, old.starts, [w.copy() for w in old.weights], [m.copy() for m in old.moved])
-            waiting, size = [], 0
-            for batch in batches:
-                for ids in batch["ids"]:
-                    waiting.append(ids)
-                    size += len(ids)
-                    if size >= held:
-                        own.train(waiting, passes)
-                        waiting, size = [], 0
-            if size:
-                own.train(waiting, passes)
-            for k, (w, v, m, n) in enumerate(zip(own.weights, old.weights, own.moved, old.moved)):
-                for at in range(0, len(w), BLOCK):
-                    rows = slice(at, at + BLOCK)
-                    learned = (m[rows] - n[rows])[:, None]
-                    if learned.any():
-                        yield pd.DataFrame({"table": [k], "at": [at], "part": [np.hstack([learned * (w[rows] - v[rows]), learned]).tobytes()]})
-
-        def add(a: tuple, b: tuple) -> tuple:
-            return a[0] + b[0], (np.frombuffer(a[1], np.float32) + np.frombuffer(b[1], np.float32)).tobytes()
-
         turn = tokens.filter(F.col("turn").between(first, last - 1)).select("ids")
-        parts = turn.mapInPandas(learn, "table int, at int, part binary").rdd.map(lambda r: ((r[0], r[1]), (1, r[2]))).reduceByKey(add)
-        for (k, at), (copies, part) in parts.collect():
+        parts = turn.mapInPandas(lambda batches: learn(shared.value, batches, passes, held), "table int, at int, part binary")
+        merged = parts.repartition("table", "at").mapInPandas(add_parts, "table int, at int, copies int, part binary")
+        for k, at, copies, part in merged.collect():
             rows, width = slice(at, at + BLOCK), model.weights[k].shape[1]
             part = np.frombuffer(part, np.float32).reshape(-1, width + 1)
             model.weights[k][rows] += part[:, :-1] / np.maximum(part[:, -1:], 1e-30)

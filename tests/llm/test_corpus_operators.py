@@ -10,10 +10,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
 from promocat.llm import bit_packing, decontaminate, language, masked_lm, near_copies, outliers, packing, private_data, tool_calls, url_rules
+from promocat.llm.words import text_encoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n_hit int, extra string"
 
@@ -294,6 +296,20 @@ def test_masked_model_learns_from_every_text(spark, tokenizer) -> None:
     assert all(found[i]["log_prob"] > found[i + 1]["log_prob"] + 1 for i in range(0, 12, 2))
 
 
+def test_masked_model_training_leaves_memory_to_others(tokenizer) -> None:
+    model = masked_lm.MaskedModel.untrained(np.arange(5_000))
+    text_encoder(tokenizer, 0)
+    frames = [pd.DataFrame({"ids": [np.arange(i, i + 2_000), np.arange(0)]}) for i in (0, 1_500)]
+    copies = [pd.concat(masked_lm.learn(model, iter([f]), 1, 1_000)) for f in frames]
+    assert text_encoder.cache_info().currsize == 0  # the words of the encoder are given up
+    assert max(len(part) for c in copies for part in c["part"]) * 10_000 < 50_000_000  # Spark hands on so many rows at once
+    merged = {(r.table, r.at): r for r in pd.concat(masked_lm.add_parts(iter(copies))).itertuples()}
+    parts = [{(r.table, r.at): np.frombuffer(r.part, np.float32) for r in c.itertuples()} for c in copies]
+    assert merged.keys() == parts[0].keys() | parts[1].keys() and {r.copies for r in merged.values()} == {1, 2}
+    for key, r in merged.items():
+        assert np.allclose(np.frombuffer(r.part, np.float32), sum(p[key] for p in parts if key in p))
+
+
 def test_masked_model_tells_rare_words_apart_by_context(spark, tokenizer) -> None:
     common = " ".join(f"{a}{b}" for a in "abcdefghij" for b in "klmnopqrst")
     found = masked_scores(spark, tokenizer, [common] * 60 + ["red stone", "blue phone"] * 20, ["red stone", "red phone", "blue phone", "blue stone"])
